@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch of a naive timestamp, with no zone shift."""
-    return F.timestamp_diff("MILLISECOND", EPOCH, ts)
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def extended_json_value(col: Column, dtype: T.DataType) -> Column:
