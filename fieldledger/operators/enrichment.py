@@ -137,13 +137,14 @@ def attach_end_date(reports: DataFrame, end_dates: DataFrame, end_rows: int | No
 
 
 def enrich_reports(unique_reports: DataFrame, roster: DataFrame, end_dates: DataFrame, crosswalk: DataFrame,
-                   events: DataFrame, *, roster_rows: int | None = None, end_rows: int | None = None,
+                   events: DataFrame | None, *, flags: DataFrame | None = None, roster_rows: int | None = None, end_rows: int | None = None,
                    crosswalk_rows: int | None = None, keep_status: bool = False) -> DataFrame:
     """The enriched report table, one row per unique report.
 
     ``roster``, ``end_dates`` and ``crosswalk`` are the newest snapshot rows
     as loaded; they are reduced and re-keyed here. Row counts, when known,
-    decide whether a dimension is broadcast.
+    decide whether a dimension is broadcast. Call flags come from the raw
+    ``events`` or from ``flags`` already aggregated per ``_id``.
     """
     cw = reduce_crosswalk(crosswalk)
     dim_roster = translated_roster(roster, cw, crosswalk_rows)
@@ -155,6 +156,9 @@ def enrich_reports(unique_reports: DataFrame, roster: DataFrame, end_dates: Data
         "training": (~F.col("rostered")) | F.coalesce(F.col("training_date") >= F.col("serviceDate"), F.lit(False)),
         "invalid": F.coalesce(F.col("timestamp") >= F.col("endline"), F.lit(False)),
     })
-    out = apply_event_flags(flagged, events)
+    if flags is None:
+        flags = event_flags(events)
+    joined = flagged.join(flags.select("_id", *EVENT_NAMES), "_id", "left")
+    out = joined.select(*flagged.columns, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in EVENT_NAMES])
     cols = list(ENRICHED_COLUMNS) + (["date_status"] if keep_status else [])
     return out.select(*cols)

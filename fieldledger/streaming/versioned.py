@@ -1,0 +1,69 @@
+"""A table kept as numbered versions, one per streaming micro-batch.
+
+Each micro-batch writes ``<path>/v=<batch id>`` from the newest version
+before it. Re-running a batch after a failure rewrites the same folder from
+the same inputs, so a restart from the stream checkpoint neither loses nor
+double counts rows. Readers take the newest complete version (one with a
+``_SUCCESS`` marker). Listing goes through Hadoop's FileSystem API, so the
+table may live on any store the cluster can write to.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version, or the newest one before ``before``."""
+        found = [v for v in self.versions() if before is None or v < before]
+        if not found:
+            return None
+        return self.spark.read.parquet(self.version_path(found[-1]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+
+
+def merge_batches(table: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that folds each micro-batch into ``table``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        previous = table.read(before=batch_id)
+        table.write(merge(previous, batch), batch_id)
+
+    return run
+
+
+def upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``previous`` whose key is not in ``updates``, plus ``updates``."""
+    if previous is None:
+        return updates
+    kept = previous.join(updates.select(*keys), [previous[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
+    return kept.unionByName(updates)
