@@ -183,3 +183,246 @@ CALL_QUOTAS_SQL = ENRICHED_CTE + """
 SELECT paymentPhone, reports, called,
        CAST(ceil(CAST(reports AS DOUBLE) * 0.2) AS BIGINT) - called AS needed
 FROM (""" + CALL_COUNTS_SQL[len(ENRICHED_CTE):] + ")"
+
+# Raw-history volume.
+DAILY_VOLUME_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(range(min(CAST(Report_Date AS DATE)), max(CAST(Report_Date AS DATE)) + INTERVAL 1 DAY,
+                           INTERVAL 1 DAY)) AS DATE) AS day
+  FROM rawmessages),
+counts AS (SELECT CAST(Report_Date AS DATE) AS day, count(Service_Code) AS messages FROM rawmessages GROUP BY 1)
+SELECT d.day, coalesce(c.messages, 0) AS messages FROM days d LEFT JOIN counts c ON d.day = c.day"""
+RECENT_DAILY_VOLUME_SQL = "SELECT * FROM (" + DAILY_VOLUME_SQL + ") ORDER BY day DESC LIMIT 150"
+NONZERO_DAILY_VOLUME_SQL = "SELECT * FROM (" + DAILY_VOLUME_SQL + ") WHERE messages > 0"
+
+# Legacy collection.
+LEGACY_EVENTS_CTE = r"""
+WITH legacy AS (
+  SELECT _id AS message_id, code AS stored_code, called, noConsent, attempts,
+         md5(coalesce(originalEntry.Service_Date, 'None') || coalesce(upper(originalEntry.Patient_Name), 'None')
+             || coalesce(originalEntry.Patient_Phone_Number, 'None')
+             || coalesce(upper(originalEntry.Service_Code), 'None')) AS record_id,
+         originalEntry.Sender_Phone_Number AS senderPhone, originalEntry.Report_Date AS "timestamp",
+         originalEntry.Service_Date AS ogServiceDate, upper(originalEntry.Patient_Name) AS patientName,
+         originalEntry.Patient_Phone_Number AS patientPhone, upper(originalEntry.Service_Code) AS code
+  FROM legacy_messages),
+candidates AS (
+  SELECT message_id, 'called' AS event, TIMESTAMP '1970-01-01 00:00:00' AS event_time, record_id, senderPhone,
+         "timestamp", ogServiceDate, patientName, patientPhone, code, stored_code AS updates_code
+  FROM legacy WHERE called
+  UNION ALL
+  SELECT message_id, 'attempted', unnest(attempts), record_id, senderPhone, "timestamp", ogServiceDate,
+         patientName, patientPhone, code, NULL
+  FROM legacy WHERE attempts IS NOT NULL AND len(attempts) > 0
+  UNION ALL
+  SELECT message_id, 'noConsent', TIMESTAMP '1970-01-01 00:00:00', record_id, senderPhone, "timestamp",
+         ogServiceDate, patientName, patientPhone, code, NULL
+  FROM legacy WHERE noConsent)
+"""
+LEGACY_EVENT_CANDIDATES_SQL = LEGACY_EVENTS_CTE + "SELECT * FROM candidates"
+NEW_LEGACY_EVENTS_SQL = LEGACY_EVENTS_CTE + """
+, keyed AS (
+  SELECT * EXCLUDE (rn, message_id) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_time, event, record_id
+                                 ORDER BY senderPhone, "timestamp", ogServiceDate, patientName, patientPhone, code,
+                                          updates_code) AS rn
+    FROM candidates) WHERE rn = 1)
+SELECT * FROM keyed k
+WHERE NOT EXISTS (SELECT 1 FROM call_events l WHERE l.event_time IS NOT DISTINCT FROM k.event_time
+                    AND l.event IS NOT DISTINCT FROM k.event AND l.record._id IS NOT DISTINCT FROM k.record_id)"""
+BACKFILLED_DATES_SQL = r"""
+WITH d AS (
+  SELECT _id, serviceDate AS old_serviceDate, originalEntry.Report_Date AS reported,
+         regexp_replace(regexp_replace(originalEntry.Service_Date, '[^0-9]+', '.', 'g'), '^\.', '') AS dotted
+  FROM legacy_messages),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(dotted, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                  AND CAST(split_part(dotted, '.', 3) AS INTEGER) > 0
+                 THEN try_strptime(dotted, '%d.%m.%Y') END AS typed
+  FROM d)
+SELECT _id, old_serviceDate,
+       CASE WHEN typed IS NOT NULL AND typed <= reported THEN typed ELSE reported END AS serviceDate
+FROM p"""
+STRICT_STORED_DATES_SQL = r"""
+WITH p AS (
+  SELECT _id, serviceDate,
+         CASE WHEN regexp_full_match(serviceDate, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+               AND CAST(split_part(serviceDate, '.', 3) AS INTEGER) > 0
+              THEN CAST(try_strptime(serviceDate, '%d.%m.%Y') AS DATE) END AS parsed
+  FROM legacy_messages)
+SELECT _id, parsed, CASE WHEN parsed IS NULL THEN serviceDate END AS leftover FROM p"""
+
+# Monitoring views over the enriched reports.
+PATIENT_VISITS_SQL = ENRICHED_CTE + """
+SELECT patientPhone, count(*) AS visits, count(DISTINCT paymentPhone) AS workers,
+       count(DISTINCT patientName) AS names, min(serviceDate) AS first_visit, max(serviceDate) AS last_visit,
+       list_sort(list_distinct(list(code))) AS codes
+FROM enriched WHERE NOT training AND patientPhone IS NOT NULL AND patientPhone <> '' GROUP BY patientPhone"""
+DISTRICT_MONTHS_SQL = ENRICHED_CTE + """
+SELECT chw_district, CAST(date_trunc('month', serviceDate) AS DATE) AS month, count(*) AS reports,
+       count(DISTINCT paymentPhone) AS workers, count(DISTINCT patientPhone) AS patients,
+       count(*) FILTER (WHERE invalid) AS invalid
+FROM enriched WHERE NOT training GROUP BY 1, 2"""
+CALL_OUTCOMES_SQL = ENRICHED_CTE + """
+SELECT paymentPhone, CAST(date_trunc('month', serviceDate) AS DATE) AS month, count(*) AS reports,
+       count(*) FILTER (WHERE called) AS called, count(*) FILTER (WHERE attempted AND NOT called) AS attempted_only,
+       count(*) FILTER (WHERE noConsent) AS no_consent,
+       count(*) FILTER (WHERE NOT called AND NOT attempted AND NOT noConsent) AS never_tried,
+       CAST(count(*) FILTER (WHERE called) AS DOUBLE) / count(*) AS call_share
+FROM enriched WHERE NOT training GROUP BY 1, 2"""
+REPORT_LAGS_SQL = ENRICHED_CTE + """
+SELECT CAST(date_trunc('month', serviceDate) AS DATE) AS month, count(*) AS reports,
+       count(*) FILTER (WHERE "timestamp" < CAST(serviceDate AS TIMESTAMP) + INTERVAL 1 DAY) AS same_day,
+       count(*) FILTER (WHERE "timestamp" >= CAST(serviceDate AS TIMESTAMP) + INTERVAL 1 DAY
+                          AND "timestamp" < CAST(serviceDate AS TIMESTAMP) + INTERVAL 8 DAY) AS week,
+       count(*) FILTER (WHERE "timestamp" >= CAST(serviceDate AS TIMESTAMP) + INTERVAL 8 DAY
+                          AND "timestamp" <= CAST(serviceDate AS TIMESTAMP) + INTERVAL 42 DAY) AS six_weeks,
+       count(*) FILTER (WHERE "timestamp" > CAST(serviceDate AS TIMESTAMP) + INTERVAL 42 DAY) AS over
+FROM enriched GROUP BY 1"""
+SUPERVISOR_TEAMS_SQL = ENRICHED_CTE + """
+SELECT phone_ps, CAST(date_trunc('month', serviceDate) AS DATE) AS month, count(DISTINCT paymentPhone) AS workers,
+       count(*) AS reports, count(*) FILTER (WHERE training) AS training, count(*) FILTER (WHERE invalid) AS invalid,
+       count(*) FILTER (WHERE called) AS called
+FROM enriched WHERE phone_ps IS NOT NULL GROUP BY 1, 2"""
+DATE_REPAIRS_SQL = ENRICHED_CTE + """
+SELECT paymentPhone, count(*) AS reports, count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'unparseable') AS unparseable,
+       count(*) FILTER (WHERE status = 'future') AS future,
+       count(*) FILTER (WHERE status = 'before_training') AS before_training,
+       CAST(count(*) - count(*) FILTER (WHERE status = 'accepted') AS DOUBLE) / count(*) AS fallback_share
+FROM enriched GROUP BY 1"""
+HIGH_VOLUME_DAYS_SQL = ENRICHED_CTE + """
+SELECT paymentPhone, serviceDate, count(*) AS reports, count(DISTINCT patientPhone) AS patients,
+       count(*) FILTER (WHERE status <> 'accepted') AS fallback, max(chw_district) AS chw_district
+FROM enriched WHERE NOT training GROUP BY 1, 2 HAVING count(*) >= 15"""
+WORKER_ACTIVITY_SQL = ENRICHED_CTE + """
+, agg AS (
+  SELECT paymentPhone, count(*) AS reports, count(*) FILTER (WHERE training) AS training_reports,
+         count(*) FILTER (WHERE invalid) AS invalid_reports,
+         count(DISTINCT serviceDate) FILTER (WHERE NOT training) AS active_days,
+         min(serviceDate) AS first_service, max(serviceDate) AS last_service
+  FROM enriched GROUP BY 1)
+SELECT r.reporting_number, coalesce(a.reports, 0) AS reports, coalesce(a.training_reports, 0) AS training_reports,
+       coalesce(a.invalid_reports, 0) AS invalid_reports, coalesce(a.active_days, 0) AS active_days,
+       a.first_service, a.last_service, e.endline
+FROM troster r LEFT JOIN agg a ON r.reporting_number = a.paymentPhone
+LEFT JOIN tends e ON r.reporting_number = e.reporting_number"""
+
+# Payment views.
+OVER_CAP_SQL = ENRICHED_CTE + """
+SELECT paymentPhone, payment_due, reports, reports - 30 AS excess, treat, chw_district
+FROM period_counts WHERE reports > 30"""
+PAYOUT_MONTHS_SQL = ENRICHED_CTE + """
+, w AS (SELECT CAST(date_trunc('month', payment_due) AS DATE) AS month, count(*) AS workers_paid,
+               sum(payment) AS worker_total, sum(reports) AS reports FROM worker_pay GROUP BY 1),
+s AS (SELECT CAST(date_trunc('month', payment_due) AS DATE) AS month, count(*) AS supervisors_paid,
+             sum(payment) AS supervisor_total FROM super_pay GROUP BY 1)
+SELECT coalesce(w.month, s.month) AS month, CAST(coalesce(workers_paid, 0) AS BIGINT) AS workers_paid,
+       CAST(coalesce(worker_total, 0) AS BIGINT) AS worker_total,
+       CAST(coalesce(supervisors_paid, 0) AS BIGINT) AS supervisors_paid,
+       CAST(coalesce(supervisor_total, 0) AS BIGINT) AS supervisor_total, CAST(coalesce(reports, 0) AS BIGINT) AS reports
+FROM w FULL OUTER JOIN s ON w.month = s.month"""
+PAYOUTS_BY_ARM_SQL = ENRICHED_CTE + """
+SELECT c.treat, CAST(date_trunc('month', c.payment_due) AS DATE) AS month, count(DISTINCT c.paymentPhone) AS workers,
+       CAST(sum(c.reports) AS BIGINT) AS reports, CAST(sum(c.counted) AS BIGINT) AS counted,
+       CAST(sum(w.payment) AS BIGINT) AS worker_pay,
+       CAST(sum(c.counted) AS DOUBLE) / count(DISTINCT c.paymentPhone) AS mean_counted
+FROM period_counts c JOIN worker_pay w ON c.paymentPhone = w.number AND c.payment_due = w.payment_due
+GROUP BY 1, 2"""
+PAYMENT_EXCLUSIONS_SQL = ENRICHED_CTE + """
+, e_anchor AS (
+  SELECT *, training_date + 1 AS anchor,
+         (year(serviceDate) - year(training_date + 1)) * 12 + month(serviceDate) - month(training_date + 1) AS k
+  FROM enriched),
+e_m AS (SELECT *, CASE WHEN CAST(anchor + to_months(k) AS DATE) > serviceDate THEN k - 1 ELSE k END AS m FROM e_anchor),
+e_due AS (
+  SELECT *, CASE WHEN m >= 0 AND CAST(anchor + to_months(m + 1) AS DATE) <= DATE '2026-03-01'
+                 THEN CAST(anchor + to_months(m + 1) AS DATE) END AS due FROM e_m),
+classed AS (
+  SELECT paymentPhone, CAST(date_trunc('month', serviceDate) AS DATE) AS month,
+         CASE WHEN training THEN 'training' WHEN invalid THEN 'invalid'
+              WHEN "timestamp" > CAST(serviceDate AS TIMESTAMP) + INTERVAL 42 DAY THEN 'late'
+              WHEN due IS NULL THEN 'no_period' ELSE 'paid' END AS class
+  FROM e_due)
+SELECT paymentPhone, month, count(*) AS reports, count(*) FILTER (WHERE class = 'training') AS training,
+       count(*) FILTER (WHERE class = 'invalid') AS invalid, count(*) FILTER (WHERE class = 'late') AS late,
+       count(*) FILTER (WHERE class = 'no_period') AS no_period, count(*) FILTER (WHERE class = 'paid') AS paid
+FROM classed GROUP BY 1, 2"""
+REPORTS_AFTER_DUE_SQL = ENRICHED_CTE + """
+SELECT paymentPhone, payment_due, count(*) AS late_reports, max("timestamp") AS latest
+FROM periods WHERE payment_due IS NOT NULL AND "timestamp" >= CAST(payment_due AS TIMESTAMP) GROUP BY 1, 2"""
+
+# Raw-message and event-log audits.
+SHARED_IDS_SQL = ENRICHED_CTE + """
+SELECT n._id, count(DISTINCT n.senderPhone) AS senders, count(*) AS rows,
+       any_value(u.senderPhone) AS credited_sender, min(n."timestamp") AS first_timestamp
+FROM norm n JOIN uniq u ON n._id = u._id GROUP BY n._id HAVING count(DISTINCT n.senderPhone) >= 2"""
+RESEND_AUDIT_SQL = ENRICHED_CTE + """
+, r AS (SELECT Sender_Phone_Number AS senderPhone, count(*) AS rows FROM rawmessages GROUP BY 1),
+d AS (SELECT Sender_Phone_Number AS senderPhone, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM rawmessages) GROUP BY 1),
+i AS (SELECT senderPhone, count(DISTINCT _id) AS distinct_ids FROM norm GROUP BY 1),
+k AS (SELECT senderPhone, count(*) AS kept FROM uniq GROUP BY 1)
+SELECT r.senderPhone, r.rows, d.distinct_rows, r.rows - d.distinct_rows AS exact_repeats, i.distinct_ids,
+       coalesce(k.kept, 0) AS kept, r.rows - coalesce(k.kept, 0) AS dropped
+FROM r JOIN d USING (senderPhone) JOIN i USING (senderPhone) LEFT JOIN k USING (senderPhone)"""
+EVENT_LOG_AUDIT_SQL = ENRICHED_CTE + """
+, ids AS (SELECT DISTINCT _id FROM norm),
+per AS (
+  SELECT event, count(*) AS events,
+         count(*) FILTER (WHERE record._id NOT IN (SELECT _id FROM ids) OR record._id IS NULL) AS unknown_report,
+         count(*) FILTER (WHERE event_time = TIMESTAMP '1970-01-01 00:00:00') AS no_time,
+         min(event_time) FILTER (WHERE event_time > TIMESTAMP '1970-01-01 00:00:00') AS first_time,
+         max(event_time) FILTER (WHERE event_time > TIMESTAMP '1970-01-01 00:00:00') AS last_time
+  FROM call_events GROUP BY event),
+dist AS (SELECT event, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM call_events) GROUP BY event)
+SELECT per.event, events, per.event IN ('called', 'attempted', 'noConsent') AS known_name, unknown_report,
+       events - distinct_rows AS repeated, no_time, first_time, last_time
+FROM per JOIN dist ON per.event = dist.event"""
+EVENT_FLAGS_SQL = """
+SELECT record._id AS _id, bool_or(event = 'called') AS called, bool_or(event = 'noConsent') AS noConsent,
+       bool_or(event = 'attempted') AS attempted,
+       max(event_time) FILTER (WHERE event IN ('called', 'noConsent', 'attempted')) AS last_event_time
+FROM call_events GROUP BY 1"""
+SENDER_MONTHS_SQL = ENRICHED_CTE + """
+SELECT senderPhone, CAST(date_trunc('month', "timestamp") AS DATE) AS month, count(*) AS messages,
+       count(DISTINCT _id) AS reports
+FROM norm GROUP BY 1, 2"""
+HOURLY_EVENTS_SQL = """
+SELECT date_trunc('hour', event_time) AS hour, event, count(*) AS events, count(DISTINCT record._id) AS reports
+FROM call_events WHERE event_time <> TIMESTAMP '1970-01-01 00:00:00' GROUP BY 1, 2"""
+ATTEMPT_HISTORY_SQL = ENRICHED_CTE + """
+, ev AS (
+  SELECT DISTINCT event, event_time, record._id AS _id FROM call_events
+  WHERE event IN ('called', 'attempted', 'noConsent') AND event_time > TIMESTAMP '1970-01-01 00:00:00'),
+per AS (
+  SELECT _id, count(DISTINCT event_time) FILTER (WHERE event = 'attempted') AS attempts,
+         min(event_time) FILTER (WHERE event = 'attempted') AS first_attempt,
+         min(event_time) FILTER (WHERE event = 'called') AS called_at,
+         min(event_time) FILTER (WHERE event = 'noConsent') AS refused_at
+  FROM ev GROUP BY 1)
+SELECT p._id, attempts, first_attempt, called_at, refused_at,
+       (epoch_us(called_at) - epoch_us(u."timestamp")) / 3600000000.0 AS hours_to_call
+FROM per p JOIN uniq u ON p._id = u._id"""
+
+# Spreadsheet audits.
+END_DATE_CONFLICTS_SQL = ENRICHED_CTE + r"""
+, e AS (
+  SELECT chw_phone, endline,
+         CASE WHEN regexp_full_match(endline, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(endline, '%Y-%m-%d')
+              WHEN regexp_full_match(endline, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(endline, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM end_dates WHERE file_name = (SELECT file_name FROM newest WHERE source = 'end_dates'))
+SELECT chw_phone, count(*) AS rows, count(DISTINCT endline) AS distinct_texts,
+       count(*) FILTER (WHERE t IS NULL) AS unparsed, min(t) AS earliest, max(t) AS latest
+FROM e GROUP BY chw_phone HAVING count(*) > 1 OR count(*) FILTER (WHERE t IS NULL) > 0"""
+CROSSWALK_CONFLICTS_SQL = ENRICHED_CTE + """
+, c AS (SELECT old_number, last_number FROM number_changes
+        WHERE file_name = (SELECT file_name FROM newest WHERE source = 'number_changes')),
+g AS (
+  SELECT old_number, list_sort(list_distinct(list(last_number) FILTER (WHERE last_number IS NOT NULL))) AS targets,
+         count(*) FILTER (WHERE last_number IS NULL) > 0 AS blank,
+         coalesce(bool_or(last_number IN (SELECT old_number FROM c WHERE old_number IS NOT NULL)), false) AS chained
+  FROM c GROUP BY old_number)
+SELECT old_number, targets, len(targets) >= 2 AS multiple, blank, chained FROM g
+WHERE len(targets) >= 2 OR blank OR chained OR old_number IS NULL"""
