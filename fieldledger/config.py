@@ -110,7 +110,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared root for one run of one job."""
-    stamp = dt.datetime.utcnow().strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/fieldledger/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 

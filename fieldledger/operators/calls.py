@@ -54,13 +54,13 @@ def sample_to_quota(callable_reports: DataFrame, quotas: DataFrame, seed: str =
     ``negative_means_all_but`` asks for all but that many."""
     candidates = filter_uncalled(callable_reports).withColumn("__order", seeded_order(seed + ":pick", "_id"))
     with_quota = candidates.join(quotas.select("paymentPhone", "needed"), "paymentPhone", "inner")
-    ranked = rank_within(with_quota, ["paymentPhone"], "__order", "_id", "__rank")
     if negative_means_all_but:
-        size = F.count(F.lit(1)).over(Window.partitionBy("paymentPhone"))
-        limit = F.when(F.col("needed") < 0, size + F.col("needed")).otherwise(F.col("needed"))
-    else:
-        limit = F.col("needed")
-    return ranked.where(F.col("__rank") <= limit).drop("__order", "__rank", "needed")
+        sizes = candidates.groupBy("paymentPhone").agg(F.count(F.lit(1)).alias("__size"))
+        with_quota = with_quota.join(sizes, "paymentPhone").withColumn(
+            "needed", F.when(F.col("needed") < 0, F.col("__size") + F.col("needed")).otherwise(F.col("needed"))
+        ).drop("__size")
+    ranked = rank_within(with_quota, ["paymentPhone"], "__order", "_id", "__rank")
+    return ranked.where(F.col("__rank") <= F.col("needed")).drop("__order", "__rank", "needed")
 
 
 def shuffle_into_queues(picks: DataFrame, seed: str = SAMPLE_SEED) -> DataFrame:

@@ -420,7 +420,9 @@ CROSSWALK_CONFLICTS_SQL = ENRICHED_CTE + """
 , c AS (SELECT old_number, last_number FROM number_changes
         WHERE file_name = (SELECT file_name FROM newest WHERE source = 'number_changes')),
 g AS (
-  SELECT old_number, list_sort(list_distinct(list(last_number) FILTER (WHERE last_number IS NOT NULL))) AS targets,
+  SELECT old_number,
+         coalesce(list_sort(list_distinct(list(last_number) FILTER (WHERE last_number IS NOT NULL))),
+                  CAST([] AS BIGINT[])) AS targets,
          count(*) FILTER (WHERE last_number IS NULL) > 0 AS blank,
          coalesce(bool_or(last_number IN (SELECT old_number FROM c WHERE old_number IS NOT NULL)), false) AS chained
   FROM c GROUP BY old_number)

@@ -29,7 +29,7 @@ def export_csv(df: DataFrame, folder: str, key: str, when: dt.datetime | None =
     the same stamp. The row count is observed while writing, not counted in
     a second pass, and logged.
     """
-    stamp = (when or dt.datetime.utcnow()).strftime("%Y-%m-%d_%H%M")
+    stamp = (when or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%d_%H%M")
     path = f"{folder}/{key}-{stamp}"
     obs = Observation(f"rows_{key}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(path)

@@ -200,7 +200,7 @@ def stream_enrich_reports(spark: SparkSession, root: str, state: str, once: bool
             with_day_first_date(cleaning.normalize_reports(raw), "ogServiceDate", enrichment.TYPED_DATE))
         unique = fresh_unique if prev_unique is None else cleaning.dedupe_reports(prev_unique.unionByName(fresh_unique))
         unique_t.write(unique, batch_id)
-        flags = merge_event_flags(flags_t.read(before=batch_id), events).drop("last_event_time")
+        flags = merge_event_flags(flags_t.read(before=batch_id), events)
         flags_t.write(flags, batch_id)
         unique = unique_t.read()
         flags = flags_t.read()
