@@ -56,6 +56,12 @@ def load_roster(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.load_roster(spark, root)
 
 
+def roster_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Newest-file roster rows whose training date is present but unreadable."""
+    prepare_session(spark)
+    return snapshots.roster_quarantine(spark, root)
+
+
 def load_end_dates(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     return snapshots.load_end_dates(spark, root)
