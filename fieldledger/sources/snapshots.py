@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.dates import date_and_clock, short_year_date
 from fieldledger.functions.phones import digits_text
-from fieldledger.sources.tables import read_table
+from fieldledger.sources.tables import read_table, table_path
 
 SNAPSHOT_TABLES = ("chw_roster", "end_dates", "number_changes")
 
@@ -45,25 +45,62 @@ def latest_snapshot_files(spark: SparkSession, root: str, names=SNAPSHOT_TABLES)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows of the newest file of one stacked table, with its row count."""
+    """Rows of the newest file of one stacked table, with a bound on their count."""
 
     rows: DataFrame
     file_name: str | None
     row_count: int
 
 
+# Newest-file choices already made in this process, keyed by table path and
+# the size and modification time of its files: an unchanged table is not
+# scanned again.
+_CHOICES: dict[tuple, tuple[str | None, int]] = {}
+
+
+def _file_signature(spark: SparkSession, path: str) -> tuple | None:
+    """Length, file count and latest modification time of ``path``."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(p)
+        latest = max(int(st.getModificationTime()) for st in fs.listStatus(p))
+        return (path, int(summary.getLength()), int(summary.getFileCount()), latest)
+    except Exception:  # a store without listings falls back to scanning
+        return None
+
+
 def newest_snapshots(spark: SparkSession, root: str, names=SNAPSHOT_TABLES) -> dict[str, Snapshot]:
-    """Newest file of several stacked tables, chosen in one small job."""
-    found = {r["source"]: r for r in latest_snapshot_files(spark, root, names).collect()}
+    """Newest file of several stacked tables.
+
+    One single-stage aggregate per table finds the greatest (uploaded_at,
+    file_name) and counts the stacked rows; that count bounds the newest
+    file's rows and so decides whether the dimension may be broadcast.
+    """
+    keys = {name: _file_signature(spark, table_path(root, name)) for name in names}
+    todo = [n for n in names if keys[n] is None or keys[n] not in _CHOICES]
+    if todo:
+        parts = [read_table(spark, root, n).agg(
+            F.max(F.struct("uploaded_at", "file_name"))["file_name"].alias("file_name"),
+            F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("source"), "*") for n in todo]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        for r in union.collect():
+            choice = (r["file_name"], int(r["rows"]))
+            if keys[r["source"]] is not None:
+                _CHOICES[keys[r["source"]]] = choice
+            keys[r["source"]] = keys[r["source"]] or ("unlisted", r["source"], choice)
     out = {}
     for name in names:
+        key = keys[name]
+        file_name, rows = _CHOICES[key] if key in _CHOICES else key[2]
         stacked = read_table(spark, root, name)
-        row = found.get(name)
-        if row is None:
+        if file_name is None:
             out[name] = Snapshot(stacked.limit(0), None, 0)
         else:
-            rows = stacked.where(F.col("file_name") == F.lit(row["file_name"]))
-            out[name] = Snapshot(rows, row["file_name"], int(row["rows"]))
+            out[name] = Snapshot(stacked.where(F.col("file_name") == F.lit(file_name)), file_name, rows)
     return out
 
 
