@@ -20,18 +20,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is otherwise parsed, hashed and
+    pre-aggregated by one or two tasks. Scans of large tables already have
+    many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_raw_reports(spark: SparkSession, root: str) -> DataFrame:
     """Raw text-message reports, one row per message received."""
-    return read_table(spark, root, "rawmessages")
+    return spread(read_table(spark, root, "rawmessages"))
 
 
 def scan_call_events(spark: SparkSession, root: str) -> DataFrame:
     """The call-center event log, nested record included."""
-    return read_table(spark, root, "call_events")
+    return spread(read_table(spark, root, "call_events"))
 
 
 def scan_legacy_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "legacy_messages")
+    return spread(read_table(spark, root, "legacy_messages"))
 
 
 def scan_survey_pages(spark: SparkSession, root: str) -> DataFrame:
