@@ -428,3 +428,95 @@ g AS (
   FROM c GROUP BY old_number)
 SELECT old_number, targets, len(targets) >= 2 AS multiple, blank, chained FROM g
 WHERE len(targets) >= 2 OR blank OR chained OR old_number IS NULL"""
+
+# Survey pages, responses and the two matching passes.
+SURVEY_CTE = ENRICHED_CTE + r"""
+, usable_pages AS (
+  SELECT page_id, window_since,
+         from_json(body, '{"items": [{"landing_id": "VARCHAR", "token": "VARCHAR", "submitted_at": "VARCHAR",
+           "hidden": {"workerphone": "VARCHAR", "patientphone": "VARCHAR", "patient": "VARCHAR", "code": "VARCHAR",
+                      "visitdate": "VARCHAR", "messageid": "VARCHAR", "worker": "VARCHAR"},
+           "answers": [{"field": {"id": "VARCHAR"}, "boolean": "BOOLEAN"}]}]}') AS parsed
+  FROM survey_pages
+  WHERE form_id = 'kP2vQ8' AND window_since < TIMESTAMP '2026-03-01 00:00:00' AND status = 200
+    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'),
+items AS (SELECT unnest(parsed.items) AS item FROM usable_pages),
+responses AS (
+  SELECT DISTINCT item.token AS token, item.landing_id AS landing_id,
+         TRY_CAST(regexp_replace(item.submitted_at, 'Z$', '') AS TIMESTAMP) AS submitted_at,
+         item.hidden IS NOT NULL AS has_hidden, item.hidden.workerphone AS workerphone,
+         item.hidden.patientphone AS patientphone, item.hidden.patient AS patient, item.hidden.code AS code,
+         item.hidden.visitdate AS visitdate, item.hidden.messageid AS messageid, item.hidden.worker AS worker,
+         list_filter(item.answers, lambda a: a.field.id = 'qC4re9xL')[1].boolean AS care_answer
+  FROM items),
+answered AS (
+  SELECT * FROM responses
+  WHERE has_hidden AND care_answer IS NOT NULL AND patientphone IS NOT NULL AND patient IS NOT NULL
+    AND code IS NOT NULL AND visitdate IS NOT NULL),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY patientphone, patient, code, visitdate
+                               ORDER BY submitted_at NULLS FIRST, token NULLS FIRST) AS rn,
+         bool_or(care_answer) OVER (PARTITION BY patientphone, patient, code, visitdate) AS any_care
+  FROM answered),
+clean AS (
+  SELECT token, workerphone, patientphone, upper(patient) AS patient, upper(code) AS code,
+         CASE WHEN regexp_full_match(visitdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                OR regexp_matches(visitdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN CAST(try_strptime(substr(visitdate, 1, 10), '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(visitdate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(visitdate, '%m/%d/%Y') AS DATE) END AS visitdate,
+         messageid, worker, true AS called, any_care AS provided_care
+  FROM firsts WHERE rn = 1),
+recent AS (SELECT * FROM enriched WHERE serviceDate >= DATE '2026-03-01' - INTERVAL 69993 DAY),
+pass1 AS (
+  SELECT r._id, r.senderPhone, r.paymentPhone, r.patientName, r.patientPhone, r.code, r.serviceDate,
+         r.called AS called_app, s.called AS called_typeform, s.provided_care, s.visitdate,
+         CASE WHEN s.token IS NOT NULL THEN 1 ELSE 0 END AS match_pass
+  FROM recent r LEFT JOIN clean s
+    ON r.senderPhone = s.workerphone AND r.patientPhone = s.patientphone AND r.patientName = s.patient
+   AND r.code = s.code AND r.serviceDate = s.visitdate),
+leftover AS (
+  SELECT * FROM clean s WHERE NOT EXISTS (
+    SELECT 1 FROM recent r WHERE r.senderPhone = s.workerphone AND r.patientPhone = s.patientphone
+      AND r.patientName = s.patient AND r.code = s.code AND r.serviceDate = s.visitdate)),
+pass2 AS (
+  SELECT r._id, r.senderPhone, r.paymentPhone, r.patientName, r.patientPhone, r.code, r.serviceDate,
+         r.called AS called_app, s.called AS called_typeform, s.provided_care, s.visitdate, 2 AS match_pass
+  FROM recent r JOIN leftover s
+    ON r.senderPhone = s.workerphone AND r.patientPhone = s.patientphone AND r.patientName = s.patient
+   AND r.code = s.code),
+matched AS (SELECT * FROM pass1 UNION ALL SELECT * FROM pass2)
+"""
+SURVEY_RESPONSES_SQL = SURVEY_CTE + "SELECT * FROM responses"
+CLEAN_SURVEY_SQL = SURVEY_CTE + "SELECT * FROM clean"
+RECONCILED_SURVEY_SQL = SURVEY_CTE + "SELECT * FROM matched"
+SURVEY_ORPHANS_SQL = SURVEY_CTE + """
+SELECT * FROM clean s WHERE NOT EXISTS (
+  SELECT 1 FROM recent r WHERE r.senderPhone = s.workerphone AND r.patientPhone = s.patientphone
+    AND r.patientName = s.patient AND r.code = s.code)"""
+CONFLICTING_ANSWERS_SQL = SURVEY_CTE + r"""
+, visit_keys AS (
+  SELECT patientphone, upper(patient) AS patient, upper(code) AS code,
+         CASE WHEN regexp_full_match(visitdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                OR regexp_matches(visitdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN CAST(try_strptime(substr(visitdate, 1, 10), '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(visitdate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(visitdate, '%m/%d/%Y') AS DATE) END AS visitdate,
+         care_answer, submitted_at
+  FROM responses WHERE has_hidden AND care_answer IS NOT NULL)
+SELECT patientphone, patient, code, visitdate, count(*) AS responses, count(*) FILTER (WHERE care_answer) AS yes,
+       count(*) FILTER (WHERE NOT care_answer) AS no, min(submitted_at) AS first_submitted,
+       max(submitted_at) AS last_submitted
+FROM visit_keys WHERE patientphone IS NOT NULL AND patient IS NOT NULL AND code IS NOT NULL AND visitdate IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (WHERE care_answer) > 0 AND count(*) FILTER (WHERE NOT care_answer) > 0"""
+SURVEY_MATCH_RATES_SQL = SURVEY_CTE + """
+, per_report AS (
+  SELECT paymentPhone, _id, bool_or(match_pass = 1) AS p1, bool_or(match_pass = 2) AS p2,
+         coalesce(bool_or(provided_care = false), false) AS denied
+  FROM matched GROUP BY 1, 2)
+SELECT paymentPhone, count(*) AS reports, count(*) FILTER (WHERE p1) AS pass1,
+       count(*) FILTER (WHERE p2 AND NOT p1) AS pass2_only, count(*) FILTER (WHERE denied) AS care_denied,
+       CASE WHEN count(*) FILTER (WHERE p1) + count(*) FILTER (WHERE p2 AND NOT p1) > 0
+            THEN CAST(count(*) FILTER (WHERE denied) AS DOUBLE)
+                 / (count(*) FILTER (WHERE p1) + count(*) FILTER (WHERE p2 AND NOT p1)) END AS denial_share
+FROM per_report GROUP BY 1"""

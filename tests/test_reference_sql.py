@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from fieldledger.plans import analytics, calls, dimensions, migration, payments, reference_sql, reports, streams
+from fieldledger.plans import (analytics, calls, dimensions, migration, payments, reference_sql, reports, streams,
+                               surveys)
 from reference import data_dir, mismatch
 
 CASES = [
@@ -60,6 +61,12 @@ CASES = [
     (streams.stream_call_event_counts, reference_sql.HOURLY_EVENTS_SQL),
     (streams.stream_dedupe_reports, reference_sql.UNIQUE_REPORTS_SQL),
     (streams.stream_enrich_reports, reference_sql.ENRICHED_REPORTS_SQL),
+    (surveys.ingest_survey_pages, reference_sql.SURVEY_RESPONSES_SQL),
+    (surveys.clean_survey, reference_sql.CLEAN_SURVEY_SQL),
+    (surveys.reconcile_survey, reference_sql.RECONCILED_SURVEY_SQL),
+    (surveys.survey_orphans, reference_sql.SURVEY_ORPHANS_SQL),
+    (surveys.conflicting_survey_answers, reference_sql.CONFLICTING_ANSWERS_SQL),
+    (surveys.survey_match_rates, reference_sql.SURVEY_MATCH_RATES_SQL),
 ]
 
 
