@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +25,11 @@ def export_csv(df: DataFrame, folder: str, key: str, when: dt.datetime | None =
     """Write a CSV export with a header into ``<folder>/<key>-<date>_<HHMM>``.
 
     Overwrite mode replaces any partial output of an interrupted run with
-    the same stamp. The row count is observed while writing, not counted in
-    a second pass, and logged.
+    the same stamp. The jobs export tables they have already materialized,
+    so counting the rows for the log re-reads stored rows only.
     """
     stamp = (when or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%d_%H%M")
     path = f"{folder}/{key}-{stamp}"
-    obs = Observation(f"rows_{key}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(path)
-    log.info("export %s: %s rows to %s", key, obs.get.get("rows"), path)
+    df.write.mode("overwrite").option("header", True).csv(path)
+    log.info("export %s: %s rows to %s", key, df.count(), path)
     return path
