@@ -36,6 +36,7 @@ def test_service_date_repair(spark, text, trained, expected, status):
 
 
 def test_content_id_known_value_and_laws(spark):
+    # Made-up patient name and phone.
     df = spark.createDataFrame([("10.02.2018", "Ada example", "000000001", "e"),
                                 ("10.02.2018", "ADA EXAMPLE", "000000001", "E"),
                                 ("10.02.2018", "Ada exampla", "000000001", "e"),

@@ -9,7 +9,7 @@ from fieldledger.operators import cleaning, migration as migration_ops
 from fieldledger.plans import calls, migration, payments, reports
 from fieldledger.schemas import CALL_EVENT
 from fieldledger.sources.tables import scan_call_events, scan_legacy_messages
-from reference import data_dir
+from sql_compare import data_dir
 
 
 def test_event_migration_rerun_inserts_nothing(spark, scratch):

@@ -6,7 +6,7 @@ import pytest
 
 from fieldledger.plans import (analytics, calls, dimensions, migration, payments, reference_sql, reports, streams,
                                surveys)
-from reference import data_dir, mismatch
+from sql_compare import data_dir, mismatch
 
 CASES = [
     (reports.normalize_reports, reference_sql.NORMALIZED_REPORTS_SQL),

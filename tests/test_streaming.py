@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fieldledger.plans import analytics, reports
 from fieldledger.schemas import CALL_EVENT, RAW_REPORT
 from fieldledger.streaming import jobs
-from reference import data_dir
+from sql_compare import data_dir
 
 
 def _split(spark, src_root, dst_root, name, schema, parts):
