@@ -520,3 +520,29 @@ SELECT paymentPhone, count(*) AS reports, count(*) FILTER (WHERE p1) AS pass1,
             THEN CAST(count(*) FILTER (WHERE denied) AS DOUBLE)
                  / (count(*) FILTER (WHERE p1) + count(*) FILTER (WHERE p2 AND NOT p1)) END AS denial_share
 FROM per_report GROUP BY 1"""
+
+# Fetch health of the verification form's pages.
+FORM_PAGES_CTE = r"""
+WITH form_pages AS (
+  SELECT page_id, form_id, window_since, window_until, status, body,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN NOT (json_valid(body) AND json_type(body) = 'OBJECT') THEN 'not_json'
+              WHEN json_type(body, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'no_items' END AS reason
+  FROM survey_pages WHERE form_id = 'kP2vQ8')
+"""
+FAILED_PAGES_SQL = FORM_PAGES_CTE + """
+SELECT page_id, form_id, window_since, window_until, status, reason FROM form_pages
+WHERE reason IS NOT NULL AND window_since < TIMESTAMP '2026-03-01 00:00:00'"""
+WINDOW_COVERAGE_SQL = FORM_PAGES_CTE + """
+, windows AS (
+  SELECT unnest(range(TIMESTAMP '2025-02-03 00:00:00', TIMESTAMP '2026-03-01 00:00:00', INTERVAL 7 DAY)) AS since),
+tokens AS (
+  SELECT window_since, unnest(from_json(json_extract(body, '$.items'), '[{"token": "VARCHAR"}]')).token AS token
+  FROM form_pages WHERE reason IS NULL),
+per_window AS (
+  SELECT window_since, count(*) AS pages, count(*) FILTER (WHERE reason IS NOT NULL) AS failed
+  FROM form_pages GROUP BY 1),
+per_tokens AS (SELECT window_since, count(DISTINCT token) AS responses FROM tokens GROUP BY 1)
+SELECT w.since, w.since + INTERVAL 7 DAY AS until, coalesce(p.pages, 0) AS pages, coalesce(p.failed, 0) AS failed,
+       coalesce(t.responses, 0) AS responses, coalesce(p.pages, 0) > coalesce(p.failed, 0) AS covered
+FROM windows w LEFT JOIN per_window p ON w.since = p.window_since LEFT JOIN per_tokens t ON w.since = t.window_since"""

@@ -67,6 +67,8 @@ CASES = [
     (surveys.survey_orphans, reference_sql.SURVEY_ORPHANS_SQL),
     (surveys.conflicting_survey_answers, reference_sql.CONFLICTING_ANSWERS_SQL),
     (surveys.survey_match_rates, reference_sql.SURVEY_MATCH_RATES_SQL),
+    (surveys.failed_survey_pages, reference_sql.FAILED_PAGES_SQL),
+    (surveys.survey_window_coverage, reference_sql.WINDOW_COVERAGE_SQL),
 ]
 
 
