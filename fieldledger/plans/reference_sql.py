@@ -546,3 +546,52 @@ per_tokens AS (SELECT window_since, count(DISTINCT token) AS responses FROM toke
 SELECT w.since, w.since + INTERVAL 7 DAY AS until, coalesce(p.pages, 0) AS pages, coalesce(p.failed, 0) AS failed,
        coalesce(t.responses, 0) AS responses, coalesce(p.pages, 0) > coalesce(p.failed, 0) AS covered
 FROM windows w LEFT JOIN per_window p ON w.since = p.window_since LEFT JOIN per_tokens t ON w.since = t.window_since"""
+
+# Graph walks over the newest number-change file, written as recursive CTEs.
+NUMBER_CHAINS_SQL = """
+WITH RECURSIVE
+newest AS (
+  SELECT file_name FROM number_changes GROUP BY file_name ORDER BY max(uploaded_at) DESC, file_name DESC LIMIT 1),
+cw AS (
+  SELECT CAST(old_number AS VARCHAR) AS old_number, max(CAST(last_number AS VARCHAR)) AS new_number
+  FROM number_changes
+  WHERE file_name = (SELECT file_name FROM newest) AND old_number IS NOT NULL AND last_number IS NOT NULL
+  GROUP BY 1),
+walk(start, cur, hops, seen) AS (
+  SELECT old_number, new_number, 1, [old_number] FROM cw
+  UNION ALL
+  SELECT w.start, c.new_number, w.hops + 1, list_append(w.seen, w.cur)
+  FROM walk w JOIN cw c ON w.cur = c.old_number
+  WHERE NOT list_contains(w.seen, w.cur)),
+last_step AS (
+  SELECT start, arg_max(cur, hops) AS cur, max(hops) AS hops FROM walk GROUP BY start)
+SELECT start AS old_number,
+       CASE WHEN cur IN (SELECT old_number FROM cw) THEN NULL ELSE cur END AS final_number,
+       CAST(CASE WHEN cur IN (SELECT old_number FROM cw) THEN NULL ELSE hops END AS INTEGER) AS hops,
+       cur IN (SELECT old_number FROM cw) AS cyclic
+FROM last_step"""
+IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE
+roster_file AS (
+  SELECT file_name FROM chw_roster GROUP BY file_name ORDER BY max(uploaded_at) DESC, file_name DESC LIMIT 1),
+change_file AS (
+  SELECT file_name FROM number_changes GROUP BY file_name ORDER BY max(uploaded_at) DESC, file_name DESC LIMIT 1),
+rostered AS (
+  SELECT DISTINCT z08_2 AS node FROM chw_roster
+  WHERE file_name = (SELECT file_name FROM roster_file) AND z08_2 IS NOT NULL),
+changes AS (SELECT old_number, last_number FROM number_changes WHERE file_name = (SELECT file_name FROM change_file)),
+nodes AS (
+  SELECT node FROM rostered
+  UNION SELECT old_number FROM changes WHERE old_number IS NOT NULL
+  UNION SELECT last_number FROM changes WHERE last_number IS NOT NULL),
+edges AS (
+  SELECT old_number AS a, last_number AS b FROM changes WHERE old_number IS NOT NULL AND last_number IS NOT NULL
+  UNION SELECT last_number, old_number FROM changes WHERE old_number IS NOT NULL AND last_number IS NOT NULL),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON r.other = e.a),
+groups AS (SELECT node, min(other) AS group_id FROM reach GROUP BY node)
+SELECT CAST(g.node AS VARCHAR) AS number, CAST(g.group_id AS VARCHAR) AS group_id,
+       count(*) OVER (PARTITION BY g.group_id) AS group_size, g.node IN (SELECT node FROM rostered) AS rostered
+FROM groups g"""

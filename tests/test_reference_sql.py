@@ -69,6 +69,8 @@ CASES = [
     (surveys.survey_match_rates, reference_sql.SURVEY_MATCH_RATES_SQL),
     (surveys.failed_survey_pages, reference_sql.FAILED_PAGES_SQL),
     (surveys.survey_window_coverage, reference_sql.WINDOW_COVERAGE_SQL),
+    (dimensions.number_change_chains, reference_sql.NUMBER_CHAINS_SQL),
+    (dimensions.worker_identity_groups, reference_sql.IDENTITY_GROUPS_SQL),
 ]
 
 
