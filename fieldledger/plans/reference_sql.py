@@ -595,3 +595,63 @@ groups AS (SELECT node, min(other) AS group_id FROM reach GROUP BY node)
 SELECT CAST(g.node AS VARCHAR) AS number, CAST(g.group_id AS VARCHAR) AS group_id,
        count(*) OVER (PARTITION BY g.group_id) AS group_size, g.node IN (SELECT node FROM rostered) AS rostered
 FROM groups g"""
+
+# Roster history across every uploaded file.
+ROSTER_FILES_CTE = """
+WITH files AS (
+  SELECT file_name, max(uploaded_at) AS uploaded_at,
+         row_number() OVER (ORDER BY max(uploaded_at), file_name) AS file_no
+  FROM chw_roster GROUP BY file_name),
+per_file AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT file_name, z08_2, chw_name, training_date, contact_number, phone_ps, treat, chw_district,
+           row_number() OVER (PARTITION BY file_name, z08_2
+                              ORDER BY chw_name DESC NULLS LAST, training_date DESC NULLS LAST,
+                                       contact_number DESC NULLS LAST, phone_ps DESC NULLS LAST,
+                                       treat DESC NULLS LAST, chw_district DESC NULLS LAST) AS rn
+    FROM chw_roster WHERE z08_2 IS NOT NULL) WHERE rn = 1),
+numbered AS (SELECT p.*, f.file_no, f.uploaded_at FROM per_file p JOIN files f USING (file_name))
+"""
+ROSTER_HISTORY_SQL = ROSTER_FILES_CTE + """
+, marked AS (
+  SELECT *, CASE WHEN lag(file_no) OVER w IS NULL OR lag(file_no) OVER w <> file_no - 1
+                   OR lag(chw_name) OVER w IS DISTINCT FROM chw_name
+                   OR lag(training_date) OVER w IS DISTINCT FROM training_date
+                   OR lag(contact_number) OVER w IS DISTINCT FROM contact_number
+                   OR lag(phone_ps) OVER w IS DISTINCT FROM phone_ps
+                   OR lag(treat) OVER w IS DISTINCT FROM treat
+                   OR lag(chw_district) OVER w IS DISTINCT FROM chw_district THEN 1 ELSE 0 END AS starts
+  FROM numbered WINDOW w AS (PARTITION BY z08_2 ORDER BY file_no)),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY z08_2 ORDER BY file_no ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+grouped AS (
+  SELECT z08_2, run, chw_name, training_date, contact_number, phone_ps, treat, chw_district,
+         min(uploaded_at) AS valid_from, max(file_no) AS last_no
+  FROM runs GROUP BY ALL)
+SELECT CAST(g.z08_2 AS VARCHAR) AS reporting_number, chw_name, training_date, contact_number, phone_ps, treat,
+       chw_district, valid_from, f.uploaded_at AS valid_to
+FROM grouped g LEFT JOIN files f ON f.file_no = g.last_no + 1"""
+ROSTER_FILE_CHANGES_SQL = ROSTER_FILES_CTE + """
+, pairs AS (
+  SELECT c.file_name, c.file_no, p.file_name AS previous_file, p.file_no AS prev_no
+  FROM files c JOIN files p ON p.file_no = c.file_no - 1),
+cur AS (SELECT pr.file_name, pr.previous_file, n.* EXCLUDE (file_name, file_no, uploaded_at)
+        FROM pairs pr JOIN numbered n ON n.file_no = pr.file_no),
+prev AS (SELECT pr.file_name, pr.previous_file, n.* EXCLUDE (file_name, file_no, uploaded_at)
+         FROM pairs pr JOIN numbered n ON n.file_no = pr.prev_no),
+both_sides AS (
+  SELECT coalesce(c.file_name, p.file_name) AS file_name, coalesce(c.previous_file, p.previous_file) AS previous_file,
+         coalesce(c.z08_2, p.z08_2) AS z08_2, c.z08_2 IS NOT NULL AS in_cur, p.z08_2 IS NOT NULL AS in_prev,
+         list_filter([
+           CASE WHEN c.chw_name IS DISTINCT FROM p.chw_name THEN 'chw_name' END,
+           CASE WHEN c.training_date IS DISTINCT FROM p.training_date THEN 'training_date' END,
+           CASE WHEN c.contact_number IS DISTINCT FROM p.contact_number THEN 'contact_number' END,
+           CASE WHEN c.phone_ps IS DISTINCT FROM p.phone_ps THEN 'phone_ps' END,
+           CASE WHEN c.treat IS DISTINCT FROM p.treat THEN 'treat' END,
+           CASE WHEN c.chw_district IS DISTINCT FROM p.chw_district THEN 'chw_district' END],
+           lambda x: x IS NOT NULL) AS diff
+  FROM cur c FULL OUTER JOIN prev p ON c.file_name = p.file_name AND c.z08_2 = p.z08_2)
+SELECT file_name, previous_file, CAST(z08_2 AS VARCHAR) AS reporting_number,
+       CASE WHEN NOT in_prev THEN 'added' WHEN NOT in_cur THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_prev AND in_cur THEN diff ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM both_sides WHERE NOT in_prev OR NOT in_cur OR len(diff) > 0"""

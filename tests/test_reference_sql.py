@@ -71,6 +71,8 @@ CASES = [
     (surveys.survey_window_coverage, reference_sql.WINDOW_COVERAGE_SQL),
     (dimensions.number_change_chains, reference_sql.NUMBER_CHAINS_SQL),
     (dimensions.worker_identity_groups, reference_sql.IDENTITY_GROUPS_SQL),
+    (dimensions.roster_history, reference_sql.ROSTER_HISTORY_SQL),
+    (dimensions.roster_file_changes, reference_sql.ROSTER_FILE_CHANGES_SQL),
 ]
 
 
