@@ -655,3 +655,11 @@ SELECT file_name, previous_file, CAST(z08_2 AS VARCHAR) AS reporting_number,
        CASE WHEN NOT in_prev THEN 'added' WHEN NOT in_cur THEN 'removed' ELSE 'changed' END AS change,
        CASE WHEN in_prev AND in_cur THEN diff ELSE CAST([] AS VARCHAR[]) END AS changed_columns
 FROM both_sides WHERE NOT in_prev OR NOT in_cur OR len(diff) > 0"""
+
+# Newest-file roster rows whose training date is present but unreadable.
+ROSTER_QUARANTINE_SQL = ENRICHED_CTE + r"""
+SELECT * FROM chw_roster
+WHERE file_name = (SELECT file_name FROM newest WHERE source = 'chw_roster') AND z08_2 IS NOT NULL
+  AND training_date IS NOT NULL
+  AND NOT (regexp_full_match(training_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}')
+           AND try_strptime(training_date, '%d.%m.%y') IS NOT NULL)"""

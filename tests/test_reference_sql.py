@@ -73,6 +73,7 @@ CASES = [
     (dimensions.worker_identity_groups, reference_sql.IDENTITY_GROUPS_SQL),
     (dimensions.roster_history, reference_sql.ROSTER_HISTORY_SQL),
     (dimensions.roster_file_changes, reference_sql.ROSTER_FILE_CHANGES_SQL),
+    (reports.roster_quarantine, reference_sql.ROSTER_QUARANTINE_SQL),
 ]
 
 
