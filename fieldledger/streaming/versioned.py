@@ -4,7 +4,8 @@ Each micro-batch writes ``<path>/v=<batch id>`` from the newest version
 before it. Re-running a batch after a failure rewrites the same folder from
 the same inputs, so a restart from the stream checkpoint neither loses nor
 double counts rows. Readers take the newest complete version (one with a
-``_SUCCESS`` marker). Listing goes through Hadoop's FileSystem API, so the
+``_SUCCESS`` marker). A run removes the older versions it wrote itself,
+keeping the newest two, so storage does not grow with the number of batches. Listing goes through Hadoop's FileSystem API, so the
 table may live on any store the cluster can write to.
 """
 
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -48,7 +51,15 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(found[-1]))
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write ``version``, then drop versions this object wrote earlier
+        beyond the newest ``keep``; versions written by others stay."""
         df.write.mode("overwrite").parquet(self.version_path(version))
+        if version not in self._written:
+            self._written.append(version)
+        jvm, _, fs = self._fs()
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(old)), True)
 
 
 def merge_batches(table: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
