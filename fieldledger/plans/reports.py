@@ -11,7 +11,7 @@ from fieldledger.config import prepare_session
 from fieldledger.functions.dates import with_day_first_date
 from fieldledger.operators import cleaning, enrichment
 from fieldledger.sources import snapshots
-from fieldledger.sources.tables import scan_call_events, scan_raw_reports
+from fieldledger.sources.tables import scan_call_events, scan_raw_reports, table_path
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,27 @@ def latest_end_dates(spark: SparkSession, root: str) -> DataFrame:
                                        inp.crosswalk_rows)
 
 
+# Logical plans of the enriched table already built in this process, keyed
+# by session, folder and the size and modification time of every input
+# table. Only the plan is kept: each action still reads the files.
+_ENRICHED_PLANS: dict[tuple, DataFrame] = {}
+ENRICHMENT_TABLES = ("rawmessages", "call_events", "chw_roster", "end_dates", "number_changes")
+
+
 def enriched_reports(spark: SparkSession, root: str, keep_status: bool = False) -> DataFrame:
     """The enriched report table; ``keep_status`` adds the date-repair status."""
+    prepare_session(spark)
+    sigs = tuple(snapshots.file_signature(spark, table_path(root, t)) for t in ENRICHMENT_TABLES)
+    key = (spark.sparkContext.applicationId, id(spark), root, keep_status, sigs) if all(sigs) else None
+    if key is not None and key in _ENRICHED_PLANS:
+        return _ENRICHED_PLANS[key]
+    plan = _build_enriched(spark, root, keep_status)
+    if key is not None:
+        _ENRICHED_PLANS[key] = plan
+    return plan
+
+
+def _build_enriched(spark: SparkSession, root: str, keep_status: bool) -> DataFrame:
     inp = enrichment_inputs(spark, root)
     normalized = with_day_first_date(cleaning.normalize_reports(inp.raw), "ogServiceDate", enrichment.TYPED_DATE)
     unique = cleaning.dedupe_reports(normalized)

@@ -58,7 +58,7 @@ class Snapshot:
 _CHOICES: dict[tuple, tuple[str | None, int]] = {}
 
 
-def _file_signature(spark: SparkSession, path: str) -> tuple | None:
+def file_signature(spark: SparkSession, path: str) -> tuple | None:
     """Length, file count and latest modification time of ``path``."""
     try:
         jvm = spark.sparkContext._jvm
@@ -78,7 +78,7 @@ def newest_snapshots(spark: SparkSession, root: str, names=SNAPSHOT_TABLES) -> d
     file_name) and counts the stacked rows; that count bounds the newest
     file's rows and so decides whether the dimension may be broadcast.
     """
-    keys = {name: _file_signature(spark, table_path(root, name)) for name in names}
+    keys = {name: file_signature(spark, table_path(root, name)) for name in names}
     todo = [n for n in names if keys[n] is None or keys[n] not in _CHOICES]
     if todo:
         parts = [read_table(spark, root, n).agg(
