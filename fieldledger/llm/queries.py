@@ -9,6 +9,7 @@ from fieldledger.llm.byte_pairs import decode, encode, vocabulary
 from fieldledger.llm.decontamination import benchmark_hits
 from fieldledger.llm.line_dedup import drop_shared_lines
 from fieldledger.llm.near_duplicates import near_duplicate_groups
+from fieldledger.llm.quality import fit, rejections
 from fieldledger.llm.scoring import language_model_scores
 
 
@@ -51,3 +52,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"].cast("string"))))
     return hits.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are worth training on, and how likely a reviewer would reject each."""
+    docs = _table(spark, folder, "documents")
+    return rejections(spark, docs, fit(docs, _table(spark, folder, "labels")))
