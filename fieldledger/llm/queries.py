@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.archives import archived
 from fieldledger.llm.byte_pairs import decode, encode, vocabulary
 from fieldledger.llm.decontamination import benchmark_hits
 from fieldledger.llm.line_dedup import drop_shared_lines
@@ -58,3 +59,9 @@ def quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are worth training on, and how likely a reviewer would reject each."""
     docs = _table(spark, folder, "documents")
     return rejections(spark, docs, fit(docs, _table(spark, folder, "labels")))
+
+
+def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as its archive holds it: as a response of its own or as a revisit of an equal page."""
+    return archived(spark, _table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
