@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fieldledger.llm.archives import archived
 from fieldledger.llm.byte_pairs import decode, encode, vocabulary
 from fieldledger.llm.decontamination import benchmark_hits
+from fieldledger.llm.licenses import license_notices
 from fieldledger.llm.line_dedup import drop_shared_lines
 from fieldledger.llm.near_duplicates import near_duplicate_groups
+from fieldledger.llm.neighbours import nearest_neighbours
 from fieldledger.llm.quality import fit, rejections
 from fieldledger.llm.scoring import language_model_scores
 
@@ -65,3 +67,13 @@ def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page as its archive holds it: as a response of its own or as a revisit of an equal page."""
     return archived(spark, _table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, found among all of them."""
+    return nearest_neighbours(spark, _table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices that each document holds, so that texts under unsuitable terms can be set aside."""
+    return license_notices(_table(spark, folder, "documents"))
