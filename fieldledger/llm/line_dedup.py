@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.llm.components import stored
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -40,6 +42,8 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 10, least_documents: i
     shared = (F.min("doc_id") != F.max("doc_id")) if least_documents == 2 else F.count_distinct("doc_id") >= least_documents
     first = (lines.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"), shared.alias("shared"))
              .where("shared").drop("shared"))
+    # Joined from storage, not straight from the aggregate, so that Spark can split the rows of a very common line.
+    first = stored(docs.sparkSession, first, "shared-lines")
     drops = (lines.join(first, ["key_a", "key_b"]).where("doc_id != first")
              .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
 
