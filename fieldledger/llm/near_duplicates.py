@@ -5,7 +5,8 @@
 2. The representatives are sorted several times, each time by the signature rotated to start at another hash function.
    In a sorted order, documents that share a long prefix lie together. A region is a run of rows that share a prefix; the
    prefix grows until the run has at most REGION rows, so crowded regions are cut deeper than sparse ones.
-3. Within a region all pairs are compared by their whole signatures. What looks similar enough becomes a candidate.
+3. Within a region all pairs are compared by their whole signatures, and so are the nearest rows across its borders. What
+   looks similar enough becomes a candidate.
 4. Each candidate is first checked against a hub, the smallest id seen around it. Pairs whose ends the hubs have not
    joined are then checked one by one, so no candidate stays unchecked unless its ends are already linked.
 """
@@ -30,6 +31,8 @@ WIDTH = ORDERS * STEP
 #: the orders with a probability of 0.99999.
 LEAST_DEPTH = 3
 REGION = 64
+#: Rows on either side that a row meets across the border of its region.
+BESIDE = 8
 #: Ids are broadcast up to this many, 16 MB; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -64,8 +67,8 @@ def _signed(shingle_words: int):
 def regions(shared: np.ndarray) -> np.ndarray:
     """A region number for each sorted row; ``shared[i]`` is the length of the prefix that rows i and i + 1 share.
 
-    Rows that even a whole signature cannot part into runs of REGION rows get consecutive runs, each sharing its last row
-    with none: their sets are equal but for a few shingles, and ``candidates`` links each run to the next.
+    Rows that even a whole signature cannot part into runs of REGION rows get consecutive runs: their sets are equal but for
+    a few shingles, and ``candidates`` compares each run's border with the next.
     """
     n = len(shared) + 1
     number = np.full(n, -1)
@@ -95,8 +98,16 @@ def candidates(signatures: np.ndarray, order: np.ndarray, least: float) -> tuple
             break
         close = (signatures[alive] == signatures[alive + k]).mean(axis=1) >= least
         found.append((alive[close], alive[close] + k))
-    seam = np.flatnonzero((shared == WIDTH) & (number[1:] != number[:-1]))
-    left, right = (np.concatenate(x) for x in zip(*found, (seam, seam + 1)))
+    # Where a crowded run was cut, a row may have landed in a region of few or none: it also meets the rows beside it.
+    prefix = np.full(len(number), WIDTH)
+    for k in range(1, BESIDE + 1):
+        prefix = np.minimum(prefix[:-1], shared[k - 1:])
+        beside = np.flatnonzero((prefix >= LEAST_DEPTH) & (number[:len(prefix)] != number[k:]))
+        close = (signatures[beside] == signatures[beside + k]).mean(axis=1) >= least
+        found.append((beside[close], beside[close] + k))
+        if len(prefix) < 2:
+            break
+    left, right = (np.concatenate(x) for x in zip(*found))
     return left, right, number[left]
 
 
