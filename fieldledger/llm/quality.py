@@ -40,7 +40,7 @@ def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
-    """A row for each text: 1, shares of capitals, symbols and repeated words, and the share of telling words."""
+    """A row for each text: 1, shares of capitals, symbols and repeated words, and the number of telling words, up to three."""
     data, offsets = text_bytes(texts)
     rows = []
     for first, last in text_runs(offsets):
@@ -52,7 +52,7 @@ def features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
         size, n = np.maximum(np.diff(at), 1), np.maximum(np.diff(words), 1)
         rows.append(np.stack([np.ones(len(n)), np.sqrt(_per_text(_CAPITALS[run], at) / size),
                               np.sqrt(_per_text(_SYMBOLS[run], at) / size), np.sqrt(_per_text(again, words) / n),
-                              np.minimum(_per_text(np.isin(hashes, telling), words), 3) / 3], axis=1))
+                              np.sqrt(np.minimum(_per_text(np.isin(hashes, telling), words), 3) / 3)], axis=1))
     return np.concatenate(rows) if rows else np.zeros((0, _FEATURES))
 
 
