@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Day, month and a four-digit year above zero separated by dots, after cleaning.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4})\z"
 # Roster training days: day, month and a two-digit year.
-SHORT_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}$"
+SHORT_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}\z"
 # Two-digit years from this value up belong to the 1900s.
 SHORT_YEAR_PIVOT = 69
 
@@ -48,8 +48,8 @@ def date_and_clock(text: Column) -> Column:
     """``yyyy-mm-dd`` as that day at 00:00 and ``yyyy-mm-dd hh:mm:ss`` as that
     time; any other text gives null. No time zone is involved."""
     day_part = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    date_only = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    with_clock = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    date_only = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    with_clock = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     seconds = (F.substring(text, 12, 2).cast("int") * 3600
                + F.substring(text, 15, 2).cast("int") * 60
                + F.substring(text, 18, 2).cast("int"))
@@ -60,9 +60,9 @@ def date_and_clock(text: Column) -> Column:
 def visit_date(text: Column) -> Column:
     """Survey visit dates: ISO date, ISO date-time (its date) or month-first
     ``M/D/yyyy``; anything else is null."""
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    iso_time = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}")
-    month_first = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    iso = text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    iso_time = text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    month_first = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z")
     return (F.when(iso | iso_time, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
              .when(month_first, F.try_to_date(text, "M/d/yyyy")))
 

@@ -29,7 +29,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``parsed`` (the body as a struct, null when it is not a JSON
     object) and ``reason`` (null for a usable page)."""
     parsed = pages.withColumn("parsed", F.from_json(F.col("body"), SURVEY_BODY, {"mode": "PERMISSIVE"}))
-    is_object = F.col("body").rlike(r"^\s*\{")
+    # Inside brackets, text after the object or a missing end makes the whole unreadable.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    is_object = (F.col("body").rlike(r"^\s*\{(?s:.*)\}\s*\z") & whole.isNotNull()
+                 & F.try_variant_get(whole, "$[1]", "variant").isNull())
     reason = (F.when(F.col("status") != 200, F.lit("status"))
                .when(~is_object | F.col("parsed").isNull(), F.lit("not_json"))
                .when(F.col("parsed.items").isNull(), F.lit("no_items")))

@@ -4,18 +4,18 @@ The survey service answers one request per time window. Windows are a small
 DataFrame spread over tasks; each task calls the caller's ``fetch`` for its
 windows and yields the raw pages, which then go through the same parsing as
 pages already landed in the ``survey_pages`` table. A window may return
-several pages; a failed request comes back as a page with its status and
-error text, so it is reported rather than fatal.
+several pages, each kept as it arrives; a failed request comes back as one more
+page with its error text, so it is reported rather than fatal.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldledger.config import SURVEY_FORM
 from fieldledger.operators.surveys import weekly_windows
@@ -25,27 +25,33 @@ from fieldledger.schemas import SURVEY_PAGE
 Fetch = Callable[[str, dt.datetime, dt.datetime], Iterable[tuple[int, str]]]
 
 
+def _received(fetch: Fetch, form: str, since: dt.datetime, until: dt.datetime) -> Iterator[tuple[int, str]]:
+    try:
+        yield from fetch(form, since, until)
+    except Exception as exc:  # the pages received so far stay
+        yield 0, f"fetch failed: {exc}"
+
+
+def _page_id(*parts: object) -> int:
+    """A number that no other page of any window or run has."""
+    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8], "big") >> 1
+
+
 def fetch_pages(windows: DataFrame, fetch: Fetch, form: str = SURVEY_FORM, tasks: int | None = None) -> DataFrame:
     """Pages for every window (``since``, ``until``), fetched in parallel."""
     spark = windows.sparkSession
     n = tasks or spark.sparkContext.defaultParallelism
-    keyed = windows.select("since", "until", F.monotonically_increasing_id().alias("window_no"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for since, until, window_no in batch.itertuples(index=False):
+            for since, until in batch.itertuples(index=False):
                 since, until = pd.Timestamp(since).to_pydatetime(), pd.Timestamp(until).to_pydatetime()
-                try:
-                    pages = list(fetch(form, since, until))
-                except Exception as exc:  # the request itself failed; keep it as a failed page
-                    pages = [(0, f"fetch failed: {exc}")]
-                for i, (status, body) in enumerate(pages):
-                    rows.append((int(window_no) * 1000 + i, form, since, until, dt.datetime.now(dt.timezone.utc)
-                                 .replace(tzinfo=None), int(status), body))
-            yield pd.DataFrame(rows, columns=[f.name for f in SURVEY_PAGE.fields])
-
-    return keyed.repartition(n).mapInPandas(run, SURVEY_PAGE)
+                for i, (status, body) in enumerate(_received(fetch, form, since, until)):
+                    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    row = (_page_id(form, since, until, i, now), form, since, until, now, int(status), body)
+                    yield pd.DataFrame([row], columns=[f.name for f in SURVEY_PAGE.fields])
+
+    return windows.select("since", "until").repartition(n).mapInPandas(run, SURVEY_PAGE)
 
 
 def fetch_since(spark: SparkSession, fetch: Fetch, start: dt.datetime, as_of: dt.datetime,

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fieldledger.functions.dates import short_year_date, visit_date, with_pay_period_due
+from fieldledger.functions.dates import (date_and_clock, short_year_date, strict_day_month_year, visit_date,
+                                         with_pay_period_due)
 from fieldledger.functions.ids import content_id
 from fieldledger.config import ntz
 from fieldledger.operators.enrichment import repair_service_date
@@ -80,3 +81,13 @@ def test_pay_period_month_ends(spark):
                                 (dt.date(2018, 1, 1), dt.date(2017, 12, 1))], "t date, s date")
     due = [r["payment_due"] for r in with_pay_period_due(df, "t", "s", ntz(dt.datetime(2030, 1, 1))).collect()]
     assert due == [dt.date(2018, 3, 31), dt.date(2018, 3, 31), dt.date(2018, 2, 2), None, None]
+
+
+def test_text_around_a_date_makes_it_unreadable(spark):
+    cases = {"2025-01-01": True, "2025-01-01T10:00:00": True, "2025-01-01T10:00:00 junk": False, "2025-01-01T99:99:99": False,
+             "1/1/0000": False, "1/31/2025": True, "1/31/2025\n": False, "2025-01-01\n": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: r.d is not None for r in rows.select("t", visit_date(F.col("t")).alias("d")).collect()} == cases
+    ends = spark.createDataFrame([("1.1.2018\n", "2025-01-01\n", "1.1.18\n")], "a string, b string, c string").select(
+        strict_day_month_year(F.col("a")), date_and_clock(F.col("b")), short_year_date(F.col("c"))).first()
+    assert list(ends) == [None, None, None]

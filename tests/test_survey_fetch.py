@@ -24,3 +24,23 @@ def test_fetched_pages_parse_like_landed_pages(spark):
     responses = surveys.ingest_pages(pages, as_of=end)
     assert sorted(r.token for r in responses.collect()) == ["t0203", "t0210", "t0224"]
     assert surveys.clean_survey(responses).count() == 3
+
+
+def test_pages_before_a_failure_stay_and_ids_are_unique(spark):
+    def failing_fetch(form, since, until):
+        # Made-up survey service: 1,200 pages, then the connection breaks.
+        for i in range(1200):
+            yield 200, json.dumps({"items": [], "page": i})
+        raise OSError("connection reset")
+
+    pages = fetch_since(spark, failing_fetch, dt.datetime(2025, 2, 3), dt.datetime(2025, 2, 17)).collect()
+    assert len(pages) == 2 * 1201 == len({p.page_id for p in pages})
+    assert sorted({p.status for p in pages}) == [0, 200]
+
+
+def test_only_whole_json_objects_count_as_usable(spark):
+    # Made-up bodies: cut short, followed by other text, two objects, no object.
+    bodies = ['{"items":[]}', ' {"items":[]}\n', '{"items":[', '{"items":[]} trailing', '{"items":[]},{"items":[]}', "[]", "", '{"page":1}']
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "page_id int, status int, body string")
+    got = [r.reason for r in surveys.parse_pages(rows).orderBy("page_id").collect()]
+    assert got == [None, None, *["not_json"] * 5, "no_items"]
