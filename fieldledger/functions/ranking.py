@@ -39,6 +39,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_col: str, tie_co
     offsets = counts.select(*groups, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     inner = Window.partitionBy(*groups, "__bucket").orderBy(order_col, tie_col)
     ranked = with_bucket.withColumn("__inner", F.row_number().over(inner))
-    joined = ranked.join(offsets, [*groups, "__bucket"], "inner")
+    # Null groups are groups like any other.
+    keys = [*groups, "__bucket"]
+    offsets = offsets.select(*[F.col(c).alias(f"__of_{c}") for c in keys], "__offset")
+    joined = ranked.join(offsets, [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in keys], "inner")
     return joined.withColumn(rank_name, (F.col("__offset") + F.col("__inner")).cast("long")).drop(
-        "__bucket", "__inner", "__offset")
+        "__bucket", "__inner", "__offset", *[f"__of_{c}" for c in keys])

@@ -53,14 +53,15 @@ def sample_to_quota(callable_reports: DataFrame, quotas: DataFrame, seed: str =
     them if fewer. A negative quota picks none, unless
     ``negative_means_all_but`` asks for all but that many."""
     candidates = filter_uncalled(callable_reports).withColumn("__order", seeded_order(seed + ":pick", "_id"))
-    with_quota = candidates.join(quotas.select("paymentPhone", "needed"), "paymentPhone", "inner")
+    # Ranked before the worker's quota is joined, so that one busy worker's reports are ranked in many tasks.
+    ranked = rank_within(candidates, ["paymentPhone"], "__order", "_id", "__rank")
+    with_quota = ranked.join(quotas.select("paymentPhone", "needed"), "paymentPhone", "inner")
     if negative_means_all_but:
         sizes = candidates.groupBy("paymentPhone").agg(F.count(F.lit(1)).alias("__size"))
         with_quota = with_quota.join(sizes, "paymentPhone").withColumn(
             "needed", F.when(F.col("needed") < 0, F.col("__size") + F.col("needed")).otherwise(F.col("needed"))
         ).drop("__size")
-    ranked = rank_within(with_quota, ["paymentPhone"], "__order", "_id", "__rank")
-    return ranked.where(F.col("__rank") <= F.col("needed")).drop("__order", "__rank", "needed")
+    return with_quota.where(F.col("__rank") <= F.col("needed")).drop("__order", "__rank", "needed")
 
 
 def shuffle_into_queues(picks: DataFrame, seed: str = SAMPLE_SEED) -> DataFrame:

@@ -82,3 +82,9 @@ def test_payload_nulls_and_dates(spark):
     payload = df.select(to_queue_payload(df)).first()[0]
     assert payload == ('{"a":"x","b":null,"t":{"$date":1770895899000},"f":null,'
                        '"d":{"$date":86400000}}')
+
+
+def test_rows_without_a_group_are_ranked_too(spark):
+    rows = spark.range(20).select(F.when(F.col("id") % 2 == 0, "a").alias("g"), F.xxhash64("id").alias("o"), "id")
+    got = rank_within(rows, ["g"], "o", "id").groupBy("g").agg(F.sort_array(F.collect_list("rank")).alias("r")).collect()
+    assert {r.g: r.r for r in got} == {None: list(range(1, 11)), "a": list(range(1, 11))}
