@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators of the report pipeline."""
+"""DataFrame-to-DataFrame operators on reports, payments, calls and surveys."""

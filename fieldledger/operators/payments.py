@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.config import (AS_OF, BASE_PAYMENT, LATE_DAYS, REPORT_CAP, SUPERVISOR_RATES, WORKER_RATES,
@@ -100,6 +100,20 @@ def supervisor_payouts(counts: DataFrame, rates: Mapping[int, int] = SUPERVISOR_
                     F.col("reports").cast("long").alias("reports"), "payment_due"))
 
 
+def supervisor_breakdown(counts: DataFrame, rates: Mapping[int, int] = SUPERVISOR_RATES,
+                         base: int = BASE_PAYMENT) -> DataFrame:
+    """The rows behind ``supervisor_payouts``: each worker's counts, the arm
+    that set the supervisor's rate, and the amount they add to the payment.
+    A window holds one supervisor's team for one due date."""
+    team = Window.partitionBy("phone_ps", "payment_due")
+    arm = F.min(F.when(F.col("treat").isNotNull(), F.struct("paymentPhone", "treat"))).over(team)["treat"]
+    rated = counts.where(F.col("phone_ps").isNotNull()).withColumn("rate_treat", arm)
+    return rated.select(
+        F.col("phone_ps").cast("string").alias("number"), "payment_due", "paymentPhone", "treat", "reports", "counted",
+        "rate_treat", tiered_payment(F.col("counted"), F.col("rate_treat"), rates, 0).alias("amount"),
+        tiered_payment(F.sum("counted").over(team), F.col("rate_treat"), rates, base).alias("payment"))
+
+
 def sort_payouts(payouts: DataFrame) -> DataFrame:
     return payouts.orderBy("payment_due", "number")
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import AS_OF, EVENT_NAMES, LATE_DAYS, REPORT_CAP, UNKNOWN_EVENT_TIME, as_datetime, \
+from fieldledger.config import AS_OF, CALL_LOOKBACK_DAYS, EVENT_NAMES, LATE_DAYS, REPORT_CAP, UNKNOWN_EVENT_TIME, as_datetime, \
     prepare_session, ntz
 from fieldledger.functions.dates import at_midnight, month_start, week_start
 from fieldledger.operators import cleaning, enrichment, payments, volume
@@ -305,3 +305,17 @@ def event_log_integrity(spark: SparkSession, root: str) -> DataFrame:
     return out.select("event", "events", F.col("event").isin(list(EVENT_NAMES)).alias("known_name"),
                       "unknown_report", (F.col("events") - F.col("distinct_rows")).alias("repeated"), "no_time",
                       "first_time", "last_time")
+
+
+def late_event_report(spark: SparkSession, root: str, max_days: int = CALL_LOOKBACK_DAYS) -> DataFrame:
+    """Logged events from before their report arrived, or more than
+    ``max_days`` days after the visit, as a check of the call center's log."""
+    events = (scan_call_events(spark, root).where(F.col("event_time") != ntz(UNKNOWN_EVENT_TIME))
+              .groupBy(F.col("record._id").alias("_id"), "event", "event_time").agg(F.count(F.lit(1)).alias("copies")))
+    reports = enriched_reports(spark, root).select("_id", "timestamp", "serviceDate")
+    last = at_midnight(F.date_add(F.col("serviceDate"), max_days))
+    flagged = (events.join(reports, "_id")
+               .withColumn("before_report", F.coalesce(F.col("event_time") < F.col("timestamp"), F.lit(False)))
+               .withColumn("long_after", F.coalesce(F.col("event_time") > last, F.lit(False))))
+    return flagged.where("before_report or long_after").select(
+        "_id", "event", "event_time", "copies", "timestamp", "serviceDate", "before_report", "long_after")

@@ -37,12 +37,34 @@ def worker_period_counts(spark: SparkSession, root: str, as_of: dt.datetime | No
     return payments.capped_counts(enriched_reports(spark, root), as_of_value(as_of))
 
 
-def worker_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return payments.worker_payouts(worker_period_counts(spark, root, as_of))
+def exported(payouts: DataFrame, folder: str, key: str, when: dt.datetime) -> DataFrame:
+    """Store payouts sorted by due date and number, and export them as CSV.
+
+    The export is stamped with ``when``, so a rerun replaces what a stopped
+    run for the same time left of it.
+    """
+    stored = materialize(payments.sort_payouts(payouts), f"{folder}/{key}")
+    export_csv(stored, f"{folder}/exports", key, when)
+    return stored
+
+
+def worker_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """What each worker is owed per completed period, exported as ``workers``."""
+    payouts = payments.worker_payouts(worker_period_counts(spark, root, as_of))
+    return exported(payouts, out_dir or run_folder(spark, "payments"), "workers", as_of_value(as_of))
+
+
+def supervisor_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """What each supervisor is owed per due date, exported as ``supers``."""
+    payouts = payments.supervisor_payouts(worker_period_counts(spark, root, as_of))
+    return exported(payouts, out_dir or run_folder(spark, "payments"), "supers", as_of_value(as_of))
 
 
-def supervisor_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return payments.supervisor_payouts(worker_period_counts(spark, root, as_of))
+def supervisor_payout_breakdown(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Each worker's part in a supervisor's payment, to answer disputes."""
+    return payments.supervisor_breakdown(worker_period_counts(spark, root, as_of))
 
 
 def payments_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
@@ -51,7 +73,7 @@ def payments_job(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
 
     Enriches once and writes the enriched table, so both payouts start from
     the same stored rows; writes the worker and supervisor CSV exports sorted
-    by due date and number, each into a folder stamped with the run time
+    by due date and number, each into a folder stamped with ``as_of``
     (overwriting any partial output of an earlier attempt), logs row counts,
     and returns both payouts with a ``payee`` column.
     """
@@ -60,9 +82,7 @@ def payments_job(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
     work = out_dir or run_folder(spark, "payments")
     enriched = materialize(enriched_reports(spark, root), f"{work}/enriched")
     counts = materialize(payments.capped_counts(enriched, when), f"{work}/period_counts")
-    workers = payments.sort_payouts(payments.worker_payouts(counts))
-    supers = payments.sort_payouts(payments.supervisor_payouts(counts))
-    export_csv(workers, f"{work}/exports", "workers")
-    export_csv(supers, f"{work}/exports", "supers")
+    workers = exported(payments.worker_payouts(counts), work, "workers", when)
+    supers = exported(payments.supervisor_payouts(counts), work, "supers", when)
     return (workers.select(F.lit("worker").alias("payee"), *payments.PAYOUT_COLUMNS)
             .unionByName(supers.select(F.lit("supervisor").alias("payee"), *payments.PAYOUT_COLUMNS)))

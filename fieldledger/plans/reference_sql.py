@@ -1,4 +1,4 @@
-"""Reference SQL for the report pipeline, written for DuckDB over the stored
+"""Reference SQL for the report queries, written for DuckDB over the stored
 tables registered as views under their own names.
 
 It restates what the Spark jobs compute in plain SQL, so tests can compare

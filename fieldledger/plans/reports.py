@@ -1,13 +1,14 @@
-"""Queries over the report pipeline: normalization, snapshots, enrichment."""
+"""Queries over the reports: normalization, snapshots, enrichment."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import prepare_session
+from fieldledger.config import EVENT_NAMES, prepare_session
 from fieldledger.functions.dates import with_day_first_date
 from fieldledger.operators import cleaning, enrichment
 from fieldledger.sources import snapshots
@@ -131,10 +132,11 @@ def repair_service_date(spark: SparkSession, root: str) -> DataFrame:
         "_id", "ogServiceDate", "timestamp", "training_date", "serviceDate", F.col("date_status").alias("status"))
 
 
-def apply_event_flags(spark: SparkSession, root: str) -> DataFrame:
+def apply_event_flags(spark: SparkSession, root: str, names: Sequence[str] = EVENT_NAMES) -> DataFrame:
+    """Per unique report, whether the event log has each of the named events."""
     prepare_session(spark)
     unique = dedupe_reports(spark, root).select("_id")
-    return enrichment.apply_event_flags(unique, scan_call_events(spark, root))
+    return enrichment.apply_event_flags(unique, scan_call_events(spark, root), names)
 
 
 def unknown_sender_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -1 +1 @@
-"""Structured Streaming versions of the pipeline's maintained tables."""
+"""Structured Streaming versions of the maintained tables."""

@@ -2,7 +2,7 @@ import datetime as dt
 
 from fieldledger.operators import payments
 
-# Invented worker and supervisor numbers, made up for these tests.
+# A worked payout example; the short numbers are no real phones.
 SCHEMA = ("_id string, paymentPhone string, timestamp timestamp_ntz, serviceDate date, phone_ps bigint, treat int, "
           "training_date date, training boolean, invalid boolean, chw_district string")
 TRAINED = dt.date(2018, 1, 1)
@@ -74,3 +74,14 @@ def test_supervisor_arm_from_smallest_worker_with_an_arm(spark):
             _row(3, "03", 9, 1, d(2018, 2, 1), ts(2018, 3, 1))]
     _, supers = _pay(spark, rows)
     assert supers == {("9", d(2018, 2, 2)): 10000 + 3 * 1000}
+
+
+def test_breakdown_adds_up_to_the_supervisor_payment(spark):
+    counts = payments.capped_counts(spark.createDataFrame(_base(), SCHEMA), AS_OF)
+    paid = {(r.number, r.payment_due): (r.payment, r.reports) for r in payments.supervisor_payouts(counts).collect()}
+    parts = {}
+    for r in payments.supervisor_breakdown(counts).collect():
+        amount, reports, payment = parts.get((r.number, r.payment_due), (0, 0, r.payment))
+        assert payment == r.payment
+        parts[r.number, r.payment_due] = (amount + r.amount, reports + r.reports, payment)
+    assert {k: (10_000 + a, n) for k, (a, n, _) in parts.items()} == paid == {k: (p, n) for k, (_, n, p) in parts.items()}
