@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Time the scheduled jobs treat as "now" unless a caller passes another.
 AS_OF = dt.datetime(2026, 3, 1, 0, 0, 0)
 
+# The payment run whose payouts a settlement takes as already paid.
+PREVIOUS_RUN = dt.datetime(2026, 1, 1, 0, 0, 0)
+
 # Payment rules: a flat base per paid period, a cap on counted reports and
 # per-arm bonus rates for workers and for supervisors.
 BASE_PAYMENT = 10_000
@@ -42,9 +45,9 @@ CARE_QUESTION = "qC4re9xL"
 SURVEY_START = dt.datetime(2025, 2, 3, 0, 0, 0)
 SURVEY_REPORT_WEEKS = 9999
 
-# Dimension tables are broadcast only while their newest file has at most
-# this many rows; beyond it joins fall back to a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimension tables are broadcast only while the measured text of their
+# files is at most this large; beyond it joins fall back to a shuffle.
+BROADCAST_MAX_BYTES = 128 * 2**20
 
 
 def ntz(value: dt.datetime | dt.date | str) -> Column:
@@ -114,13 +117,22 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/fieldledger/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def bounded_broadcast(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its known row count is within the bound.
+def export_folder(spark: SparkSession) -> str:
+    """Where the jobs write their CSV exports: the session setting
+    ``spark.fieldledger.exports``, by default a folder under the shared root.
+
+    It is the same for every run, and exports are named after the time they
+    are made for, so a rerun replaces what a stopped run left.
+    """
+    return spark.conf.get("spark.fieldledger.exports", None) or f"{shared_root(spark)}/fieldledger/exports"
+
+
+def bounded_broadcast(df: DataFrame, size: int | None, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is within the bound.
 
-    Without a known count the join is left to the planner, which broadcasts
-    on measured sizes under adaptive execution and shuffles otherwise.
+    Without a measured size the join is left to the planner, which broadcasts
+    on its own estimates and shuffles otherwise.
     """
-    if rows is not None and rows <= max_rows:
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
-

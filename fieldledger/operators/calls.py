@@ -108,3 +108,29 @@ def replace_queues(current: DataFrame, batch: DataFrame) -> DataFrame:
         "chw_district", "position", F.lit(None).cast("string").alias("_id"), "payload", F.lit("kept").alias("source"))
     new = batch.select("chw_district", "position", "_id", "payload", F.lit("new").alias("source"))
     return kept.unionByName(new)
+
+
+def queue_outcomes(snapshots: DataFrame) -> DataFrame:
+    """Per queue, what became of its entries between copies of all queues.
+
+    An entry of the newest copy is waiting. One that is missing from the copy
+    after its last was replaced if that copy shows new entries in its queue,
+    else consumed. Windows run over the copies of one entry, and over the
+    times at which copies were made.
+    """
+    entry = ["chw_district", "position", "queued_at"]
+    shown = snapshots.select(*entry, "snapshot_at").distinct()
+    in_order = Window.orderBy("snapshot_at")
+    times = snapshots.select("snapshot_at").distinct().select(
+        "snapshot_at", F.lag("snapshot_at").over(in_order).alias("before"),
+        F.lead("snapshot_at").over(in_order).alias("after"))
+    copies = Window.partitionBy(*entry).orderBy("snapshot_at")
+    marked = shown.withColumns({"seen": F.lag("snapshot_at").over(copies), "again": F.lead("snapshot_at").over(copies)}
+                               ).join(times, "snapshot_at")
+    reloads = marked.where(~F.col("seen").eqNullSafe(F.col("before"))).select(
+        "chw_district", F.col("snapshot_at").alias("after"), F.lit(True).alias("reloaded")).distinct()
+    last = marked.where(F.col("again").isNull()).join(reloads, ["chw_district", "after"], "left")
+    gone = F.col("after").isNotNull()
+    return last.groupBy("chw_district").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(gone & F.col("reloaded").isNull()).alias("consumed"),
+        F.count_if(gone & F.col("reloaded")).alias("replaced"), F.count_if(~gone).alias("waiting"))

@@ -43,7 +43,7 @@ def reduce_crosswalk(crosswalk: DataFrame) -> DataFrame:
 
 
 def translate_keys(df: DataFrame, crosswalk: DataFrame, old_key: str, new_key: str,
-                   crosswalk_rows: int | None = None, flag: str | None = None) -> DataFrame:
+                   crosswalk_bytes: int | None = None, flag: str | None = None) -> DataFrame:
     """Map ``old_key`` to the current number by exactly one hop.
 
     ``crosswalk`` must already hold one row per old number (reduce_crosswalk).
@@ -52,7 +52,7 @@ def translate_keys(df: DataFrame, crosswalk: DataFrame, old_key: str, new_key: s
     tells whether a mapping applied.
     """
     cw = bounded_broadcast(crosswalk.select(F.col("old_number").alias("__old"),
-                                            F.col("new_payment_number").alias("__new")), crosswalk_rows)
+                                            F.col("new_payment_number").alias("__new")), crosswalk_bytes)
     joined = df.join(cw, F.col(old_key) == F.col("__old"), "left")
     cols = [c for c in df.columns if c != new_key]
     out = [F.col(c) for c in cols]
@@ -65,22 +65,22 @@ def translate_keys(df: DataFrame, crosswalk: DataFrame, old_key: str, new_key: s
     return joined.select(*out)
 
 
-def translated_roster(roster: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None = None) -> DataFrame:
+def translated_roster(roster: DataFrame, crosswalk: DataFrame, crosswalk_bytes: int | None = None) -> DataFrame:
     """Roster re-keyed to current payment numbers, one row per number.
 
     Rows that land on the same number (two old numbers mapped to one new
     number, or repeated rows) keep the one sorting last by the attributes,
     nulls lowest.
     """
-    keyed = translate_keys(roster, crosswalk, "reporting_number", "reporting_number", crosswalk_rows)
+    keyed = translate_keys(roster, crosswalk, "reporting_number", "reporting_number", crosswalk_bytes)
     last = F.max(F.struct(*ROSTER_ATTRIBUTES)).alias("r")
     return (keyed.groupBy("reporting_number").agg(last)
             .select("reporting_number", *[F.col(f"r.{c}").alias(c) for c in ROSTER_ATTRIBUTES]))
 
 
-def latest_end_dates(end_dates: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None = None) -> DataFrame:
+def latest_end_dates(end_dates: DataFrame, crosswalk: DataFrame, crosswalk_bytes: int | None = None) -> DataFrame:
     """End dates re-keyed to current payment numbers, the latest per number."""
-    keyed = translate_keys(end_dates, crosswalk, "reporting_number", "reporting_number", crosswalk_rows)
+    keyed = translate_keys(end_dates, crosswalk, "reporting_number", "reporting_number", crosswalk_bytes)
     return keyed.groupBy("reporting_number").agg(F.max("endline").alias("endline"))
 
 
@@ -120,25 +120,25 @@ def apply_event_flags(reports: DataFrame, events: DataFrame, names: Sequence[str
     return joined.select(*reports.columns, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names])
 
 
-def attach_worker(reports: DataFrame, roster: DataFrame, roster_rows: int | None = None) -> DataFrame:
+def attach_worker(reports: DataFrame, roster: DataFrame, roster_bytes: int | None = None) -> DataFrame:
     """Left-join the re-keyed roster on paymentPhone; the name becomes
     ``workerName`` and ``rostered`` tells whether a roster row matched."""
     dim = roster.select(
         F.col("reporting_number").alias("__rn"), F.col("name").alias("workerName"), "training_date",
         "phone_ps", "treat", "chw_district", F.lit(True).alias("rostered"))
-    joined = reports.join(bounded_broadcast(dim, roster_rows), F.col("paymentPhone") == F.col("__rn"), "left")
+    joined = reports.join(bounded_broadcast(dim, roster_bytes), F.col("paymentPhone") == F.col("__rn"), "left")
     return joined.drop("__rn").withColumn("rostered", F.coalesce(F.col("rostered"), F.lit(False)))
 
 
-def attach_end_date(reports: DataFrame, end_dates: DataFrame, end_rows: int | None = None) -> DataFrame:
+def attach_end_date(reports: DataFrame, end_dates: DataFrame, end_bytes: int | None = None) -> DataFrame:
     dim = end_dates.select(F.col("reporting_number").alias("__en"), "endline")
-    joined = reports.join(bounded_broadcast(dim, end_rows), F.col("paymentPhone") == F.col("__en"), "left")
+    joined = reports.join(bounded_broadcast(dim, end_bytes), F.col("paymentPhone") == F.col("__en"), "left")
     return joined.drop("__en")
 
 
 def enrich_reports(unique_reports: DataFrame, roster: DataFrame, end_dates: DataFrame, crosswalk: DataFrame,
-                   events: DataFrame | None, *, flags: DataFrame | None = None, roster_rows: int | None = None, end_rows: int | None = None,
-                   crosswalk_rows: int | None = None, keep_status: bool = False) -> DataFrame:
+                   events: DataFrame | None, *, flags: DataFrame | None = None, roster_bytes: int | None = None, end_bytes: int | None = None,
+                   crosswalk_bytes: int | None = None, keep_status: bool = False) -> DataFrame:
     """The enriched report table, one row per unique report.
 
     ``roster``, ``end_dates`` and ``crosswalk`` are the newest snapshot rows
@@ -147,10 +147,10 @@ def enrich_reports(unique_reports: DataFrame, roster: DataFrame, end_dates: Data
     ``events`` or from ``flags`` already aggregated per ``_id``.
     """
     cw = reduce_crosswalk(crosswalk)
-    dim_roster = translated_roster(roster, cw, crosswalk_rows)
-    dim_end = latest_end_dates(end_dates, cw, crosswalk_rows)
-    keyed = translate_keys(unique_reports, cw, "senderPhone", "paymentPhone", crosswalk_rows)
-    with_worker = attach_end_date(attach_worker(keyed, dim_roster, roster_rows), dim_end, end_rows)
+    dim_roster = translated_roster(roster, cw, crosswalk_bytes)
+    dim_end = latest_end_dates(end_dates, cw, crosswalk_bytes)
+    keyed = translate_keys(unique_reports, cw, "senderPhone", "paymentPhone", crosswalk_bytes)
+    with_worker = attach_end_date(attach_worker(keyed, dim_roster, roster_bytes), dim_end, end_bytes)
     repaired = repair_service_date(with_worker)
     flagged = repaired.withColumns({
         "training": (~F.col("rostered")) | F.coalesce(F.col("training_date") >= F.col("serviceDate"), F.lit(False)),

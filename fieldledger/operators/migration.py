@@ -7,6 +7,8 @@ dates are re-derived from the original typed text.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,8 @@ from pyspark.sql import types as T
 from fieldledger.config import UNKNOWN_EVENT_TIME, ntz
 from fieldledger.functions.dates import at_midnight, day_first_date, strict_day_month_year
 from fieldledger.operators.cleaning import normalized_fields
+from fieldledger.schemas import RAW_REPORT
 
-EVENT_KEY = ("event_time", "event", "record_id")
 CANDIDATE_COLUMNS = ("message_id", "event", "event_time", "record_id", "senderPhone", "timestamp", "ogServiceDate",
                      "patientName", "patientPhone", "code", "updates_code")
 RECORD_FIELDS = ("senderPhone", "timestamp", "ogServiceDate", "patientName", "patientPhone", "code")
@@ -48,17 +50,39 @@ def legacy_event_candidates(legacy: DataFrame) -> DataFrame:
                          *RECORD_FIELDS, "e.updates_code")
 
 
+def absent_rows(candidates: DataFrame, existing: DataFrame, keys: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` fields of candidates whose key is not among ``existing`` rows, one row per key.
+
+    ``keys`` maps field paths of the candidates, dotted for nested fields, to
+    those of the existing rows. Values compare exactly, and nulls are equal.
+    """
+    fields = [(f"__new{i}", new, f"__old{i}", old) for i, (new, old) in enumerate(keys.items())]
+    unique = candidates.groupBy(*[F.col(path).alias(name) for name, path, _, _ in fields]).agg(
+        F.min(F.struct(*keep)).alias("row"))
+    known = existing.select(*[F.col(path).alias(name) for _, _, name, path in fields])
+    same = [F.col(new).eqNullSafe(F.col(old)) for new, _, old, _ in fields]
+    return unique.join(known, same, "left_anti").select("row.*")
+
+
 def new_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
-    """Candidates whose key (event_time, event, record id) is not in the log,
-    one row per key. Null key parts compare equal, as stored keys do."""
-    rest = [c for c in candidates.columns if c not in EVENT_KEY and c != "message_id"]
-    unique = candidates.groupBy(*EVENT_KEY).agg(F.min(F.struct(*rest)).alias("r")).select(
-        *EVENT_KEY, *[F.col(f"r.{c}").alias(c) for c in rest])
-    existing = log.select(F.col("event_time").alias("l_time"), F.col("event").alias("l_event"),
-                          F.col("record._id").alias("l_id"))
-    cond = [unique["event_time"].eqNullSafe(existing["l_time"]), unique["event"].eqNullSafe(existing["l_event"]),
-            unique["record_id"].eqNullSafe(existing["l_id"])]
-    return unique.join(existing, cond, "left_anti")
+    """Candidates whose key (event_time, event, record id) is not in the log, one row per key."""
+    return absent_rows(candidates, log, {"event_time": "event_time", "event": "event", "record_id": "record._id"},
+                       [c for c in candidates.columns if c != "message_id"])
+
+
+def new_reports(legacy: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Original entries of legacy messages that the raw history lacks. A key
+    field's last name is its column in the history."""
+    return absent_rows(legacy, history, {path: path.split(".")[-1] for path in key},
+                       [f"originalEntry.{c}" for c in RAW_REPORT.names])
+
+
+def code_corrections(events: DataFrame) -> DataFrame:
+    """Per report, the code that the latest ``called`` event corrected it to;
+    the greatest code among equal times."""
+    corrected = events.where((F.col("event") == "called") & F.col("updates.code").isNotNull())
+    return corrected.groupBy(F.col("record._id").alias("_id")).agg(
+        F.max(F.struct("event_time", "updates.code"))["code"].alias("code"))
 
 
 def as_log_rows(events: DataFrame) -> DataFrame:

@@ -40,6 +40,27 @@ def assign_pay_period(payable: DataFrame, as_of: dt.datetime = AS_OF) -> DataFra
     return with_pay_period_due(payable, "training_date", "serviceDate", ntz(as_of))
 
 
+def paid_reports(enriched: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payable reports of completed pay periods, those above the cap included."""
+    return assign_pay_period(filter_payable(enriched), as_of).where(F.col("payment_due").isNotNull())
+
+
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def recounted_visits(enriched: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Visits with several paid reports that differ only in how they were typed:
+    phones are compared by their digits, names and codes without white space."""
+    typed = {"patientPhone": F.regexp_replace("patientPhone", "[^0-9]", ""),
+             "patientName": F.regexp_replace("patientName", WHITE_SPACE, ""),
+             "code": F.regexp_replace("code", WHITE_SPACE, "")}
+    known = paid_reports(enriched, as_of).withColumns(typed).where(" and ".join(f"{c} != ''" for c in typed))
+    return known.groupBy("paymentPhone", "serviceDate", *typed).agg(
+        F.min("payment_due").alias("payment_due"), F.count(F.lit(1)).alias("reports"),
+        F.array_sort(F.collect_list("_id")).alias("ids")).where("reports > 1")
+
+
 def pay_calendar(roster: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Every completed monthly pay period of every worker with a training date."""
     anchor = F.date_add(F.col("training_date"), 1)
@@ -74,11 +95,6 @@ def capped_counts(enriched: DataFrame, as_of: dt.datetime = AS_OF, cap: int = RE
     return count_per_period(assign_pay_period(filter_payable(enriched), as_of), cap)
 
 
-def with_bonus(df: DataFrame, rule: Column) -> DataFrame:
-    """Adds ``bonus`` from a caller's rule over the row's columns."""
-    return df.withColumn("bonus", rule)
-
-
 def worker_payouts(counts: DataFrame, rates: Mapping[int, int] = WORKER_RATES, base: int = BASE_PAYMENT) -> DataFrame:
     paid = counts.where(F.col("counted") > 0)
     return paid.select(F.col("paymentPhone").alias("number"),
@@ -87,13 +103,16 @@ def worker_payouts(counts: DataFrame, rates: Mapping[int, int] = WORKER_RATES, b
 
 
 def supervisor_payouts(counts: DataFrame, rates: Mapping[int, int] = SUPERVISOR_RATES,
-                       base: int = BASE_PAYMENT) -> DataFrame:
+                       base: int = BASE_PAYMENT, cap: int | None = None) -> DataFrame:
     """Per supervisor and due date: summed reports and capped counts; the arm
-    is that of the row with the smallest worker number among rows with one."""
+    is that of the row with the smallest worker number among rows with one.
+    The sum has no cap of its own unless ``cap`` sets one."""
     arm = F.min(F.when(F.col("treat").isNotNull(), F.struct("paymentPhone", "treat")))["treat"]
     per_super = (counts.where(F.col("phone_ps").isNotNull())
                  .groupBy("phone_ps", "payment_due")
                  .agg(F.sum("reports").alias("reports"), F.sum("counted").alias("counted"), arm.alias("treat")))
+    if cap is not None:
+        per_super = per_super.withColumn("counted", F.least(F.col("counted"), F.lit(cap)))
     return (per_super.where(F.col("counted") > 0)
             .select(F.col("phone_ps").cast("string").alias("number"),
                     tiered_payment(F.col("counted"), F.col("treat"), rates, base).alias("payment"),
@@ -118,7 +137,36 @@ def sort_payouts(payouts: DataFrame) -> DataFrame:
     return payouts.orderBy("payment_due", "number")
 
 
-def calculate_payments(enriched: DataFrame, policy: Callable[[DataFrame], DataFrame],
-                       as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Capped counts, then a caller's table-to-table payout policy, sorted."""
-    return sort_payouts(capped_counts(enriched, as_of).transform(policy))
+def both_payouts(workers: DataFrame, supervisors: DataFrame) -> DataFrame:
+    """Worker and supervisor payouts as one table; equal numbers are told apart by ``payee``."""
+    return (workers.select(F.lit("worker").alias("payee"), *PAYOUT_COLUMNS)
+            .unionByName(supervisors.select(F.lit("supervisor").alias("payee"), *PAYOUT_COLUMNS)))
+
+
+def payouts_of(counts: DataFrame) -> DataFrame:
+    """Both payouts under the current rules."""
+    return both_payouts(worker_payouts(counts), supervisor_payouts(counts))
+
+
+# Turns capped period counts into rows of payee, number, payment_due and payment.
+Policy = Callable[[DataFrame], DataFrame]
+
+
+def capped_supervisor_policy(counts: DataFrame, cap: int = REPORT_CAP) -> DataFrame:
+    """The current rules, but a supervisor's summed reports are capped as well."""
+    return both_payouts(worker_payouts(counts), supervisor_payouts(counts, cap=cap))
+
+
+def compare_payouts(before: DataFrame, after: DataFrame, before_name: str, after_name: str,
+                    change_name: str) -> DataFrame:
+    """Payments of two payout tables side by side, 0 where one lacks the row, and their difference.
+
+    Both are summed in one aggregate, which is also right for null keys.
+    """
+    zero = F.lit(0).cast("long")
+    payment = F.col("payment").cast("long")
+    keys = ["payee", "number", "payment_due"]
+    rows = (before.select(*keys, payment.alias("b"), zero.alias("a"))
+            .unionByName(after.select(*keys, zero.alias("b"), payment.alias("a"))))
+    sums = rows.groupBy(*keys).agg(F.sum("b").alias(before_name), F.sum("a").alias(after_name))
+    return sums.withColumn(change_name, F.col(after_name) - F.col(before_name))

@@ -10,13 +10,14 @@ passes: first with the visit date, then, for surveys left over, without it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.config import AS_OF, CARE_QUESTION, SURVEY_FORM, day, ntz
 from fieldledger.functions.dates import visit_date
-from fieldledger.schemas import SURVEY_BODY, SURVEY_HIDDEN_FIELDS
+from fieldledger.schemas import SURVEY_BODY, SURVEY_HIDDEN_FIELDS, SURVEY_PAGE
 
 RESPONSE_COLUMNS = ("token", "landing_id", "submitted_at", "has_hidden", *SURVEY_HIDDEN_FIELDS, "care_answer")
 CLEAN_COLUMNS = ("token", "workerphone", "patientphone", "patient", "code", "visitdate", "messageid", "worker",
@@ -147,6 +148,57 @@ def orphans(reports: DataFrame, surveys: DataFrame) -> DataFrame:
     return surveys.join(keys, cond, "left_anti")
 
 
+# Names of the four key pairs as shown to staff.
+PAIR_NAMES = ("worker", "phone", "name", "code")
+
+
+def suggest_reports(unmatched: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per unmatched survey answer, the report agreeing on exactly three of the four keys.
+
+    One equality join per left-out key finds the candidates; an answer that
+    matches no report can't agree on the fourth as well, so no candidate is
+    found twice. The nearest service date wins, then the smallest ``_id``.
+    Candidates are reduced by an aggregate, never gathered.
+    """
+    found = []
+    for left_out, name in enumerate(PAIR_NAMES):
+        side = unmatched.select("token", "visitdate", *[F.col(k).alias(f"s_{k}") for k in SURVEY_KEYS])
+        cond = [F.col(r) == F.col(f"s_{s}") for i, (r, s) in enumerate(zip(REPORT_KEYS, SURVEY_KEYS)) if i != left_out]
+        days = F.abs(F.datediff("serviceDate", "visitdate"))
+        found.append(reports.select("_id", "serviceDate", *REPORT_KEYS).join(side, cond).select(
+            "token", F.struct(F.coalesce(days, F.lit(0)).alias("order"), "_id", F.lit(name).alias("differs"),
+                              days.alias("days_apart")).alias("c")))
+    best = reduce(DataFrame.unionByName, found).groupBy("token").agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("c").alias("c"))
+    return unmatched.select("token").join(best, "token", "left").select(
+        "token", F.coalesce("candidates", F.lit(0)).alias("candidates"), "c._id", "c.differs", "c.days_apart")
+
+
+def replayed_pages(pages: DataFrame, windows: DataFrame, form: str = SURVEY_FORM) -> DataFrame:
+    """Stored pages of the windows as if fetched now: numbered within their window, with new page ids.
+
+    A form's window holds the few pages that one request returned, so
+    numbering them is small work per group.
+    """
+    asked = windows.select(F.col("since").alias("window_since"), F.col("until").alias("window_until"))
+    order = Window.partitionBy("window_since").orderBy("fetched_at", "page_id")
+    numbered = pages.where(F.col("form_id") == form).join(asked, ["window_since", "window_until"]).withColumn(
+        "page", F.row_number().over(order).cast("long"))
+    now = F.localtimestamp().cast("timestamp_ntz")
+    new_id = F.shiftrightunsigned(F.xxhash64("page_id", "window_since", "page", now), 1)
+    return numbered.withColumns({"page_id": new_id, "fetched_at": now}).select(*SURVEY_PAGE.names, "page")
+
+
+def landed_pages(numbered: DataFrame) -> DataFrame:
+    """One row per page received: its number in the window, whether it is usable and its items.
+    A request that broke off is a page with status 0, shown without a status."""
+    usable = F.col("reason").isNull()
+    return parse_pages(numbered).select(
+        F.col("window_since").alias("since"), F.col("window_until").alias("until"), "page",
+        F.when(F.col("status") != 0, F.col("status")).alias("status"), usable.alias("usable"),
+        F.when(usable, F.size("parsed.items")).cast("long").alias("items"))
+
+
 def conflicting_answers(responses: DataFrame) -> DataFrame:
     """Visits with both a yes and a no about care."""
     answered = responses.where(F.col("has_hidden") & F.col("care_answer").isNotNull())

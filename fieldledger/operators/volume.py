@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,19 +12,19 @@ def daily_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy(F.to_date("Report_Date").alias("day")).agg(F.count("Service_Code").alias("messages"))
 
 
-def day_spine(raw: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last arrival day.
+def daily_volume(raw: DataFrame) -> DataFrame:
+    """Daily counts with empty days between the first and last shown as 0.
 
-    The spine grows with the calendar span, not with the data.
+    Each counted day also yields the empty days up to the next one, so the
+    messages are read once. The window runs over one row per day, a number
+    that grows with the calendar and not with the data.
     """
-    bounds = raw.agg(F.min(F.to_date("Report_Date")).alias("lo"), F.max(F.to_date("Report_Date")).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-
-
-def daily_volume(raw: DataFrame) -> DataFrame:
-    """Daily counts with empty days between the first and last shown as 0."""
-    counts = daily_counts(raw)
-    return day_spine(raw).join(counts, "day", "left").select("day", F.coalesce("messages", F.lit(0)).alias("messages"))
+    counts = daily_counts(raw).where(F.col("day").isNotNull())
+    following = F.lead("day").over(Window.orderBy("day"))
+    gap = F.sequence("day", F.coalesce(F.date_sub("next", 1), F.col("day")))
+    days = counts.withColumn("next", following).select(F.col("day").alias("counted"), "messages",
+                                                       F.explode(gap).alias("day"))
+    return days.select("day", F.when(F.col("day") == F.col("counted"), F.col("messages")).otherwise(0).alias("messages"))
 
 
 def last_n_days(volume: DataFrame, n: int = 150) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldledger.config import AS_OF, CALL_LOOKBACK_DAYS, EVENT_NAMES, LATE_DAYS, REPORT_CAP, UNKNOWN_EVENT_TIME, as_datetime, \
@@ -64,19 +64,23 @@ def shared_content_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resend_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per sender: raw rows, exact repeats, distinct ids, rows kept and dropped."""
+    """Per sender: raw rows, exact repeats, distinct ids, rows kept and dropped.
+
+    The messages are read once: equal ones become a row with their count,
+    those become one row per id and sender, and the id's first sender keeps it.
+    """
     prepare_session(spark)
     raw = scan_raw_reports(spark, root)
-    normalized = cleaning.normalize_reports(raw)
-    exact = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(
-        F.col("Sender_Phone_Number").alias("senderPhone")).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    ids = normalized.groupBy("senderPhone").agg(F.count_distinct("_id").alias("distinct_ids"))
-    kept = cleaning.dedupe_reports(normalized).groupBy("senderPhone").agg(F.count(F.lit(1)).alias("kept"))
-    out = exact.join(ids, "senderPhone").join(kept, "senderPhone", "left")
+    rows = cleaning.normalize_reports(raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")))
+    per_sender = rows.groupBy("_id", "senderPhone").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.min("timestamp").alias("first"))
+    mine = F.struct("first", "senderPhone")
+    marked = per_sender.withColumn("kept", (mine == F.min(mine).over(Window.partitionBy("_id"))).cast("long"))
+    out = marked.groupBy("senderPhone").agg(
+        F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_ids"), F.sum("kept").alias("kept"))
     return out.select("senderPhone", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias(
-        "exact_repeats"), "distinct_ids", F.coalesce("kept", F.lit(0)).alias("kept"),
-        (F.col("rows") - F.coalesce("kept", F.lit(0))).alias("dropped"))
+        "exact_repeats"), "distinct_ids", "kept", (F.col("rows") - F.col("kept")).alias("dropped"))
 
 
 # Enriched-report views
@@ -172,8 +176,8 @@ def approx_frequent_patients(spark: SparkSession, root: str, phi: float = 0.0005
 def worker_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     inp = enrichment_inputs(spark, root)
     cw = enrichment.reduce_crosswalk(inp.crosswalk)
-    roster = enrichment.translated_roster(inp.roster, cw, inp.crosswalk_rows).select("reporting_number")
-    ends = enrichment.latest_end_dates(inp.end_dates, cw, inp.crosswalk_rows)
+    roster = enrichment.translated_roster(inp.roster, cw, inp.crosswalk_bytes).select("reporting_number")
+    ends = enrichment.latest_end_dates(inp.end_dates, cw, inp.crosswalk_bytes)
     e = enriched_reports(spark, root)
     agg = e.groupBy(F.col("paymentPhone").alias("reporting_number")).agg(
         F.count(F.lit(1)).alias("reports"), F.count_if("training").alias("training_reports"),
@@ -292,17 +296,18 @@ def event_log_integrity(spark: SparkSession, root: str) -> DataFrame:
     ev = scan_call_events(spark, root)
     ids = cleaning.normalize_reports(scan_raw_reports(spark, root)).select("_id").distinct().withColumn(
         "__known", F.lit(True))
-    marked = ev.join(ids, ev["record"]["_id"] == ids["_id"], "left")
+    # Equal log rows become one with their count, so the log is read and shuffled once.
+    rows = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
+    marked = rows.join(ids, rows["record"]["_id"] == ids["_id"], "left")
+    copies_if = lambda cond: F.sum(F.when(cond, F.col("copies")).otherwise(0))
     epoch = ntz(UNKNOWN_EVENT_TIME)
     per_event = marked.groupBy("event").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("__known").isNull()).alias("unknown_report"),
-        F.count_if(F.col("event_time") == epoch).alias("no_time"),
+        F.sum("copies").alias("events"), F.count(F.lit(1)).alias("distinct_rows"),
+        copies_if(F.col("__known").isNull()).alias("unknown_report"),
+        copies_if(F.col("event_time") == epoch).alias("no_time"),
         F.min(F.when(F.col("event_time") > epoch, F.col("event_time"))).alias("first_time"),
         F.max(F.when(F.col("event_time") > epoch, F.col("event_time"))).alias("last_time"))
-    distinct_rows = ev.groupBy(*ev.columns).agg(F.lit(1).alias("one")).groupBy("event").agg(
-        F.count(F.lit(1)).alias("distinct_rows"))
-    out = per_event.join(distinct_rows, "event")
-    return out.select("event", "events", F.col("event").isin(list(EVENT_NAMES)).alias("known_name"),
+    return per_event.select("event", "events", F.col("event").isin(list(EVENT_NAMES)).alias("known_name"),
                       "unknown_report", (F.col("events") - F.col("distinct_rows")).alias("repeated"), "no_time",
                       "first_time", "last_time")
 

@@ -11,10 +11,10 @@ from fieldledger.config import (AS_OF, CALL_LOOKBACK_DAYS, CALL_TARGET, as_datet
                                 run_folder)
 from fieldledger.functions.payload import to_queue_payload
 from fieldledger.operators import calls
-from fieldledger.plans.reports import enriched_reports
+from fieldledger.plans.reports import enriched_reports, stored_reports
 from fieldledger.sinks.files import materialize
 from fieldledger.sinks.queues import log_queue_sizes, write_district_queues
-from fieldledger.sources.tables import scan_call_queues
+from fieldledger.sources.tables import read_table, scan_call_queues
 
 PICK_COLUMNS = ("_id", "paymentPhone", "chw_district", "serviceDate", "position")
 PRACTICE_COLUMNS = ("_id", "paymentPhone", "workerName", "training_date", "chw_district", "position")
@@ -55,9 +55,19 @@ def practice_batch(enriched: DataFrame) -> DataFrame:
         "queued_at", F.localtimestamp().cast("timestamp_ntz"))
 
 
-def practice_call_queue(spark: SparkSession, root: str) -> DataFrame:
-    """A seeded random sample of training reports for the practice queue."""
-    return practice_batch(enriched_reports(spark, root)).select(*PRACTICE_COLUMNS)
+def practice_call_queue(spark: SparkSession, root: str, queue_table: str | None = None) -> DataFrame:
+    """Replace the practice queue with a seeded random sample of training
+    reports; the other queues of ``queue_table`` keep their entries."""
+    prepare_session(spark)
+    work = run_folder(spark, "practice_queue")
+    return load_practice_queue(enriched_reports(spark, root), queue_table or queue_table_from(spark, root, work), work)
+
+
+def load_practice_queue(enriched: DataFrame, table: str, work: str) -> DataFrame:
+    practice = materialize(practice_batch(enriched), f"{work}/practice")
+    write_district_queues(practice, table)
+    log_queue_sizes(practice)
+    return practice.select(*PRACTICE_COLUMNS)
 
 
 def queue_table_from(spark: SparkSession, root: str, work: str) -> str:
@@ -70,8 +80,8 @@ def queue_table_from(spark: SparkSession, root: str, work: str) -> str:
 
 def call_queue_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                    target: float = CALL_TARGET, lookback_days: int = CALL_LOOKBACK_DAYS,
-                   queue_table: str | None = None) -> DataFrame:
-    """The scheduled call-queue run.
+                   queue_table: str | None = None, enriched_table: str | None = None) -> DataFrame:
+    """The scheduled call-queue run, from ``enriched_table`` if it was written before.
 
     Picks recent uncalled reports per worker up to the quota, replaces the
     queue of each district among the picks, then replaces the practice queue
@@ -81,13 +91,11 @@ def call_queue_job(spark: SparkSession, root: str, as_of: dt.datetime | None = N
     prepare_session(spark)
     work = run_folder(spark, "call_queues")
     table = queue_table or queue_table_from(spark, root, work)
-    enriched = materialize(enriched_reports(spark, root), f"{work}/enriched")
+    enriched = stored_reports(spark, root, enriched_table)
     batch = materialize(queue_batch(enriched, as_of_value(as_of), target, lookback_days), f"{work}/batch")
     write_district_queues(batch, table)
     log_queue_sizes(batch)
-    practice = materialize(practice_batch(enriched), f"{work}/practice")
-    write_district_queues(practice, table)
-    log_queue_sizes(practice)
+    load_practice_queue(enriched, table, work)
     return batch.select(*PICK_COLUMNS)
 
 
@@ -99,7 +107,8 @@ def replace_district_queues(spark: SparkSession, root: str, as_of: dt.datetime |
     table = queue_table_from(spark, root, work)
     batch = materialize(call_queue_batch(spark, root, as_of, target, lookback_days), f"{work}/batch")
     write_district_queues(batch, table)
-    state = spark.read.parquet(table)
+    # With a declared schema, district names that look like numbers stay texts.
+    state = spark.read.schema("position long, _id string, payload string, chw_district string").parquet(table)
     new_districts = batch.select("chw_district").distinct()
     marked = state.join(new_districts.withColumn("__new", F.lit(True)), "chw_district", "left")
     return marked.select("chw_district", "position", "_id", "payload",
@@ -114,3 +123,9 @@ def queue_sizes(spark: SparkSession, root: str, as_of: dt.datetime | None = None
 def call_queue_picks(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                      target: float = CALL_TARGET, lookback_days: int = CALL_LOOKBACK_DAYS) -> DataFrame:
     return call_queue_batch(spark, root, as_of, target, lookback_days).select(*PICK_COLUMNS)
+
+
+def queue_consumption_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, how many entries staff consumed and how many a later run replaced first."""
+    prepare_session(spark)
+    return calls.queue_outcomes(read_table(spark, root, "queue_snapshots"))

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import AS_OF, as_datetime, prepare_session, run_folder
+from fieldledger.config import AS_OF, PREVIOUS_RUN, as_datetime, export_folder, prepare_session, run_folder
 from fieldledger.operators import enrichment, payments
 from fieldledger.plans.reports import enriched_reports, enrichment_inputs
 from fieldledger.sinks.files import export_csv, materialize
 
-log = logging.getLogger(__name__)
-
-
 def report_pay_periods(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Each payable report with its worker's completed pay period due date."""
     payable = payments.filter_payable(enriched_reports(spark, root))
@@ -29,7 +25,7 @@ def as_of_value(as_of) -> dt.datetime:
 
 def pay_calendar(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     inp = enrichment_inputs(spark, root)
-    roster = enrichment.translated_roster(inp.roster, enrichment.reduce_crosswalk(inp.crosswalk), inp.crosswalk_rows)
+    roster = enrichment.translated_roster(inp.roster, enrichment.reduce_crosswalk(inp.crosswalk), inp.crosswalk_bytes)
     return payments.pay_calendar(roster, as_of_value(as_of))
 
 
@@ -37,29 +33,28 @@ def worker_period_counts(spark: SparkSession, root: str, as_of: dt.datetime | No
     return payments.capped_counts(enriched_reports(spark, root), as_of_value(as_of))
 
 
-def exported(payouts: DataFrame, folder: str, key: str, when: dt.datetime) -> DataFrame:
+def exported(payouts: DataFrame, key: str, when: dt.datetime) -> DataFrame:
     """Store payouts sorted by due date and number, and export them as CSV.
 
     The export is stamped with ``when``, so a rerun replaces what a stopped
     run for the same time left of it.
     """
-    stored = materialize(payments.sort_payouts(payouts), f"{folder}/{key}")
-    export_csv(stored, f"{folder}/exports", key, when)
+    spark = payouts.sparkSession
+    stored = materialize(payments.sort_payouts(payouts), f"{run_folder(spark, 'payments')}/{key}")
+    export_csv(stored, export_folder(spark), key, when)
     return stored
 
 
-def worker_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                   out_dir: str | None = None) -> DataFrame:
+def worker_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """What each worker is owed per completed period, exported as ``workers``."""
     payouts = payments.worker_payouts(worker_period_counts(spark, root, as_of))
-    return exported(payouts, out_dir or run_folder(spark, "payments"), "workers", as_of_value(as_of))
+    return exported(payouts, "workers", as_of_value(as_of))
 
 
-def supervisor_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                       out_dir: str | None = None) -> DataFrame:
+def supervisor_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """What each supervisor is owed per due date, exported as ``supers``."""
     payouts = payments.supervisor_payouts(worker_period_counts(spark, root, as_of))
-    return exported(payouts, out_dir or run_folder(spark, "payments"), "supers", as_of_value(as_of))
+    return exported(payouts, "supers", as_of_value(as_of))
 
 
 def supervisor_payout_breakdown(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -68,21 +63,51 @@ def supervisor_payout_breakdown(spark: SparkSession, root: str, as_of: dt.dateti
 
 
 def payments_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                 out_dir: str | None = None) -> DataFrame:
+                 enriched_table: str | None = None) -> DataFrame:
     """The scheduled payment run.
 
-    Enriches once and writes the enriched table, so both payouts start from
-    the same stored rows; writes the worker and supervisor CSV exports sorted
-    by due date and number, each into a folder stamped with ``as_of``
+    Counts reports per period once, from ``enriched_table`` if the enriched
+    reports were written before; writes the worker and supervisor CSV exports
+    sorted by due date and number, each into a folder stamped with ``as_of``
     (overwriting any partial output of an earlier attempt), logs row counts,
     and returns both payouts with a ``payee`` column.
     """
     prepare_session(spark)
     when = as_of_value(as_of)
-    work = out_dir or run_folder(spark, "payments")
-    enriched = materialize(enriched_reports(spark, root), f"{work}/enriched")
-    counts = materialize(payments.capped_counts(enriched, when), f"{work}/period_counts")
-    workers = exported(payments.worker_payouts(counts), work, "workers", when)
-    supers = exported(payments.supervisor_payouts(counts), work, "supers", when)
-    return (workers.select(F.lit("worker").alias("payee"), *payments.PAYOUT_COLUMNS)
-            .unionByName(supers.select(F.lit("supervisor").alias("payee"), *payments.PAYOUT_COLUMNS)))
+    enriched = enriched_reports(spark, root) if enriched_table is None else spark.read.parquet(enriched_table)
+    counts = materialize(payments.capped_counts(enriched, when), f"{run_folder(spark, 'payments')}/period_counts")
+    return payments.both_payouts(exported(payments.worker_payouts(counts), "workers", when),
+                                 exported(payments.supervisor_payouts(counts), "supers", when))
+
+
+def payout_settlement_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                          previous: dt.datetime | None = None) -> DataFrame:
+    """What to transfer now: what is owed as known at ``as_of``, less what the
+    run at ``previous`` paid from what was known then.
+
+    Late reports and newer spreadsheets change old periods, so balances may
+    be negative. Exported as ``settlement``, stamped with ``as_of``.
+    """
+    now, then = as_of_value(as_of), as_datetime(previous, PREVIOUS_RUN)
+    owed, paid = (payments.payouts_of(payments.capped_counts(enriched_reports(spark, root, known_before=t), t))
+                  for t in (now, then))
+    balances = payments.compare_payouts(paid, owed, "paid", "owed", "balance").where(F.col("balance") != 0)
+    stored = materialize(balances, f"{run_folder(spark, 'settlement')}/balances")
+    export_csv(stored.orderBy("payee", "payment_due", "number"), export_folder(spark), "settlement", now)
+    return stored
+
+
+def payout_policy_comparison(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                             policy: payments.Policy = payments.capped_supervisor_policy) -> DataFrame:
+    """Each payout under the current rules next to that under a proposed ``policy``.
+
+    The policy turns the capped period counts into rows of payee, number,
+    payment_due and payment.
+    """
+    counts = materialize(worker_period_counts(spark, root, as_of), f"{run_folder(spark, 'policy')}/period_counts")
+    return payments.compare_payouts(payments.payouts_of(counts), policy(counts), "current", "proposed", "difference")
+
+
+def recounted_visits(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Visits that count more than once towards pay because they were typed differently when sent again."""
+    return payments.recounted_visits(enriched_reports(spark, root), as_of_value(as_of))

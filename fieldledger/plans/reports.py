@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import EVENT_NAMES, prepare_session
+from fieldledger.config import EVENT_NAMES, ntz, prepare_session, run_folder
 from fieldledger.functions.dates import with_day_first_date
 from fieldledger.operators import cleaning, enrichment
+from fieldledger.sinks.files import materialize
 from fieldledger.sources import snapshots
-from fieldledger.sources.tables import scan_call_events, scan_raw_reports, table_path
+from fieldledger.sources.tables import scan_call_events, scan_raw_reports
 
 
 @dataclass(frozen=True)
@@ -22,20 +24,24 @@ class EnrichmentInputs:
     roster: DataFrame
     end_dates: DataFrame
     crosswalk: DataFrame
-    roster_rows: int
-    end_rows: int
-    crosswalk_rows: int
+    roster_bytes: int
+    end_bytes: int
+    crosswalk_bytes: int
 
 
-def enrichment_inputs(spark: SparkSession, root: str) -> EnrichmentInputs:
+def enrichment_inputs(spark: SparkSession, root: str, known_before: dt.datetime | None = None) -> EnrichmentInputs:
+    """The tables enrichment reads, optionally only what had arrived before a time."""
     prepare_session(spark)
-    snaps = snapshots.newest_snapshots(spark, root)
+    snaps = snapshots.newest_snapshots(spark, root, before=known_before)
+    raw = scan_raw_reports(spark, root)
+    if known_before is not None:
+        raw = raw.where(F.col("Report_Date") < ntz(known_before))
     roster, ends, cw = snaps["chw_roster"], snaps["end_dates"], snaps["number_changes"]
     return EnrichmentInputs(
-        raw=scan_raw_reports(spark, root), events=scan_call_events(spark, root),
+        raw=raw, events=scan_call_events(spark, root),
         roster=snapshots.roster_columns(roster.rows), end_dates=snapshots.end_date_columns(ends.rows),
         crosswalk=snapshots.crosswalk_columns(cw.rows),
-        roster_rows=roster.row_count, end_rows=ends.row_count, crosswalk_rows=cw.row_count)
+        roster_bytes=roster.size, end_bytes=ends.size, crosswalk_bytes=cw.size)
 
 
 def normalize_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -78,52 +84,46 @@ def translate_sender_numbers(spark: SparkSession, root: str) -> DataFrame:
     inp = enrichment_inputs(spark, root)
     unique = cleaning.dedupe_reports(cleaning.normalize_reports(inp.raw)).select("_id", "senderPhone")
     cw = enrichment.reduce_crosswalk(inp.crosswalk)
-    return enrichment.translate_keys(unique, cw, "senderPhone", "paymentPhone", inp.crosswalk_rows,
+    return enrichment.translate_keys(unique, cw, "senderPhone", "paymentPhone", inp.crosswalk_bytes,
                                      flag="translated")
 
 
 def translated_roster(spark: SparkSession, root: str) -> DataFrame:
     inp = enrichment_inputs(spark, root)
-    return enrichment.translated_roster(inp.roster, enrichment.reduce_crosswalk(inp.crosswalk), inp.crosswalk_rows)
+    return enrichment.translated_roster(inp.roster, enrichment.reduce_crosswalk(inp.crosswalk), inp.crosswalk_bytes)
 
 
 def latest_end_dates(spark: SparkSession, root: str) -> DataFrame:
     inp = enrichment_inputs(spark, root)
     return enrichment.latest_end_dates(inp.end_dates, enrichment.reduce_crosswalk(inp.crosswalk),
-                                       inp.crosswalk_rows)
+                                       inp.crosswalk_bytes)
 
 
-# Logical plans of the enriched table already built in this process, keyed
-# by session, folder and the size and modification time of every input
-# table. Only the plan is kept: each action still reads the files.
-_ENRICHED_PLANS: dict[tuple, DataFrame] = {}
-ENRICHMENT_TABLES = ("rawmessages", "call_events", "chw_roster", "end_dates", "number_changes")
-
-
-def enriched_reports(spark: SparkSession, root: str, keep_status: bool = False) -> DataFrame:
-    """The enriched report table; ``keep_status`` adds the date-repair status."""
-    prepare_session(spark)
-    sigs = tuple(snapshots.file_signature(spark, table_path(root, t)) for t in ENRICHMENT_TABLES)
-    key = (spark.sparkContext.applicationId, id(spark), root, keep_status, sigs) if all(sigs) else None
-    if key is not None and key in _ENRICHED_PLANS:
-        return _ENRICHED_PLANS[key]
-    plan = _build_enriched(spark, root, keep_status)
-    if key is not None:
-        _ENRICHED_PLANS[key] = plan
-    return plan
-
-
-def _build_enriched(spark: SparkSession, root: str, keep_status: bool) -> DataFrame:
-    inp = enrichment_inputs(spark, root)
+def enriched_reports(spark: SparkSession, root: str, keep_status: bool = False,
+                     known_before: dt.datetime | None = None) -> DataFrame:
+    """The enriched report table; ``keep_status`` adds the date-repair status,
+    ``known_before`` leaves out messages and files that arrived later."""
+    inp = enrichment_inputs(spark, root, known_before)
     normalized = with_day_first_date(cleaning.normalize_reports(inp.raw), "ogServiceDate", enrichment.TYPED_DATE)
     unique = cleaning.dedupe_reports(normalized)
     return enrichment.enrich_reports(unique, inp.roster, inp.end_dates, inp.crosswalk, inp.events,
-                                     roster_rows=inp.roster_rows, end_rows=inp.end_rows,
-                                     crosswalk_rows=inp.crosswalk_rows, keep_status=keep_status)
+                                     roster_bytes=inp.roster_bytes, end_bytes=inp.end_bytes,
+                                     crosswalk_bytes=inp.crosswalk_bytes, keep_status=keep_status)
+
+
+def enrich_reports(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the enriched report table and return it as stored.
+
+    The payment, call-queue and survey jobs take the folder ``table`` and
+    start from it, so one scheduled run enriches once for all three.
+    """
+    prepare_session(spark)
+    return materialize(enriched_reports(spark, root), table or f"{run_folder(spark, 'enriched')}/reports")
 
 
-def enrich_reports(spark: SparkSession, root: str) -> DataFrame:
-    return enriched_reports(spark, root)
+def stored_reports(spark: SparkSession, root: str, table: str | None) -> DataFrame:
+    """The enriched table a job starts from: ``table`` if it was written before, else a new one."""
+    return enrich_reports(spark, root) if table is None else spark.read.parquet(table)
 
 
 def repair_service_date(spark: SparkSession, root: str) -> DataFrame:

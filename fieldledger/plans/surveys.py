@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import AS_OF, SURVEY_FORM, SURVEY_REPORT_WEEKS, SURVEY_START, as_datetime, prepare_session, \
-    run_folder
-from fieldledger.operators import surveys
+from fieldledger.config import AS_OF, SURVEY_FORM, SURVEY_REPORT_WEEKS, SURVEY_START, as_datetime, \
+    export_folder, prepare_session, run_folder
+from fieldledger.operators import payments, surveys
 from fieldledger.operators.enrichment import ENRICHED_COLUMNS
-from fieldledger.plans.reports import enriched_reports
+from fieldledger.plans.reports import enrich_reports, enriched_reports, stored_reports
 from fieldledger.sinks.files import export_csv, materialize
+from fieldledger.sources.survey_fetch import Fetch, fetch_since, numbered_pages
 from fieldledger.sources.tables import scan_survey_pages
 
 RECONCILE_COLUMNS = ("_id", "senderPhone", "paymentPhone", "patientName", "patientPhone", "code", "serviceDate",
@@ -63,18 +64,24 @@ EXPORT_COLUMNS = tuple(c if c != "called" else "called_app" for c in ENRICHED_CO
 
 
 def survey_report_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                      weeks: int = SURVEY_REPORT_WEEKS, out_dir: str | None = None) -> DataFrame:
+                      weeks: int = SURVEY_REPORT_WEEKS, enriched_table: str | None = None,
+                      fetch: Fetch | None = None) -> DataFrame:
     """The daily survey report: reports lined up with survey answers in two
-    passes, written as a stamped CSV export; failed pages are kept aside."""
+    passes, written as a CSV export stamped with ``as_of``; failed pages are
+    kept aside. With ``fetch`` the survey is fetched first, else the pages
+    that landed before are read."""
     prepare_session(spark)
-    work = out_dir or run_folder(spark, "survey_report")
+    work = run_folder(spark, "survey_report")
     when = as_datetime(as_of, AS_OF)
-    pages = scan_survey_pages(spark, root)
+    if fetch is None:
+        pages = scan_survey_pages(spark, root)
+    else:
+        pages = materialize(fetch_since(spark, fetch, SURVEY_START, when), f"{work}/pages")
     surveys.failed_pages(pages, SURVEY_FORM, when).write.mode("overwrite").parquet(f"{work}/failed_pages")
     clean = materialize(surveys.clean_survey(surveys.ingest_pages(pages, SURVEY_FORM, when)), f"{work}/surveys")
-    reports = materialize(surveys.filter_recent(enriched_reports(spark, root), when, weeks), f"{work}/reports")
+    reports = surveys.filter_recent(stored_reports(spark, root, enriched_table), when, weeks)
     rows = materialize(reconciled(reports, clean).select(*EXPORT_COLUMNS), f"{work}/matched")
-    export_csv(rows, f"{work}/exports", "report")
+    export_csv(rows, export_folder(spark), "report", when)
     return rows
 
 
@@ -114,3 +121,47 @@ def survey_window_coverage(spark: SparkSession, root: str, start: dt.datetime =
                       F.coalesce("failed", F.lit(0)).alias("failed"),
                       F.coalesce("responses", F.lit(0)).alias("responses"),
                       (F.coalesce("pages", F.lit(0)) > F.coalesce("failed", F.lit(0))).alias("covered"))
+
+
+def survey_fetch_job(spark: SparkSession, root: str, form: str = SURVEY_FORM, start: dt.datetime = SURVEY_START,
+                     as_of: dt.datetime | None = None, fetch: Fetch | None = None,
+                     landing: str | None = None) -> DataFrame:
+    """Request every weekly window since ``start`` and land the pages received.
+
+    ``fetch`` answers for one form and window; without it the pages stored in
+    ``survey_pages`` answer again. Pages are added to the folder ``landing``,
+    bodies included and in the layout of ``survey_pages``; a request that
+    breaks off leaves one more page with the error as its body. Returns one
+    row per landed page with its number within the window.
+    """
+    prepare_session(spark)
+    windows = surveys.weekly_windows(spark, start, as_datetime(as_of, AS_OF))
+    pages = surveys.replayed_pages(scan_survey_pages(spark, root), windows, form) if fetch is None \
+        else numbered_pages(windows, fetch, form)
+    staged = materialize(pages, f"{run_folder(spark, 'survey_fetch')}/pages")
+    staged.drop("page").write.mode("append").parquet(landing or f"{run_folder(spark, 'survey_landing')}/survey_pages")
+    return surveys.landed_pages(staged)
+
+
+def denied_paid_reports(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Reports in a completed pay period whose patient told the survey that no care was given."""
+    when = as_datetime(as_of, AS_OF)
+    enriched = enrich_reports(spark, root)
+    clean = surveys.clean_survey(ingest_survey_pages(spark, root, as_of=when))
+    matched = reconciled(surveys.filter_recent(enriched, when, SURVEY_REPORT_WEEKS), clean).where("match_pass > 0")
+    denied = F.col("provided_care") == F.lit(False)
+    answers = matched.groupBy("_id").agg(
+        F.count_if(denied).alias("denials"), F.count_if(denied & (F.col("match_pass") == 1)).alias("dated_denials"),
+        F.count_if(F.col("provided_care")).alias("confirmations")).where("denials > 0")
+    return payments.paid_reports(enriched, when).select("_id", "paymentPhone", "serviceDate", "payment_due").join(
+        answers, "_id")
+
+
+def survey_orphan_suggestions(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                              weeks: int = SURVEY_REPORT_WEEKS) -> DataFrame:
+    """For each survey answer without a report, the likeliest report and the field that differs."""
+    when = as_datetime(as_of, AS_OF)
+    work = run_folder(spark, "orphans")
+    reports = surveys.filter_recent(enrich_reports(spark, root), when, weeks)
+    clean = surveys.clean_survey(ingest_survey_pages(spark, root, as_of=when))
+    return surveys.suggest_reports(materialize(surveys.orphans(reports, clean), f"{work}/orphans"), reports)

@@ -84,6 +84,8 @@ CALL_QUEUE = T.StructType([
     T.StructField("queued_at", TS),
 ])
 
+QUEUE_SNAPSHOT = T.StructType([T.StructField("snapshot_at", TS), *CALL_QUEUE.fields])
+
 # Body of one fetched survey page. Hidden fields arrive as an object whose
 # keys may be missing; answers are a list with one entry per question.
 SURVEY_ANSWER = T.StructType([
@@ -121,4 +123,5 @@ TABLES = {
     "number_changes": NUMBER_CHANGE_FILE,
     "survey_pages": SURVEY_PAGE,
     "call_queues": CALL_QUEUE,
+    "queue_snapshots": QUEUE_SNAPSHOT,
 }

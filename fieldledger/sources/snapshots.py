@@ -9,14 +9,17 @@ is pushed into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.config import ntz
 from fieldledger.functions.dates import date_and_clock, short_year_date
 from fieldledger.functions.phones import digits_text
-from fieldledger.sources.tables import read_table, table_path
+from fieldledger.sources.tables import read_table
 
 SNAPSHOT_TABLES = ("chw_roster", "end_dates", "number_changes")
 
@@ -45,62 +48,38 @@ def latest_snapshot_files(spark: SparkSession, root: str, names=SNAPSHOT_TABLES)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows of the newest file of one stacked table, with a bound on their count."""
+    """Rows of the newest file of one stacked table; ``size`` bounds their bytes."""
 
     rows: DataFrame
     file_name: str | None
-    row_count: int
+    uploaded_at: dt.datetime | None
+    size: int
 
 
-# Newest-file choices already made in this process, keyed by table path and
-# the size and modification time of its files: an unchanged table is not
-# scanned again.
-_CHOICES: dict[tuple, tuple[str | None, int]] = {}
+def _text_bytes(stacked: DataFrame) -> Column:
+    """Bytes of a row: its texts, and eight for every column."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in stacked.dtypes if kind == "string"]
+    return sum(texts, F.lit(8 * len(stacked.columns)))
 
 
-def file_signature(spark: SparkSession, path: str) -> tuple | None:
-    """Length, file count and latest modification time of ``path``."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        summary = fs.getContentSummary(p)
-        latest = max(int(st.getModificationTime()) for st in fs.listStatus(p))
-        return (path, int(summary.getLength()), int(summary.getFileCount()), latest)
-    except Exception:  # a store without listings falls back to scanning
-        return None
-
-
-def newest_snapshots(spark: SparkSession, root: str, names=SNAPSHOT_TABLES) -> dict[str, Snapshot]:
-    """Newest file of several stacked tables.
+def newest_snapshots(spark: SparkSession, root: str, names=SNAPSHOT_TABLES,
+                     before: dt.datetime | None = None) -> dict[str, Snapshot]:
+    """Newest file of several stacked tables, among those uploaded ``before`` a time if given.
 
     One single-stage aggregate per table finds the greatest (uploaded_at,
-    file_name) and counts the stacked rows; that count bounds the newest
-    file's rows and so decides whether the dimension may be broadcast.
+    file_name) and measures the stacked rows; that size bounds the newest
+    file's and so decides whether the dimension may be broadcast.
     """
-    keys = {name: file_signature(spark, table_path(root, name)) for name in names}
-    todo = [n for n in names if keys[n] is None or keys[n] not in _CHOICES]
-    if todo:
-        parts = [read_table(spark, root, n).agg(
-            F.max(F.struct("uploaded_at", "file_name"))["file_name"].alias("file_name"),
-            F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("source"), "*") for n in todo]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        for r in union.collect():
-            choice = (r["file_name"], int(r["rows"]))
-            if keys[r["source"]] is not None:
-                _CHOICES[keys[r["source"]]] = choice
-            keys[r["source"]] = keys[r["source"]] or ("unlisted", r["source"], choice)
+    tables = {name: read_table(spark, root, name) for name in names}
+    if before is not None:
+        tables = {name: t.where(F.col("uploaded_at") < ntz(before)) for name, t in tables.items()}
+    choices = [t.agg(F.max(F.struct("uploaded_at", "file_name")).alias("newest"), F.sum(_text_bytes(t)).alias("size"))
+               .select(F.lit(name).alias("source"), "newest.*", "size") for name, t in tables.items()]
     out = {}
-    for name in names:
-        key = keys[name]
-        file_name, rows = _CHOICES[key] if key in _CHOICES else key[2]
-        stacked = read_table(spark, root, name)
-        if file_name is None:
-            out[name] = Snapshot(stacked.limit(0), None, 0)
-        else:
-            out[name] = Snapshot(stacked.where(F.col("file_name") == F.lit(file_name)), file_name, rows)
+    for r in reduce(DataFrame.unionByName, choices).collect():
+        stacked = tables[r["source"]]
+        rows = stacked.limit(0) if r["file_name"] is None else stacked.where(F.col("file_name") == r["file_name"])
+        out[r["source"]] = Snapshot(rows, r["file_name"], r["uploaded_at"], r["size"] or 0)
     return out
 
 

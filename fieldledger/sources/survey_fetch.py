@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldledger.config import SURVEY_FORM
 from fieldledger.operators.surveys import weekly_windows
@@ -39,19 +40,25 @@ def _page_id(*parts: object) -> int:
 
 def fetch_pages(windows: DataFrame, fetch: Fetch, form: str = SURVEY_FORM, tasks: int | None = None) -> DataFrame:
     """Pages for every window (``since``, ``until``), fetched in parallel."""
+    return numbered_pages(windows, fetch, form, tasks).drop("page")
+
+
+def numbered_pages(windows: DataFrame, fetch: Fetch, form: str = SURVEY_FORM, tasks: int | None = None) -> DataFrame:
+    """The fetched pages with ``page``: 1, 2, ... as received within the window."""
     spark = windows.sparkSession
+    layout = StructType([*SURVEY_PAGE.fields, StructField("page", LongType())])
     n = tasks or spark.sparkContext.defaultParallelism
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for since, until in batch.itertuples(index=False):
                 since, until = pd.Timestamp(since).to_pydatetime(), pd.Timestamp(until).to_pydatetime()
-                for i, (status, body) in enumerate(_received(fetch, form, since, until)):
+                for i, (status, body) in enumerate(_received(fetch, form, since, until), 1):
                     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    row = (_page_id(form, since, until, i, now), form, since, until, now, int(status), body)
-                    yield pd.DataFrame([row], columns=[f.name for f in SURVEY_PAGE.fields])
+                    row = (_page_id(form, since, until, i, now), form, since, until, now, int(status), body, i)
+                    yield pd.DataFrame([row], columns=layout.names)
 
-    return windows.select("since", "until").repartition(n).mapInPandas(run, SURVEY_PAGE)
+    return windows.select("since", "until").repartition(n).mapInPandas(run, layout)
 
 
 def fetch_since(spark: SparkSession, fetch: Fetch, start: dt.datetime, as_of: dt.datetime,

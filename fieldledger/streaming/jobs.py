@@ -1,85 +1,72 @@
 """Streaming jobs that keep derived tables current as rows arrive.
 
 Sources are file streams over the stored tables, read with their declared
-schemas. Each job folds micro-batches into a ``VersionedTable``; the merge
-of a batch is the same re-aggregation as the batch query, so the final
+schemas. Each micro-batch adds its own aggregated rows to a ``MergedTable``;
+reading merges them with the same aggregation as the batch query, so the
 table equals the batch result over the whole input regardless of arrival
-order and batch sizes. ``run_*`` functions process what is available and
-stop (``availableNow``); ``start_*`` keeps a query running.
+order and batch sizes. With ``once`` a job processes what is available and
+stops; otherwise it keeps running.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fieldledger.config import EVENT_NAMES, SURVEY_FORM, UNKNOWN_EVENT_TIME, ntz
 from fieldledger.functions.dates import month_start, with_day_first_date
 from fieldledger.operators import cleaning, enrichment, surveys, volume
-from fieldledger.schemas import CALL_EVENT, RAW_REPORT, SURVEY_PAGE
+from fieldledger.schemas import CALL_EVENT, RAW_REPORT, TABLES
 from fieldledger.sources import snapshots
-from fieldledger.streaming.versioned import VersionedTable, merge_batches, upsert
+from fieldledger.streaming.merged import MergedTable
 
-FAR_FUTURE = "9999-12-31 00:00:00"
+FAR_FUTURE = dt.datetime(9999, 12, 31)
 
 
-def stream_source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over ``<root>/<name>.parquet``, a file or a folder of files."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _run(stream: DataFrame, fn, state: str, once: bool = True) -> StreamingQuery:
-    q = _start(stream, fn, f"{state}/_checkpoint", once)
+def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], state: str, once: bool) -> None:
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{state}/_checkpoint")
+    query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
     if once:
-        q.awaitTermination()
-    return q
-
-
-# Unique reports
-
-def merge_unique_reports(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Unique reports after a batch of raw messages: the earliest copy of
-    each id wins, also when it arrives after a later copy."""
-    fresh = cleaning.dedupe_reports(cleaning.normalize_reports(batch))
-    if previous is None:
-        return fresh
-    return cleaning.dedupe_reports(previous.unionByName(fresh))
+        query.awaitTermination()
 
 
-def stream_dedupe_reports(spark: SparkSession, root: str, state: str, once: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, f"{state}/unique_reports")
-    _run(stream_source(spark, root, "rawmessages", RAW_REPORT), merge_batches(table, merge_unique_reports), state,
-         once)
+def _maintain(spark: SparkSession, root: str, name: str, state: str, delta: Callable[[DataFrame], DataFrame],
+              merge: Callable[[DataFrame], DataFrame], once: bool, files_per_batch: int | None) -> MergedTable:
+    """Keep ``<state>/table`` current: the merge of every batch's ``delta``."""
+    table = MergedTable(spark, f"{state}/table", merge)
+    _run(stream_source(spark, root, name, files_per_batch), lambda batch, i: table.write(delta(batch), i), state, once)
     return table
 
 
-# Daily volume
+def _summed(keys: list[str], value: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
-def merge_daily_counts(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    fresh = volume.daily_counts(batch)
-    both = fresh if previous is None else previous.unionByName(fresh)
-    return both.groupBy("day").agg(F.sum("messages").cast("long").alias("messages"))
 
+def stream_dedupe_reports(spark: SparkSession, root: str, state: str, once: bool = True,
+                          files_per_batch: int | None = None) -> MergedTable:
+    """Unique reports: the earliest copy of each id wins, also when it arrives after a later copy."""
+    return _maintain(spark, root, "rawmessages", state,
+                     lambda batch: cleaning.dedupe_reports(cleaning.normalize_reports(batch)),
+                     cleaning.dedupe_reports, once, files_per_batch)
 
-def stream_daily_volume(spark: SparkSession, root: str, state: str, once: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, f"{state}/daily_volume")
-    _run(stream_source(spark, root, "rawmessages", RAW_REPORT), merge_batches(table, merge_daily_counts), state, once)
-    return table
 
+def stream_daily_volume(spark: SparkSession, root: str, state: str, once: bool = True,
+                        files_per_batch: int | None = None) -> MergedTable:
+    """Messages per day of arrival."""
+    return _maintain(spark, root, "rawmessages", state, volume.daily_counts, _summed(["day"], "messages"), once,
+                     files_per_batch)
 
-# Per-report event flags
 
 def event_flag_rows(events: DataFrame) -> DataFrame:
     names = list(EVENT_NAMES)
@@ -88,30 +75,21 @@ def event_flag_rows(events: DataFrame) -> DataFrame:
         *[F.bool_or(F.col("event") == F.lit(n)).alias(n) for n in names], last.alias("last_event_time"))
 
 
-def merge_event_flags(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    fresh = event_flag_rows(batch)
-    if previous is None:
-        return fresh
-    return previous.unionByName(fresh).groupBy("_id").agg(
-        *[F.bool_or(n).alias(n) for n in EVENT_NAMES], F.max("last_event_time").alias("last_event_time"))
-
+def merge_event_flags(flags: DataFrame) -> DataFrame:
+    return flags.groupBy("_id").agg(*[F.bool_or(n).alias(n) for n in EVENT_NAMES],
+                                    F.max("last_event_time").alias("last_event_time"))
 
-def stream_event_flags(spark: SparkSession, root: str, state: str, once: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, f"{state}/event_flags")
-    _run(stream_source(spark, root, "call_events", CALL_EVENT), merge_batches(table, merge_event_flags), state, once)
-    return table
 
+def stream_event_flags(spark: SparkSession, root: str, state: str, once: bool = True,
+                       files_per_batch: int | None = None) -> MergedTable:
+    """Call flags per report, from the event log."""
+    return _maintain(spark, root, "call_events", state, event_flag_rows, merge_event_flags, once, files_per_batch)
 
-# Distinct reports per sender and month
 
-def merge_sender_month_ids(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keeps one row per (sender, month, id) with its message count; the
-    board's distinct counts are read from it exactly."""
-    norm = cleaning.normalize_reports(batch)
-    fresh = norm.groupBy("senderPhone", month_start(F.to_date("timestamp")).alias("month"), "_id").agg(
+def sender_month_ids(raw: DataFrame) -> DataFrame:
+    return cleaning.normalize_reports(raw).groupBy(
+        "senderPhone", month_start(F.to_date("timestamp")).alias("month"), "_id").agg(
         F.count(F.lit(1)).alias("messages"))
-    both = fresh if previous is None else previous.unionByName(fresh)
-    return both.groupBy("senderPhone", "month", "_id").agg(F.sum("messages").cast("long").alias("messages"))
 
 
 def worker_month_board(ids: DataFrame) -> DataFrame:
@@ -119,21 +97,18 @@ def worker_month_board(ids: DataFrame) -> DataFrame:
                                                    F.count(F.lit(1)).alias("reports"))
 
 
-def stream_worker_month_counts(spark: SparkSession, root: str, state: str, once: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, f"{state}/sender_month_ids")
-    _run(stream_source(spark, root, "rawmessages", RAW_REPORT), merge_batches(table, merge_sender_month_ids), state,
-         once)
-    return table
-
+def stream_worker_month_counts(spark: SparkSession, root: str, state: str, once: bool = True,
+                               files_per_batch: int | None = None) -> MergedTable:
+    """One row per (sender, month, id) with its message count; ``worker_month_board``
+    reads exact distinct counts from it."""
+    return _maintain(spark, root, "rawmessages", state, sender_month_ids,
+                     _summed(["senderPhone", "month", "_id"], "messages"), once, files_per_batch)
 
-# Hourly call-center events
 
-def merge_hourly_event_ids(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    known = batch.where(F.col("event_time") != ntz(UNKNOWN_EVENT_TIME))
-    fresh = known.groupBy(F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("hour"), "event",
-                          F.col("record._id").alias("_id")).agg(F.count(F.lit(1)).alias("events"))
-    both = fresh if previous is None else previous.unionByName(fresh)
-    return both.groupBy("hour", "event", "_id").agg(F.sum("events").cast("long").alias("events"))
+def hourly_event_ids(events: DataFrame) -> DataFrame:
+    known = events.where(F.col("event_time") != ntz(UNKNOWN_EVENT_TIME))
+    return known.groupBy(F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("hour"), "event",
+                         F.col("record._id").alias("_id")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def hourly_event_board(ids: DataFrame) -> DataFrame:
@@ -141,35 +116,28 @@ def hourly_event_board(ids: DataFrame) -> DataFrame:
                                             F.count("_id").alias("reports"))
 
 
-def stream_call_event_counts(spark: SparkSession, root: str, state: str, once: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, f"{state}/hourly_event_ids")
-    _run(stream_source(spark, root, "call_events", CALL_EVENT), merge_batches(table, merge_hourly_event_ids), state,
-         once)
-    return table
-
+def stream_call_event_counts(spark: SparkSession, root: str, state: str, once: bool = True,
+                             files_per_batch: int | None = None) -> MergedTable:
+    """One row per (hour, event, report id) with its event count, read through ``hourly_event_board``."""
+    return _maintain(spark, root, "call_events", state, hourly_event_ids, _summed(["hour", "event", "_id"], "events"),
+                     once, files_per_batch)
 
-# Survey responses
 
-def stream_survey_responses(spark: SparkSession, root: str, state: str, form: str = SURVEY_FORM,
-                            once: bool = True) -> VersionedTable:
+def stream_survey_responses(spark: SparkSession, root: str, state: str, form: str = SURVEY_FORM, once: bool = True,
+                            files_per_batch: int | None = None) -> MergedTable:
     """Distinct responses of usable pages; pages that cannot be used are
     written to ``<state>/quarantine/batch=<id>`` with their reason."""
-    table = VersionedTable(spark, f"{state}/survey_responses")
-    far = dt.datetime.fromisoformat(FAR_FUTURE)
+    table = MergedTable(spark, f"{state}/table",
+                        lambda rows: surveys.distinct_responses(rows).select(*surveys.RESPONSE_COLUMNS))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        bad = surveys.failed_pages(batch, form, far)
-        bad.write.mode("overwrite").parquet(f"{state}/quarantine/batch={batch_id:012d}")
-        fresh = surveys.ingest_pages(batch, form, far)
-        previous = table.read(before=batch_id)
-        merged = fresh if previous is None else surveys.distinct_responses(previous.unionByName(fresh))
-        table.write(merged.select(*surveys.RESPONSE_COLUMNS), batch_id)
-
-    _run(stream_source(spark, root, "survey_pages", SURVEY_PAGE), run, state, once)
-    return table
+        surveys.failed_pages(batch, form, FAR_FUTURE).write.mode("overwrite").parquet(
+            f"{state}/quarantine/batch={batch_id:012d}")
+        table.write(surveys.ingest_pages(batch, form, FAR_FUTURE), batch_id)
 
+    _run(stream_source(spark, root, "survey_pages", files_per_batch), run, state, once)
+    return table
 
-# Incrementally enriched reports
 
 def _tagged(raw: DataFrame, events: DataFrame) -> DataFrame:
     """Raw messages and call events as one stream of tagged rows."""
@@ -180,63 +148,52 @@ def _tagged(raw: DataFrame, events: DataFrame) -> DataFrame:
     return raw_side.unionByName(ev_side)
 
 
-def stream_enrich_reports(spark: SparkSession, root: str, state: str, once: bool = True) -> VersionedTable:
+def latest_enrichment(rows: DataFrame) -> DataFrame:
+    """Per report, the row of the newest batch that enriched it."""
+    newest = F.max_by(F.struct(*enrichment.ENRICHED_COLUMNS), "batch").alias("r")
+    return rows.groupBy("_id").agg(newest, F.max("batch").alias("batch")).select("r.*", "batch")
+
+
+def stream_enrich_reports(spark: SparkSession, root: str, state: str, once: bool = True,
+                          files_per_batch: int | None = None) -> MergedTable:
     """The enriched report table kept current as reports and events arrive.
 
-    Each batch folds new raw messages into the unique-report state and new
-    events into the per-report flag state (which also holds flags of reports
-    not seen yet), then re-enriches only the ids the batch touched. When a
-    newer snapshot file has been uploaded, every row is re-enriched.
+    Each batch adds its raw messages to the unique-report table and its
+    events to the flags (also of reports not seen yet), then enriches only
+    the ids it touched. When a newer snapshot file has been uploaded, also
+    under an old name, every report is enriched again.
     """
-    unique_t = VersionedTable(spark, f"{state}/unique_reports")
-    flags_t = VersionedTable(spark, f"{state}/event_flags")
-    enriched_t = VersionedTable(spark, f"{state}/enriched")
+    unique_t = MergedTable(spark, f"{state}/unique_reports", cleaning.dedupe_reports)
+    flags_t = MergedTable(spark, f"{state}/event_flags", merge_event_flags)
+    enriched_t = MergedTable(spark, f"{state}/table", latest_enrichment)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         raw = batch.where(F.col("kind") == "raw").select("raw.*")
         events = batch.where(F.col("kind") == "event").select("ev.*")
-        prev_unique = unique_t.read(before=batch_id)
-        fresh_unique = cleaning.dedupe_reports(
-            with_day_first_date(cleaning.normalize_reports(raw), "ogServiceDate", enrichment.TYPED_DATE))
-        unique = fresh_unique if prev_unique is None else cleaning.dedupe_reports(prev_unique.unionByName(fresh_unique))
-        unique_t.write(unique, batch_id)
-        flags = merge_event_flags(flags_t.read(before=batch_id), events)
-        flags_t.write(flags, batch_id)
-        unique = unique_t.read()
-        flags = flags_t.read()
+        unique_t.write(cleaning.dedupe_reports(with_day_first_date(
+            cleaning.normalize_reports(raw), "ogServiceDate", enrichment.TYPED_DATE)), batch_id)
+        flags_t.write(event_flag_rows(events), batch_id)
+        todo = unique_t.read(batch_id)
         snaps = snapshots.newest_snapshots(spark, root)
-        signature = "|".join(f"{k}={v.file_name}" for k, v in sorted(snaps.items()))
-        prev_enriched = enriched_t.read(before=batch_id)
-        same_dims = prev_enriched is not None and _signature(spark, enriched_t, batch_id) == signature
-        if same_dims:
-            touched = fresh_unique.select("_id").unionByName(events.select(F.col("record._id").alias("_id")))
-            todo = unique.join(touched.distinct(), "_id", "left_semi")
-        else:
-            todo = unique
+        files = "|".join(f"{name}={s.file_name}@{s.uploaded_at}" for name, s in sorted(snaps.items()))
+        if _files_used(spark, state, enriched_t, batch_id) == files:
+            touched = [spark.read.parquet(t.delta_folder(batch_id)).select("_id") for t in (unique_t, flags_t)]
+            todo = todo.join(touched[0].unionByName(touched[1]).distinct(), "_id", "left_semi")
+        roster, ends, changes = snaps["chw_roster"], snaps["end_dates"], snaps["number_changes"]
         rows = enrichment.enrich_reports(
-            todo, snapshots.roster_columns(snaps["chw_roster"].rows), snapshots.end_date_columns(snaps["end_dates"].rows),
-            snapshots.crosswalk_columns(snaps["number_changes"].rows), None, flags=flags,
-            roster_rows=snaps["chw_roster"].row_count, end_rows=snaps["end_dates"].row_count,
-            crosswalk_rows=snaps["number_changes"].row_count)
-        merged = upsert(prev_enriched, rows, ["_id"]) if same_dims else rows
-        enriched_t.write(merged.select(*enrichment.ENRICHED_COLUMNS), batch_id)
-        _write_signature(spark, enriched_t, batch_id, signature)
-        batch.unpersist()
-
-    raw = stream_source(spark, root, "rawmessages", RAW_REPORT)
-    events = stream_source(spark, root, "call_events", CALL_EVENT)
-    _run(_tagged(raw, events), run, state, once)
+            todo, snapshots.roster_columns(roster.rows), snapshots.end_date_columns(ends.rows),
+            snapshots.crosswalk_columns(changes.rows), None, flags=flags_t.read(batch_id),
+            roster_bytes=roster.size, end_bytes=ends.size, crosswalk_bytes=changes.size)
+        spark.createDataFrame([(files,)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{state}/files_used/batch={batch_id:012d}")
+        enriched_t.write(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    _run(_tagged(stream_source(spark, root, "rawmessages", files_per_batch),
+                 stream_source(spark, root, "call_events", files_per_batch)), run, state, once)
     return enriched_t
 
 
-def _signature(spark: SparkSession, table: VersionedTable, before: int) -> str | None:
-    found = [v for v in table.versions() if v < before]
-    if not found:
-        return None
-    rows = spark.read.text(f"{table.path}_dims/v={found[-1]:012d}").collect()
-    return rows[0][0] if rows else None
-
-
-def _write_signature(spark: SparkSession, table: VersionedTable, version: int, signature: str) -> None:
-    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table.path}_dims/v={version:012d}")
+def _files_used(spark: SparkSession, state: str, table: MergedTable, batch_id: int) -> str | None:
+    """The snapshot files that the batch before ``batch_id`` was enriched with."""
+    earlier = [b for b in table.batches() if b < batch_id]
+    return spark.read.text(f"{state}/files_used/batch={earlier[-1]:012d}").first()[0] if earlier else None

@@ -1,0 +1,81 @@
+"""A table kept as one delta per streaming micro-batch and merged when read.
+
+A micro-batch writes only its own rows, under ``<path>/delta=<batch id>``.
+Reading takes the newest base and the deltas after it and reduces them with
+the table's merge function; every ``compact_every`` batches that result is
+stored as a new base, so reads stay short. Re-running a batch after a
+failure rewrites the same folders from the same inputs, so a restart from
+the stream checkpoint neither loses nor double counts rows. Only folders
+with a ``_SUCCESS`` marker count. A run removes the folders it wrote itself
+once two newer bases cover them. Listing goes through Hadoop's FileSystem
+API, so the table may live on any store the cluster can write to.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class MergedTable:
+    """``merge`` reduces rows of the table to rows of the same columns, in any order and grouping."""
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 32):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
+        self._written: list[tuple[int, str]] = []
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _complete(self, kind: str) -> list[int]:
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith(f"{kind}=")]
+        return sorted(int(p.getName().split("=")[1]) for p in folders
+                      if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+    def batches(self) -> list[int]:
+        """Ids of the batches whose deltas are stored."""
+        return self._complete("delta")
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}={batch_id:012d}"
+
+    def delta_folder(self, batch_id: int) -> str:
+        """Where the rows of one batch are stored."""
+        return self._folder("delta", batch_id)
+
+    def _merged(self, bases: list[int], last: int | None) -> DataFrame | None:
+        base = bases[-1] if bases else -1
+        deltas = [b for b in self.batches() if b > base and (last is None or b <= last)]
+        folders = [self._folder("base", b) for b in bases[-1:]] + [self._folder("delta", b) for b in deltas]
+        return self.merge(self.spark.read.parquet(*folders)) if folders else None
+
+    def read(self, last: int | None = None) -> DataFrame | None:
+        """The table after every stored batch, or after batch ``last``; None before the first one."""
+        return self._merged([b for b in self._complete("base") if last is None or b <= last], last)
+
+    def write(self, delta: DataFrame, batch_id: int) -> None:
+        self._store(delta, "delta", batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self._store(self._merged([b for b in self._complete("base") if b < batch_id], batch_id), "base", batch_id)
+            self._drop_before(batch_id - self.compact_every)
+
+    def _store(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = self._folder(kind, batch_id)
+        rows.write.mode("overwrite").parquet(folder)
+        self._written.append((batch_id, folder))
+
+    def _drop_before(self, batch_id: int) -> None:
+        jvm, _, fs = self._fs()
+        for _, folder in [w for w in self._written if w[0] < batch_id]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+        self._written = [w for w in self._written if w[0] >= batch_id]

@@ -24,8 +24,15 @@ def test_event_migration_rerun_inserts_nothing(spark, scratch):
 
 def test_payments_job_writes_sorted_exports(spark, scratch):
     root = data_dir("sf0.001")
-    out = payments.payments_job(spark, root, out_dir=scratch)
-    workers = glob.glob(os.path.join(scratch, "exports", "workers-*"))
+    spark.conf.set("spark.fieldledger.exports", scratch)
+    # Output of a run that was stopped, made up for this test.
+    left_over = os.path.join(scratch, "workers-2026-03-01_0000")
+    os.makedirs(left_over)
+    with open(os.path.join(left_over, "part-0.csv"), "w") as f:
+        f.write("number,payment,reports,payment_due\nx,1,1,2025-01-01\n")
+    out = payments.payments_job(spark, root)
+    spark.conf.unset("spark.fieldledger.exports")
+    workers = glob.glob(os.path.join(scratch, "workers-*"))
     assert len(workers) == 1
     exported = spark.read.option("header", True).csv(workers[0])
     assert exported.columns == ["number", "payment", "reports", "payment_due"]
