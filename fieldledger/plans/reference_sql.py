@@ -663,3 +663,68 @@ WHERE file_name = (SELECT file_name FROM newest WHERE source = 'chw_roster') AND
   AND training_date IS NOT NULL
   AND NOT (regexp_full_match(training_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}')
            AND try_strptime(training_date, '%d.%m.%y') IS NOT NULL)"""
+
+POLICY_COMPARISON_SQL = ENRICHED_CTE + """
+, capped AS (
+  SELECT s.number, s.payment_due, s.payment,
+         CAST(10000 + least(g.counted, 30) * CASE g.treat WHEN 1 THEN 2000 WHEN 3 THEN 1000 ELSE 0 END AS BIGINT) AS new
+  FROM super_pay s JOIN super_groups g ON s.number = CAST(g.phone_ps AS VARCHAR) AND s.payment_due = g.payment_due)
+SELECT 'worker' AS payee, number, payment_due, payment AS current, payment AS proposed, 0 AS difference FROM worker_pay
+UNION ALL SELECT 'supervisor', number, payment_due, payment, new, new - payment FROM capped"""
+RECOUNTED_VISITS_SQL = ENRICHED_CTE + r"""
+, typed AS (
+  SELECT paymentPhone, serviceDate, regexp_replace(patientPhone, '[^0-9]', '', 'g') AS patientPhone,
+         regexp_replace(patientName, '[\s\x{0B}\x{85}\p{Z}]', '', 'g') AS patientName,
+         regexp_replace(code, '[\s\x{0B}\x{85}\p{Z}]', '', 'g') AS code, payment_due, _id
+  FROM periods WHERE payment_due IS NOT NULL)
+SELECT paymentPhone, serviceDate, patientPhone, patientName, code, min(payment_due) AS payment_due,
+       count(*) AS reports, list(_id ORDER BY _id) AS ids
+FROM typed WHERE patientPhone <> '' AND patientName <> '' AND code <> ''
+GROUP BY paymentPhone, serviceDate, patientPhone, patientName, code HAVING count(*) > 1"""
+CORRECTED_CODES_SQL = ENRICHED_CTE + """
+, corrections AS (
+  SELECT record._id AS _id, updates.code AS code,
+         row_number() OVER (PARTITION BY record._id ORDER BY event_time DESC, updates.code DESC) AS n
+  FROM call_events WHERE event = 'called' AND updates.code IS NOT NULL)
+SELECT u._id, u.code AS old_code, coalesce(c.code, u.code) AS code,
+       coalesce(c.code, u.code) IS DISTINCT FROM u.code AS corrected
+FROM uniq u LEFT JOIN corrections c ON u._id = c._id AND c.n = 1"""
+NEW_LEGACY_REPORTS_SQL = """
+SELECT unnest(originalEntry) FROM legacy_messages EXCEPT SELECT * FROM rawmessages"""
+DENIED_PAID_REPORTS_SQL = SURVEY_CTE + """
+SELECT p._id, p.paymentPhone, p.serviceDate, p.payment_due, count(*) FILTER (WHERE NOT m.provided_care) AS denials,
+       count(*) FILTER (WHERE NOT m.provided_care AND m.match_pass = 1) AS dated_denials,
+       count(*) FILTER (WHERE m.provided_care) AS confirmations
+FROM periods p JOIN matched m ON p._id = m._id AND m.match_pass > 0
+WHERE p.payment_due IS NOT NULL GROUP BY ALL HAVING denials > 0"""
+ORPHAN_SUGGESTIONS_SQL = SURVEY_CTE + """
+, lost AS (
+  SELECT * FROM clean s WHERE NOT EXISTS (
+    SELECT 1 FROM recent r WHERE r.senderPhone = s.workerphone AND r.patientPhone = s.patientphone
+      AND r.patientName = s.patient AND r.code = s.code)),
+compared AS (
+  SELECT s.token, r._id, abs(date_diff('day', r.serviceDate, s.visitdate)) AS days,
+         coalesce(r.senderPhone = s.workerphone, false) AS w, coalesce(r.patientPhone = s.patientphone, false) AS p,
+         coalesce(r.patientName = s.patient, false) AS n, coalesce(r.code = s.code, false) AS c
+  FROM lost s, recent r),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY token) AS candidates,
+         row_number() OVER (PARTITION BY token ORDER BY days NULLS FIRST, _id) AS place
+  FROM compared WHERE CAST(w AS INT) + CAST(p AS INT) + CAST(n AS INT) + CAST(c AS INT) = 3)
+SELECT s.token, coalesce(b.candidates, 0) AS candidates, b._id, b.days AS days_apart,
+       CASE WHEN NOT b.w THEN 'worker' WHEN NOT b.p THEN 'phone' WHEN NOT b.n THEN 'name' WHEN NOT b.c THEN 'code' END
+         AS differs
+FROM lost s LEFT JOIN ranked b ON s.token = b.token AND b.place = 1"""
+QUEUE_OUTCOMES_SQL = """
+WITH shown AS (SELECT DISTINCT chw_district, position, queued_at, snapshot_at FROM queue_snapshots),
+last AS (SELECT chw_district, position, queued_at, max(snapshot_at) AS last FROM shown GROUP BY ALL),
+next AS (SELECT l.*, (SELECT min(snapshot_at) FROM shown s WHERE s.snapshot_at > l.last) AS after FROM last l),
+reloaded AS (
+  SELECT DISTINCT n.chw_district, n.last
+  FROM next n JOIN shown a ON a.chw_district = n.chw_district AND a.snapshot_at = n.after
+  WHERE NOT EXISTS (SELECT 1 FROM shown b WHERE b.snapshot_at = n.last AND b.chw_district = a.chw_district
+                      AND b.position = a.position AND b.queued_at = a.queued_at))
+SELECT n.chw_district, count(*) AS entries, count(*) FILTER (WHERE after IS NOT NULL AND r.last IS NULL) AS consumed,
+       count(*) FILTER (WHERE after IS NOT NULL AND r.last IS NOT NULL) AS replaced,
+       count(*) FILTER (WHERE after IS NULL) AS waiting
+FROM next n LEFT JOIN reloaded r ON n.chw_district = r.chw_district AND n.last = r.last GROUP BY n.chw_district"""

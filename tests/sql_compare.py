@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("rawmessages", "call_events", "legacy_messages", "chw_roster", "end_dates", "number_changes",
-          "survey_pages", "call_queues")
+          "survey_pages", "call_queues", "queue_snapshots")
 
 
 def data_dir(scale: str) -> str:

@@ -2,13 +2,14 @@
 
 import glob
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from fieldledger.operators import cleaning, migration as migration_ops
-from fieldledger.plans import calls, migration, payments, reports
+from fieldledger.plans import calls, migration, payments, reports, surveys
 from fieldledger.schemas import CALL_EVENT
-from fieldledger.sources.tables import scan_call_events, scan_legacy_messages
+from fieldledger.sources.tables import scan_call_events, scan_legacy_messages, scan_raw_reports
 from sql_compare import data_dir
 
 
@@ -83,3 +84,64 @@ def test_backfill_writes_a_new_version_only_changing_service_date(spark, scratch
     assert after.drop("serviceDate").exceptAll(before.drop("serviceDate")).count() == 0
     assert dict(after.dtypes)["serviceDate"] == "timestamp_ntz"
     assert migration_ops.parse_date_or_keep(before).count() == before.count()
+
+
+def test_jobs_start_from_a_stored_enriched_table(spark, scratch):
+    root = data_dir("sf0.001")
+    table = os.path.join(scratch, "enriched")
+    reports.enrich_reports(spark, root, table=table)
+    stored = payments.payments_job(spark, root, enriched_table=table)
+    assert sorted(stored.collect()) == sorted(payments.payments_job(spark, root).collect())
+    assert calls.call_queue_job(spark, root, enriched_table=table).count() == calls.call_queue_picks(spark, root).count()
+    assert surveys.survey_report_job(spark, root, enriched_table=table).count() == \
+        surveys.reconcile_survey(spark, root).count()
+
+
+def test_practice_queue_is_replaced_and_others_stay(spark, scratch):
+    root = data_dir("sf0.001")
+    table = calls.queue_table_from(spark, root, scratch)
+    others = lambda: sorted(spark.read.parquet(table).where("chw_district != 'Test'").select("payload").collect())
+    before = others()
+    picked = calls.practice_call_queue(spark, root, queue_table=table)
+    queue = spark.read.parquet(table).where("chw_district = 'Test'")
+    assert others() == before
+    assert sorted(r._id for r in queue.collect()) == sorted(r._id for r in picked.collect())
+
+
+def test_each_worker_gets_exactly_the_needed_picks(spark):
+    root = data_dir("sf0.001")
+    open_reports = dict(calls.calls.filter_uncalled(calls.calls.filter_callable(reports.enriched_reports(spark, root)))
+                        .groupBy("paymentPhone").count().collect())
+    picks = dict(calls.call_queue_batch(spark, root).groupBy("paymentPhone").count().collect())
+    rostered = {r.paymentPhone for r in reports.enriched_reports(spark, root).where("chw_district is not null").collect()}
+    for q in calls.call_quotas(spark, root).collect():
+        if q.paymentPhone in rostered:
+            assert picks.get(q.paymentPhone, 0) == max(0, min(q.needed, open_reports.get(q.paymentPhone, 0)))
+
+
+def test_settlements_add_up_over_runs(spark):
+    root = data_dir("sf0.001")
+    a, b, c = "2025-09-01", "2025-12-01", "2026-03-01"
+
+    def balances(previous, as_of):
+        rows = payments.payout_settlement_job(spark, root, as_of=as_of, previous=previous).collect()
+        assert all(r.balance == r.owed - r.paid != 0 for r in rows)
+        return Counter({(r.payee, r.number, r.payment_due): r.balance for r in rows})
+
+    steps, whole = balances(a, b), balances(a, c)
+    steps.update(balances(b, c))
+    assert whole and {k: v for k, v in steps.items() if v} == dict(whole)
+    assert not balances(b, b)
+
+
+def test_legacy_reports_are_imported_once(spark, scratch):
+    root = data_dir("sf0.001")
+    history = os.path.join(scratch, "raw")
+    raw = scan_raw_reports(spark, root)
+    raw.write.parquet(history)
+    added = migration.import_legacy_reports_job(spark, root, history_table=history).count()
+    assert added > 0
+    assert spark.read.parquet(history).count() == raw.count() + added
+    assert migration.import_legacy_reports_job(spark, root, history_table=history).count() == 0
+    by_phone = migration.import_legacy_reports_job(spark, root, key=["originalEntry.Patient_Phone_Number"])
+    assert by_phone.groupBy("Patient_Phone_Number").count().where("count > 1").count() == 0

@@ -74,6 +74,13 @@ CASES = [
     (dimensions.roster_history, reference_sql.ROSTER_HISTORY_SQL),
     (dimensions.roster_file_changes, reference_sql.ROSTER_FILE_CHANGES_SQL),
     (reports.roster_quarantine, reference_sql.ROSTER_QUARANTINE_SQL),
+    (payments.payout_policy_comparison, reference_sql.POLICY_COMPARISON_SQL),
+    (payments.recounted_visits, reference_sql.RECOUNTED_VISITS_SQL),
+    (migration.code_corrections_job, reference_sql.CORRECTED_CODES_SQL),
+    (migration.import_legacy_reports_job, reference_sql.NEW_LEGACY_REPORTS_SQL),
+    (surveys.denied_paid_reports, reference_sql.DENIED_PAID_REPORTS_SQL),
+    (surveys.survey_orphan_suggestions, reference_sql.ORPHAN_SUGGESTIONS_SQL),
+    (calls.queue_consumption_audit, reference_sql.QUEUE_OUTCOMES_SQL),
 ]
 
 

@@ -2,7 +2,10 @@ import datetime as dt
 import json
 
 from fieldledger.operators import surveys
+from fieldledger.plans import surveys as plans
+from fieldledger.schemas import SURVEY_PAGE
 from fieldledger.sources.survey_fetch import fetch_since
+from sql_compare import data_dir
 
 
 def test_fetched_pages_parse_like_landed_pages(spark):
@@ -44,3 +47,20 @@ def test_only_whole_json_objects_count_as_usable(spark):
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "page_id int, status int, body string")
     got = [r.reason for r in surveys.parse_pages(rows).orderBy("page_id").collect()]
     assert got == [None, None, *["not_json"] * 5, "no_items"]
+
+
+def test_fetch_job_lands_pages_and_failures(spark, scratch):
+    def broken_fetch(form, since, until):
+        # Made-up survey service: the second week breaks off after one page.
+        yield 200, '{"items":[]}'
+        if since.day == 10:
+            raise OSError("connection reset")
+        yield 200, "not json"
+
+    rows = plans.survey_fetch_job(spark, data_dir("sf0.001"), as_of="2025-02-17", fetch=broken_fetch, landing=scratch)
+    got = sorted((r.since.day, r.page, r.status, r.usable, r["items"]) for r in rows.collect())
+    assert got == [(3, 1, 200, True, 0), (3, 2, 200, False, None), (10, 1, 200, True, 0), (10, 2, None, False, None)]
+    plans.survey_fetch_job(spark, data_dir("sf0.001"), landing=scratch)
+    landed = spark.read.schema(SURVEY_PAGE).parquet(scratch)
+    assert landed.where("status = 0").first().body.endswith("connection reset")
+    assert landed.select("page_id").distinct().count() == landed.count() > 4
