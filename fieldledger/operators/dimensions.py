@@ -50,22 +50,23 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has ``node`` (bigint); ``edges`` has ``src`` and ``dst``. Each
-    round every node takes the smallest label among itself and its
-    neighbours, until no label changes (at most the graph's diameter).
+    round every edge offers one end's label to the other end and to that
+    end's own label, and every node then takes the label of its label. Labels
+    so reach about twice as far each round, and a long chain needs few rounds.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     while True:
-        offers = both.join(labels.select(F.col("node").alias("src"), "label"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-        updated = updated.checkpoint()
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
+        label_of = {k: labels.select(F.col("node").alias(k), F.col("label").alias(f"{k}_label")) for k in ("src", "dst")}
+        offers = (both.join(label_of["src"], "src").join(label_of["dst"], "dst").where("src_label < dst_label")
+                  .select(F.explode(F.array("dst", "dst_label")).alias("node"), F.col("src_label").alias("offer"))
+                  .groupBy("node").agg(F.min("offer").alias("offer"))).checkpoint()
+        if offers.isEmpty():
+            return labels
+        lowered = labels.join(offers, "node", "left").select("node", F.least("label", "offer").alias("label")).checkpoint()
+        further = lowered.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = lowered.join(further, "label").select("node", F.col("next").alias("label")).checkpoint()
 
 
 def per_file_rows(roster: DataFrame) -> DataFrame:

@@ -15,3 +15,11 @@ def test_connected_groups_take_the_smallest_number(spark):
     edges = spark.createDataFrame([(10, 3), (7, 10), (8, 5)], "src bigint, dst bigint")
     out = dict(dimensions.connected_groups(nodes, edges).collect())
     assert out == {10: 3, 3: 3, 7: 3, 8: 5, 5: 5, 1: 1}
+
+
+def test_a_long_chain_is_one_group(spark):
+    # 200 numbers in a chain, in an order that jumps up and down.
+    chain = [n * 77 % 211 for n in range(1, 201)]
+    nodes = spark.createDataFrame([(n,) for n in chain], "node bigint")
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src bigint, dst bigint")
+    assert {r.label for r in dimensions.connected_groups(nodes, edges).collect()} == {min(chain)}
