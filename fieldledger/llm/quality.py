@@ -1,7 +1,8 @@
 """Rejects junk and toxic documents by what they say and where they come from.
 
 A small logistic model turns each text into the log-odds that a reviewer would reject it, from its style (capitals,
-symbols, repeated words) and from words that occur in rejected texts in many contexts and hardly elsewhere. The expected
+symbols, repeated words), from words that occur in rejected texts in many contexts and hardly elsewhere, and from how dense
+words with such a beginning are, since insults are also inflected and compounded. The expected
 share of rejected documents is then summed up per host and per section of a host. Each host's share is shrunk towards that
 of the whole corpus, each section's towards its host's, so that sites with few documents follow the prior. The prior
 log-odds of a document's section correct its own evidence.
@@ -27,11 +28,14 @@ PRIOR_DOCUMENTS = 100.0
 #: A telling word has been seen in this many different contexts in rejected texts, this many times as often as elsewhere.
 LEAST_CONTEXTS = 6
 LEAST_RATIO = 20.0
+#: Telling beginnings have this many bytes; other words share them by chance, so less is asked of their ratio.
+BEGINNING_BYTES = 6
+LEAST_BEGINNING_RATIO = 8.0
 
 NOT_LETTERS = bytes(i for i in range(128) if not chr(i).isalpha())
 _SYMBOLS = np.array([i < 128 and chr(i).isprintable() and not chr(i).isalnum() and chr(i) not in " .," for i in range(256)])
 _CAPITALS = np.array([ord("A") <= i <= ord("Z") for i in range(256)])
-_FEATURES = 5
+_FEATURES = 6
 
 
 def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -39,45 +43,53 @@ def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
-    """A row for each text: 1, shares of capitals, symbols and repeated words, and the number of telling words, up to three."""
+def features(texts: pa.Array, telling: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
+    """A row for each text: 1, shares of capitals, symbols and repeated words, the number of telling words, up to three, and
+    how dense words with telling beginnings are, of which one may be chance."""
     data, offsets = text_bytes(texts)
     rows = []
     for first, last in text_runs(offsets):
         at = offsets[first:last + 1]
         run, at = data[at[0]:at[-1]], at - at[0]
         hashes, words = word_hashes(run, at, NOT_LETTERS)
+        begun = _per_text(np.isin(word_hashes(run, at, NOT_LETTERS, BEGINNING_BYTES)[0], beginnings), words)
         again = np.r_[False, hashes[1:] == hashes[:-1]][:len(hashes)]
         again[words[:-1][words[:-1] < len(hashes)]] = False
         size, n = np.maximum(np.diff(at), 1), np.maximum(np.diff(words), 1)
         rows.append(np.stack([np.ones(len(n)), np.sqrt(_per_text(_CAPITALS[run], at) / size),
                               np.sqrt(_per_text(_SYMBOLS[run], at) / size), np.sqrt(_per_text(again, words) / n),
-                              np.sqrt(np.minimum(_per_text(np.isin(hashes, telling), words), 3) / 3)], axis=1))
+                              np.sqrt(np.minimum(_per_text(np.isin(hashes, telling), words), 3) / 3),
+                              np.minimum(20 * np.maximum(begun - 1, 0) / (n + 20), 1)], axis=1))
     return np.concatenate(rows) if rows else np.zeros((0, _FEATURES))
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct (word, word before it) of each text, with its label."""
+    """The distinct (word, word before it) of each text, with its label; once for the word and once for its beginning."""
     for batch in batches:
         for i in range(batch.num_rows):
-            hashes, _ = word_hashes(*text_bytes(batch.column("text").slice(i, 1)), NOT_LETTERS)
+            text = text_bytes(batch.column("text").slice(i, 1))
+            hashes, _ = word_hashes(*text, NOT_LETTERS)
+            beginnings, _ = word_hashes(*text, NOT_LETTERS, BEGINNING_BYTES)
             pairs = mix(np.r_[np.uint64(0), hashes[:-1]][:len(hashes)] * np.uint64(3) + hashes)
             _, one = np.unique(pairs, return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[one].view(np.int64)), pa.array(pairs[one].view(np.int64)),
-                 pa.array(np.full(len(one), int(batch.column("rejected")[i].as_py())), pa.int32())], ["word", "context", "rejected"])
+            for beginning, seen in ((False, hashes), (True, beginnings)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(one), beginning)), pa.array(seen[one].view(np.int64)), pa.array(pairs[one].view(np.int64)),
+                     pa.array(np.full(len(one), int(batch.column("rejected")[i].as_py())), pa.int32())],
+                    ["beginning", "word", "context", "rejected"])
 
 
 @dataclass
 class QualityModel:
-    """What is sent to every task: the telling words' hashes and a weight for each feature."""
+    """What is sent to every task: the hashes of telling words and beginnings and a weight for each feature."""
 
     telling: np.ndarray
+    beginnings: np.ndarray
     weights: np.ndarray
 
     def evidence(self, text: Column) -> Column:
         """Log-odds that the text is to be rejected; a null text is an empty one."""
-        return F.arrow_udf(lambda texts: pa.array(features(texts, self.telling) @ self.weights), "double")(text)
+        return F.arrow_udf(lambda texts: pa.array(features(texts, self.telling, self.beginnings) @ self.weights), "double")(text)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 0.02) -> np.ndarray:
@@ -101,19 +113,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
               .select("doc_id", rejected.alias("rejected"), F.xxhash64("doc_id").alias("order")).orderBy("order").limit(sample))
     texts = stored(docs.sparkSession, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     counted = F.pmod("order", F.lit(4)) > 0
-    counts = (texts.where(counted).select("text", "rejected").mapInArrow(_contexts, "word long, context long, rejected int").distinct()
-              .groupBy("word").agg(F.sum("rejected").alias("bad"), F.sum(1 - F.col("rejected")).alias("good")))
+    counts = (texts.where(counted).select("text", "rejected").mapInArrow(_contexts, "beginning boolean, word long, context long, rejected int").distinct()
+              .groupBy("beginning", "word").agg(F.sum("rejected").alias("bad"), F.sum(1 - F.col("rejected")).alias("good")))
     counts = stored(docs.sparkSession, counts, "words")
-    bad, good = (x or 0 for x in counts.agg(F.sum("bad"), F.sum("good")).first())
+    bad, good = (x or 0 for x in counts.where("not beginning").agg(F.sum("bad"), F.sum("good")).first())
+    least = F.when(F.col("beginning"), LEAST_BEGINNING_RATIO).otherwise(LEAST_RATIO)
     telling = counts.where((F.col("bad") >= LEAST_CONTEXTS)
-                           & ((F.col("bad") + 0.5) * (good + 1.0) >= LEAST_RATIO * (F.col("good") + 0.5) * (bad + 1.0)))
-    words = distinct(np.array([r.word for r in telling.select("word").collect()], np.int64).view(np.uint64))
-    row = F.arrow_udf(lambda t: pa.array(list(features(t, words)), pa.list_(pa.float64())), "array<double>")
+                           & ((F.col("bad") + 0.5) * (good + 1.0) >= least * (F.col("good") + 0.5) * (bad + 1.0)))
+    found = telling.select("beginning", "word").collect()
+    words, beginnings = (distinct(np.array([r.word for r in found if r.beginning == kind], np.int64).view(np.uint64)) for kind in (False, True))
+    row = F.arrow_udf(lambda t: pa.array(list(features(t, words, beginnings)), pa.list_(pa.float64())), "array<double>")
     rows = texts.where(~counted).select(row("text"), "rejected").collect()
     y = np.array([r[1] for r in rows], float)
     if not 0 < y.sum() < len(y):
-        return QualityModel(words, np.r_[-5.0, np.zeros(_FEATURES - 1)])
-    return QualityModel(words, _logistic(np.array([r[0] for r in rows]), y))
+        return QualityModel(words, beginnings, np.r_[-5.0, np.zeros(_FEATURES - 1)])
+    return QualityModel(words, beginnings, _logistic(np.array([r[0] for r in rows]), y))
 
 
 def rejections(spark: SparkSession, docs: DataFrame, model: QualityModel, host: str = "source", section: str = "lang",

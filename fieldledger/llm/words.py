@@ -67,8 +67,12 @@ def text_runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z lower-cased, and the n + 1 offsets of each text's words among them."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE,
+                first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z lower-cased, and the n + 1 offsets of each text's words among them.
+
+    With ``first_bytes``, words that begin with the same so many bytes get the same hash.
+    """
     codes = _byte_codes(separators)[data]
     inside = codes != 0
     first = inside.copy()
@@ -81,6 +85,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE
     # Bytes before the first word and after each word count as 0.
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
     place[~inside] = 0
+    if first_bytes is not None:
+        inside = place < first_bytes
+        codes, place = codes * inside, place * inside
     hashes = mix(np.add.reduceat(codes * _powers(1 << max(8, int(place.max()).bit_length()))[place], starts))
     return hashes, np.searchsorted(starts, offsets)
 

@@ -116,3 +116,18 @@ def test_classifier_rejects_held_out_junk_and_insults(spark):
     assert [i for i in range(900, 1200) if kept[i] != (i % 10 > 1)] == [], (len(model.telling), model.weights)
     none = fit(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert rejections(spark, docs, none).where("not kept").count() == 0
+
+
+def test_classifier_knows_insults_by_their_beginnings(spark):
+    pick = random.Random(6)
+    plain = [f"{a}{b}" for a in ("ba", "ko", "ri", "tu", "me") for b in ("lan", "sor", "vit", "den", "pal", "gim")]
+    rows = []
+    for i in range(600):
+        text = [pick.choice(plain) for _ in range(60)]
+        if i % 10 == 1:  # made-up insults, each with an ending of its own
+            text[:40:10] = [f"grobnik{''.join(pick.choices('aeioulmnrst', k=6))}" for _ in range(4)]
+        rows.append((i, " ".join(text), f"s{i % 7}", "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 1)) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in rejections(spark, docs, fit(docs, labels)).collect()}
+    assert [i for i in range(400, 600) if kept[i] == (i % 10 == 1)] == []
