@@ -18,7 +18,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     costs re-reading files.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def export_csv(df: DataFrame, folder: str, key: str, when: dt.datetime | None = None) -> str:
