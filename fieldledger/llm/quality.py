@@ -64,7 +64,7 @@ def features(texts: pa.Array, telling: np.ndarray, beginnings: np.ndarray) -> np
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct (word, word before it) of each text, with its label; once for the word and once for its beginning."""
+    """The distinct (word, word before it) of each text, with the word's beginning and the text's label."""
     for batch in batches:
         for i in range(batch.num_rows):
             text = text_bytes(batch.column("text").slice(i, 1))
@@ -72,11 +72,10 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             beginnings, _ = word_hashes(*text, NOT_LETTERS, BEGINNING_BYTES)
             pairs = mix(np.r_[np.uint64(0), hashes[:-1]][:len(hashes)] * np.uint64(3) + hashes)
             _, one = np.unique(pairs, return_index=True)
-            for beginning, seen in ((False, hashes), (True, beginnings)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(one), beginning)), pa.array(seen[one].view(np.int64)), pa.array(pairs[one].view(np.int64)),
-                     pa.array(np.full(len(one), int(batch.column("rejected")[i].as_py())), pa.int32())],
-                    ["beginning", "word", "context", "rejected"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x[one].view(np.int64)) for x in (hashes, beginnings, pairs)),
+                 pa.array(np.full(len(one), int(batch.column("rejected")[i].as_py())), pa.int32())],
+                ["word", "begins", "context", "rejected"])
 
 
 @dataclass
@@ -113,7 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
               .select("doc_id", rejected.alias("rejected"), F.xxhash64("doc_id").alias("order")).orderBy("order").limit(sample))
     texts = stored(docs.sparkSession, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     counted = F.pmod("order", F.lit(4)) > 0
-    counts = (texts.where(counted).select("text", "rejected").mapInArrow(_contexts, "beginning boolean, word long, context long, rejected int").distinct()
+    counts = (texts.where(counted).select("text", "rejected").mapInArrow(_contexts, "word long, begins long, context long, rejected int").distinct()
+              .select("rejected", F.explode(F.create_map(F.lit(False), "word", F.lit(True), "begins")).alias("beginning", "word"))
               .groupBy("beginning", "word").agg(F.sum("rejected").alias("bad"), F.sum(1 - F.col("rejected")).alias("good")))
     counts = stored(docs.sparkSession, counts, "words")
     bad, good = (x or 0 for x in counts.where("not beginning").agg(F.sum("bad"), F.sum("good")).first())
