@@ -8,7 +8,9 @@
 3. Within a region all pairs are compared by their whole signatures, and so are the nearest rows across its borders. What
    looks similar enough becomes a candidate.
 4. Each candidate is first checked against a hub, the smallest id seen around it. Pairs whose ends the hubs have not
-   joined are then checked one by one, so no candidate stays unchecked unless its ends are already linked.
+   joined are then checked one by one, except those of step 5.
+5. Where a crowded run was cut into regions, similar rows may have been parted. There, all rows that share LEAST_DEPTH bytes and are not yet
+   in one group are compared by their full shingle sets, block by block, so crowded places are searched as well as others.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ LEAST_DEPTH = 3
 REGION = 64
 #: Rows on either side that a row meets across the border of its region.
 BESIDE = 8
+#: Rows of crowded runs are compared in blocks of about this many against as many.
+BLOCK = 1024
 #: Ids are broadcast up to this many, 16 MB; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -83,8 +87,9 @@ def regions(shared: np.ndarray) -> np.ndarray:
     return number
 
 
-def candidates(signatures: np.ndarray, order: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(left row, right row, region) of rows in one region whose signatures agree in a share of at least ``least``."""
+def candidates(signatures: np.ndarray, order: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(left row, right row, region, whether cut from a crowded run) of rows in one region whose signatures agree in a
+    share of at least ``least``."""
     same = signatures[1:] == signatures[:-1]
     shared = np.where(same.all(axis=1), WIDTH, same.argmin(axis=1))
     shared[order[1:] != order[:-1]] = 0
@@ -108,7 +113,8 @@ def candidates(signatures: np.ndarray, order: np.ndarray, least: float) -> tuple
         if len(prefix) < 2:
             break
     left, right = (np.concatenate(x) for x in zip(*found))
-    return left, right, number[left]
+    run = np.r_[0, np.cumsum(shared < LEAST_DEPTH)]
+    return left, right, number[left], np.bincount(run)[run[left]] > REGION
 
 
 def _proposed(similarity: float):
@@ -121,15 +127,17 @@ def _proposed(similarity: float):
             return
         ids, order = table["doc_id"].to_numpy(), table["turn"].to_numpy()
         signatures = np.frombuffer(b"".join(table["rotated"].to_pylist()), np.uint8).reshape(-1, WIDTH)
-        left, right, number = candidates(signatures, order, least)
+        left, right, number, cut = candidates(signatures, order, least)
         by = np.argsort(number, kind="stable")
-        left, right, number = left[by], right[by], number[by]
+        left, right, number, cut = left[by], right[by], number[by], cut[by]
         rows = []
         for a, b in zip(starts := np.flatnonzero(np.r_[True, number[1:] != number[:-1]][:len(number)]),
                         np.r_[starts[1:], len(number)]):
-            rows.append((ids[left[a:b]], ids[right[a:b]]))
+            rows.append((ids[left[a:b]], ids[right[a:b]], bool(cut[a])))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (0, 1)], ["a", "b"])
+            a, b, cut = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(a, pa.list_(pa.int64())), pa.array(b, pa.list_(pa.int64())), pa.array(cut, pa.bool_())], ["a", "b", "cut"])
     return run
 
 
@@ -155,6 +163,83 @@ def _sets(shingle_words: int):
     return run
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    sets = left + right
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, column = row[holders[column] > 1], column[holders[column] > 1]
+    by = np.argsort(column, kind="stable")
+    row, column = row[by], column[by]
+    column = np.cumsum(np.r_[False, column[1:] != column[:-1]][:len(column)])
+    common = np.zeros((len(left), len(right)), np.int64)
+    width = 2048
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, (first, first + width))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[row[a:b], column[a:b] - first] = 1
+        common += (holds[:len(left)] @ holds[len(left):].T).astype(np.int64)
+    return common
+
+
+def _linked(percent: int):
+    """Links between the groups of two blocks, as few as join all that are similar."""
+    def run(block: pa.Table) -> pa.Table:
+        group, of = block["component_id"].to_numpy(), block["block"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
+        left, right = np.flatnonzero(of == block["low"][0].as_py()), np.flatnonzero(of == block["high"][0].as_py())
+        links = []
+        if len(left) and len(right):
+            common = common_shingles([sets[i] for i in left], [sets[i] for i in right])
+            size = np.array([len(s) for s in sets])
+            similar = 100 * common >= percent * (size[left][:, None] + size[right] - common)
+            x, y = np.nonzero(similar & (group[left][:, None] != group[right]))
+            top: dict[int, int] = {}
+
+            def find(i: int) -> int:
+                while (up := top.get(i, i)) != i:
+                    top[i] = i = top.get(up, up)
+                return i
+
+            for a, b in zip(group[left[x]].tolist(), group[right[y]].tolist()):
+                if (ta := find(a)) != (tb := find(b)):
+                    top[ta] = tb
+                    links.append((a, b))
+        return pa.table([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+    return run
+
+
+def _crowded_links(spark: SparkSession, texts: DataFrame, turned: DataFrame, joined: DataFrame, shingle_words: int,
+                   percent: int) -> DataFrame:
+    """Links (a, b) between groups that meet in a run too crowded to be one region.
+
+    A run's largest group needs no comparison within itself. Its rows form blocks of their own, which meet only the
+    blocks of the other rows.
+    """
+    run = ["turn", "prefix"]
+    rows = turned.select("doc_id", "turn", F.expr(f"substring(rotated, 1, {LEAST_DEPTH})").alias("prefix"))
+    crowded = stored(spark, rows.groupBy(*run).count().where(F.col("count") > REGION).select(*run), "crowded")
+    rows = stored(spark, rows.join(crowded, run).join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                  .withColumn("component_id", F.coalesce("component_id", "doc_id")), "crowded-rows")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    runs = stored(spark, rows.groupBy(*run, "component_id").count().groupBy(*run)
+                  .agg(F.max(F.struct("count", "component_id")).alias("main"), F.sum("count").alias("n"))
+                  .where("n > main.count")
+                  .select(*run, F.col("main.component_id").alias("main"), blocks(F.col("n") - F.col("main.count")).alias("others"),
+                          blocks(F.col("main.count")).alias("mains")), "mixed-runs")
+    place = F.xxhash64("doc_id")
+    rows = rows.join(runs, run).withColumn("block", F.when(
+        F.col("component_id") == F.col("main"), F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")))
+    rows = stored(spark, rows, "blocks")
+    ids = rows.select("doc_id").distinct()
+    sets = texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles binary")
+    meets = F.explode(F.sequence(F.lit(0), F.when(F.col("block") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1))
+    return (rows.select("doc_id", *run, "component_id", "block", meets.alias("other"))
+            .select("doc_id", *run, "component_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .join(stored(spark, sets, "crowded-shingles"), "doc_id")
+            .groupBy(*run, "low", "high").applyInArrow(_linked(percent), "a long, b long"))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar shingle sets: docs (doc_id, text) -> (doc_id, n_shingles, component_id).
 
@@ -174,7 +259,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
         "doc_id", "turn", F.concat(F.expr(f"substring(signature, turn * {STEP} + 1, {WIDTH})"),
                                    F.expr(f"substring(signature, 1, turn * {STEP})")).alias("rotated"))
     pairs = stored(spark, turned.repartitionByRange("turn", "rotated").sortWithinPartitions("turn", "rotated")
-                   .mapInArrow(_proposed(percent / 100), "a array<long>, b array<long>"), "candidates")
+                   .mapInArrow(_proposed(percent / 100), "a array<long>, b array<long>, cut boolean"), "candidates")
 
     # The hub of an id is the smallest id in its regions, then the hub of that hub.
     region = F.array_distinct(F.concat("a", "b"))
@@ -193,8 +278,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
 
     near = stored(spark, confirm(hubs.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))), "links")
     joined = components(spark, near)
-    # Only regions whose rows are not all in one component can hold a pair that still matters.
-    named = pairs.withColumn("region", F.xxhash64("a", "b"))
+    # Only regions whose rows are not all in one component can hold a pair that still matters. Crowded runs come after this.
+    named = pairs.where("not cut").withColumn("region", F.xxhash64("a", "b"))
     mixed = (named.select("region", F.explode(region).alias("id")).join(joined, "id", "left")
              .groupBy("region").agg(F.min(F.coalesce("component_id", "id")).alias("low"), F.max(F.coalesce("component_id", "id")).alias("high"))
              .where("low != high"))
@@ -202,7 +287,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     for k in "ab":
         rest = rest.join(joined.select(F.col("id").alias(k), F.col("component_id").alias(f"of_{k}")), k, "left")
     rest = rest.where("coalesce(of_a, a) != coalesce(of_b, b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    near = near.union(confirm(rest))
+    near = stored(spark, near.union(confirm(rest)), "links")
+    near = near.union(_crowded_links(spark, texts, turned, components(spark, near), shingle_words, percent))
 
     groups = heads.drop("signature").join(components(spark, near).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -1,5 +1,6 @@
 """Operators on document texts against plain Python versions, on small rows with odd cases among them."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from math import log10
@@ -64,6 +65,19 @@ def test_large_group_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_an_original_joins_thousands_of_copies_unlike_each_other(spark):
+    # Made-up copies: each changes seven words of its own choice, so it is near the original but not near other copies.
+    base, pick = some_words(0, 300).split(), random.Random(4)
+    rows = [(9_999, " ".join(base))]
+    for i in range(3000):
+        copy = list(base)
+        for place in pick.sample(range(1, 99), 7):
+            copy[3 * place] = f"new{i}x{place}"
+        rows.append((i, " ".join(copy)))
+    got = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(8), 3, 85)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 def test_scores_match_a_plain_model(docs, no_docs):
     tokens = {k: words(t) + [None] for k, t in TEXTS.items()}
     training = [t for k, t in tokens.items() if k % 5]
