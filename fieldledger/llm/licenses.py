@@ -3,10 +3,14 @@
 A notice is looked for wherever enough of its words stand close together. There, words that occur once in the passage and
 once in the notice are anchors; the longest run of anchors in the same order splits both into gaps, which are aligned in
 the same way. The share of the notice's words that are matched is its coverage, so changed or missing words are no bar.
+
+Words in [brackets] tell a license from others: its name, variant and version. They must stand in the text as they are, with
+no other word between them.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -22,14 +26,14 @@ NOT_WORDS = bytes(i for i in range(128) if not chr(i).isalnum())
 
 #: Usual notices by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "Apache-2.0": ["Licensed under the [Apache] License, [Version 2.0]."],
+    "CC-BY-4.0": ["Licensed under [CC BY 4.0].", "This work is licensed under a [Creative Commons Attribution 4.0] International License."],
+    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
+    "CC-BY-SA-4.0": ["Licensed under [CC BY-SA 4.0]."],
+    "GPL-2.0": ["This work is licensed under the [GNU General Public] License, [version 2]."],
+    "GPL-3.0": ["This work is licensed under the [GNU General Public] License, [version 3]."],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the [MIT] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -83,22 +87,50 @@ def _passages(known: np.ndarray, size: int, least: int) -> Iterator[int]:
     yield from starts[total[np.minimum(starts + 2 * size, len(known))] - total[starts] >= least].tolist()
 
 
+def _keys(notice: str) -> list[tuple[int, int]]:
+    """Where the bracketed words of a notice begin and end, counted in words."""
+    parts = re.split(r"(\[[^\]]*\])", notice)
+    _, at = word_hashes(*text_bytes(pa.array(parts)), NOT_WORDS)
+    return [(int(a), int(b)) for part, a, b in zip(parts, at, at[1:]) if part.startswith("[")]
+
+
+def _around_key(words: np.ndarray, notice: list, keys: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Alignments of the notice with the text around each place that holds its first key, if they hold the other keys too."""
+    a, b = keys[0]
+    for at in np.flatnonzero(words == notice[a]).tolist():
+        end = at + b - a
+        if words[at:end].tolist() != notice[a:b]:
+            continue
+        # Both sides are aligned from the key outwards, so that nearer words are taken first.
+        before = align(words[max(at - 2 * a, 0):at][::-1].tolist(), notice[:a][::-1])
+        after = align(words[end:end + 2 * (len(notice) - b)].tolist(), notice[b:])
+        places = ([(at - 1 - i, a - 1 - j) for i, j in reversed(before)] + [(at + k, a + k) for k in range(b - a)]
+                  + [(end + i, b + j) for i, j in after])
+        of = {j: i for i, j in places}
+        if all(of.get(j) == of.get(c, -len(notice)) + j - c for c, d in keys[1:] for j in range(c, d)):
+            yield places
+
+
 def _scanned(notices: dict[str, list[str]], least_coverage: float):
     names, texts = zip(*[(name, text) for name, all_texts in notices.items() for text in all_texts])
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, at = word_hashes(*text_bytes(pa.array(texts)), NOT_WORDS)
-        patterns = [(name, hashes[a:b].tolist(), distinct(hashes[a:b])) for name, a, b in zip(names, at, at[1:])]
+        patterns = [(name, hashes[a:b].tolist(), distinct(hashes[a:b]), _keys(text)) for name, text, a, b in zip(names, texts, at, at[1:])]
 
         def scan(words: np.ndarray) -> list[dict]:
             found: dict = {}
-            for name, notice, vocabulary in patterns:
+            for name, notice, vocabulary, keys in patterns:
                 least = max(1, int(np.ceil(least_coverage * len(notice))))
-                for start in _passages(np.isin(words, vocabulary), len(notice), least):
-                    places = align(words[start:start + 2 * len(notice)].tolist(), notice)
+                if len(words) < least:
+                    continue
+                aligned = _around_key(words, notice, keys) if keys else (
+                    [(start + i, j) for i, j in align(words[start:start + 2 * len(notice)].tolist(), notice)]
+                    for start in _passages(np.isin(words, vocabulary), len(notice), least))
+                for places in aligned:
                     if len(places) >= least:
-                        first, last = start + places[0][0], start + places[-1][0]
+                        first, last = places[0][0], places[-1][0]
                         found.setdefault((first, last), []).append((len(places) / len(notice), len(notice), name))
             # Notices that claim the same words: the best covered one counts, then the longer one.
             best = sorted(((*max(claims), span) for span, claims in found.items()), reverse=True, key=lambda x: (x[0], x[1]))
@@ -125,7 +157,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, le
     """Notices in whole texts: docs (doc_id, text) -> (doc_id, notices array<(license, coverage, first_word, n_words)>).
 
     ``first_word`` counts the text's words from 0. Matching ignores case A-Z and punctuation. A null or empty text has no
-    notices; repeated rows each keep their row; an empty table gives an empty result. Other columns are ignored.
+    notices; words in [brackets] in ``notices`` must match unbroken; repeated rows each keep their row; an empty table gives an empty result. Other columns are ignored.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

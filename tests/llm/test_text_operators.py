@@ -5,11 +5,12 @@ import re
 from collections import Counter, defaultdict
 from math import log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.llm.decontamination import benchmark_hits
-from fieldledger.llm.licenses import align, license_notices
+from fieldledger.llm.licenses import LEAST_COVERAGE, NOTICES, _scanned, align, license_notices
 from fieldledger.llm.line_dedup import drop_shared_lines
 from fieldledger.llm.near_duplicates import near_duplicate_groups
 from fieldledger.llm.scoring import PRIOR, language_model_scores
@@ -142,3 +143,14 @@ def test_license_notices_are_found_whole_and_changed(spark):
     got = {r.doc_id: [(n.license, n.first_word) for n in r.notices]
            for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: [("Apache-2.0", 5000), ("MIT", 5048)], 2: [], 3: [], 4: [], 5: [("GPL-3.0", 0)]}
+
+
+@pytest.mark.parametrize("text, license", [
+    ("Released under the BSD License", None), ("Licensed under the GNU Lesser General Public License, version 3.", None),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", None),
+    ("Licensed under CC BY-ND 4.0.", None), ("Licensed under CC BY-NC-ND 4.0.", None), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Licensed under the Apache License, Version 1.1.", None), ("It is licensed under the GNU General Public License, version 2.", "GPL-2.0")])
+def test_license_names_variants_and_versions_must_match(text, license):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    found = next(_scanned(NOTICES, LEAST_COVERAGE)(iter([batch])))["notices"][0].as_py()
+    assert [n["license"] for n in found] == ([license] if license else [])
