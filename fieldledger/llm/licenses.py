@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,68 @@ from fieldledger.llm.words import distinct, text_bytes, text_runs, word_hashes
 LEAST_COVERAGE = 0.8
 NOT_WORDS = bytes(i for i in range(128) if not chr(i).isalnum())
 
+#: Words of the terms of each stored license text that other licenses lack.
+TELLING = {
+    "Apache-2.0": "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    "CC0-1.0": "associating CC0 with a Work",
+    "GPL-2.0": "under the terms of this General Public License",
+    "GPL-3.0": "Use with the GNU Affero General Public License",
+    "LGPL-2.1": "this Lesser General Public License",
+    "LGPL-3.0": "This version of the GNU Lesser General Public License incorporates",
+    "MPL-2.0": "means any form of the work other than Source Code Form",
+}
+
+
+def _terms(name: str) -> str:
+    """The terms of a stored license text without preamble and advice on use, with its telling words in brackets."""
+    text = re.sub(r"[\[\]]", " ", (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8"))
+    terms = re.search(r"TERMS AND CONDITIONS.*END OF TERMS AND CONDITIONS", text, re.DOTALL)
+    telling = r"\s+".join(map(re.escape, TELLING[name].split()))
+    marked, n = re.subn(telling, lambda m: f"[{m[0]}]", terms[0] if terms else text, count=1)
+    if not n:
+        raise ValueError(f"{name}: telling words not found")
+    return marked
+
+
+def _free_program(name: str, version: str, work: str = "program") -> str:
+    return (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the [{name}] License as "
+            f"published by the Free Software Foundation, either [version {version}] of the License, or (at your option) any later version.")
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+        "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("[Neither the name] of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.")
+_ISC = "Permission to use, copy, modify, and/or distribute this software [for any purpose with or without fee is hereby granted]"
+
 #: Usual notices by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the [Apache] License, [Version 2.0]."],
+    "AGPL-3.0": [_free_program("GNU Affero General Public", "3"), "Licensed under the [GNU Affero General Public] License, [version 3].",
+                 "The [GNU Affero General Public License is a free, copyleft license] for software and other kinds of works, specifically "
+                 "designed to ensure cooperation with the community in the case of network server software."],
+    "BSD-2-Clause": [_BSD, "Released under the [BSD 2-Clause] License."],
+    "BSD-3-Clause": [_BSD + "3. " + _BSD_NAMES, "Released under the [BSD 3-Clause] License."],
+    "BSD-4-Clause": [_BSD + "3. [All advertising materials] mentioning features or use of this software must display the following "
+                     "acknowledgement: This product includes software developed by the organization. 4. " + _BSD_NAMES],
+    "0BSD": [_ISC + "."],
+    "ISC": [_ISC + ", [provided that the above copyright notice] and this permission notice appear in all copies.",
+            "Released under the [ISC] License."],
+    "CC0-1.0": [_terms("CC0-1.0")],
+    "LGPL-2.1": [_terms("LGPL-2.1"), _free_program("GNU Lesser General Public", "2.1", "library"),
+                 "Licensed under the [GNU Lesser General Public] License, [version 2.1]."],
+    "LGPL-3.0": [_terms("LGPL-3.0"), _free_program("GNU Lesser General Public", "3"),
+                 "Licensed under the [GNU Lesser General Public] License, [version 3]."],
+    "MPL-2.0": [_terms("MPL-2.0"), "This Source Code Form is subject to the terms of the [Mozilla Public] License, [v. 2.0]."],
+    "Apache-2.0": ["Licensed under the [Apache] License, [Version 2.0].", _terms("Apache-2.0")],
     "CC-BY-4.0": ["Licensed under [CC BY 4.0].", "This work is licensed under a [Creative Commons Attribution 4.0] International License."],
     "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
     "CC-BY-SA-4.0": ["Licensed under [CC BY-SA 4.0]."],
-    "GPL-2.0": ["This work is licensed under the [GNU General Public] License, [version 2]."],
-    "GPL-3.0": ["This work is licensed under the [GNU General Public] License, [version 3]."],
+    "GPL-2.0": ["This work is licensed under the [GNU General Public] License, [version 2].", _terms("GPL-2.0"),
+                _free_program("GNU General Public", "2")],
+    "GPL-3.0": ["This work is licensed under the [GNU General Public] License, [version 3].", _terms("GPL-3.0"),
+                _free_program("GNU General Public", "3")],
     "MIT": [
         "Released under the [MIT] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -131,11 +186,11 @@ def _scanned(notices: dict[str, list[str]], least_coverage: float):
                 for places in aligned:
                     if len(places) >= least:
                         first, last = places[0][0], places[-1][0]
-                        found.setdefault((first, last), []).append((len(places) / len(notice), len(notice), name))
-            # Notices that claim the same words: the best covered one counts, then the longer one.
+                        found.setdefault((first, last), []).append((len(places), len(places) / len(notice), name))
+            # Notices that claim the same words: the one that accounts for most words counts, then the best covered one.
             best = sorted(((*max(claims), span) for span, claims in found.items()), reverse=True, key=lambda x: (x[0], x[1]))
             kept: list = []
-            for coverage, _, name, (first, last) in best:
+            for _, coverage, name, (first, last) in best:
                 if all(last < a or first > b for _, _, (a, b) in kept):
                     kept.append((name, coverage, (first, last)))
             return [{"license": n, "coverage": c, "first_word": a, "n_words": b - a + 1} for n, c, (a, b) in sorted(kept, key=lambda x: x[2])]
@@ -157,7 +212,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, le
     """Notices in whole texts: docs (doc_id, text) -> (doc_id, notices array<(license, coverage, first_word, n_words)>).
 
     ``first_word`` counts the text's words from 0. Matching ignores case A-Z and punctuation. A null or empty text has no
-    notices; words in [brackets] in ``notices`` must match unbroken; repeated rows each keep their row; an empty table gives an empty result. Other columns are ignored.
+    notices; repeated rows each keep their row; an empty table gives an empty result. Other columns are ignored.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

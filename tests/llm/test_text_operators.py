@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.llm.decontamination import benchmark_hits
-from fieldledger.llm.licenses import LEAST_COVERAGE, NOTICES, _scanned, align, license_notices
+from fieldledger.llm.licenses import LEAST_COVERAGE, NOTICES, TELLING, _scanned, _terms, align, license_notices
 from fieldledger.llm.line_dedup import drop_shared_lines
 from fieldledger.llm.near_duplicates import near_duplicate_groups
 from fieldledger.llm.scoring import PRIOR, language_model_scores
@@ -146,11 +146,35 @@ def test_license_notices_are_found_whole_and_changed(spark):
 
 
 @pytest.mark.parametrize("text, license", [
-    ("Released under the BSD License", None), ("Licensed under the GNU Lesser General Public License, version 3.", None),
-    ("This work is licensed under the GNU Lesser General Public License, version 3.", None),
+    ("Released under the BSD License", None), ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
     ("Licensed under CC BY-ND 4.0.", None), ("Licensed under CC BY-NC-ND 4.0.", None), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
     ("Licensed under the Apache License, Version 1.1.", None), ("It is licensed under the GNU General Public License, version 2.", "GPL-2.0")])
 def test_license_names_variants_and_versions_must_match(text, license):
     batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
     found = next(_scanned(NOTICES, LEAST_COVERAGE)(iter([batch])))["notices"][0].as_py()
     assert [n["license"] for n in found] == ([license] if license else [])
+
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+
+@pytest.mark.parametrize("text, license", [
+    (BSD, "BSD-2-Clause"),
+    (BSD + " * Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived "
+     "from this software without specific prior written permission.", "BSD-3-Clause"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+     "that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "GPL-3.0"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+     "as published by the Free Software Foundation, either version 3 of the License, or any later version.", "AGPL-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+    *((re.sub(r"[\[\]]", "", _terms(name)), name) for name in TELLING)])
+def test_headers_and_whole_terms_are_known(text, license):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["Some words before. " + text + " And some after."]})
+    found = next(_scanned(NOTICES, LEAST_COVERAGE)(iter([batch])))["notices"][0].as_py()
+    assert max(found, key=lambda n: n["n_words"])["license"] == license and {n["license"] for n in found} == {license}
