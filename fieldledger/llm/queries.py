@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from fieldledger.llm.archives import archived
 from fieldledger.llm.byte_pairs import decode, encode, vocabulary
+from fieldledger.llm.clustering import clustered
 from fieldledger.llm.decontamination import benchmark_hits
 from fieldledger.llm.licenses import license_notices
 from fieldledger.llm.line_dedup import drop_shared_lines
 from fieldledger.llm.near_duplicates import near_duplicate_groups
 from fieldledger.llm.neighbours import nearest_neighbours
+from fieldledger.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_beginnings
 from fieldledger.llm.quality import fit, rejections
 from fieldledger.llm.scoring import language_model_scores
+from fieldledger.llm.sharding import curve_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +80,21 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices that each document holds, so that texts under unsuitable terms can be set aside."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings, each with its spread and a digest of its centre, for balancing what is trained on."""
+    found = clustered(spark, _table(spark, folder, "embeddings"), F.sha2(F.concat(F.lit("2:"), "vec_id"), 256))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document when 24 equally long shards follow language, source and length."""
+    placed = curve_shards(spark, _table(spark, folder, "documents"), ["lang", "source", "n_chars"], shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that conversations share once those of each hundred begin alike, and what caching it would save."""
+    return prefix_trie(spark, with_shared_beginnings(ordered_turns(_table(spark, folder, "conversations"))))
