@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 #: How text is split before byte pairs are merged, as the vocabulary's authors publish it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 50_000
+#: Rows that are Python objects at a time, so that a large batch of long texts fits a small worker.
+SLICE = 256
 OVERLAP_CHARS = 1_000
 
 
@@ -54,8 +56,8 @@ def _encoder(ranks, text_column: str = "text"):
         encoding = _encoding(ranks.value)
         for batch in batches:
             at = batch.schema.get_field_index(text_column)
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first in range(0, batch.num_rows, SLICE):
+                part = batch.slice(first, SLICE)
                 ids = pa.array([encoding.encode_ordinary(text or "") for text in part.column(at).to_pylist()], pa.list_(pa.int32()))
                 yield part.set_column(at, "ids", ids)
     return run
@@ -148,5 +150,6 @@ def decode(encoded: DataFrame, ranks) -> DataFrame:
     """
     def joined(ids: pa.Array) -> pa.Array:
         tokens = _token_bytes(ranks.value)
-        return pa.array([None if row is None else b"".join([tokens[i] for i in row]) for row in ids.to_pylist()], pa.binary())
+        rows = (row for first in range(0, len(ids), SLICE) for row in ids.slice(first, SLICE).to_pylist())
+        return pa.array([None if row is None else b"".join([tokens[i] for i in row]) for row in rows], pa.binary())
     return encoded.withColumn("decoded", F.arrow_udf(joined, "binary")("ids"))
