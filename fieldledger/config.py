@@ -117,6 +117,30 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/fieldledger/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def enriched_table(spark: SparkSession) -> str | None:
+    """The folder of an enriched report table written earlier, from which the scheduled jobs start:
+    the session setting ``spark.fieldledger.enriched``. Without it each job enriches for itself."""
+    return spark.conf.get("spark.fieldledger.enriched", None)
+
+
+def history_folder(spark: SparkSession) -> str | None:
+    """The folder of the report history kept by content id, if the session setting
+    ``spark.fieldledger.history`` names one. Without it the raw tables are read."""
+    return spark.conf.get("spark.fieldledger.history", None)
+
+
+def survey_folder(spark: SparkSession) -> str | None:
+    """Where fetched survey pages land and are read from, if the session setting ``spark.fieldledger.surveys``
+    names a folder. Without it the stored pages are read."""
+    return spark.conf.get("spark.fieldledger.surveys", None)
+
+
+def history_buckets(spark: SparkSession) -> int:
+    """Into how many buckets the report history is split: the session setting ``spark.fieldledger.buckets``,
+    by default the number of shuffle partitions. A bucket should fit one task."""
+    return int(spark.conf.get("spark.fieldledger.buckets", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def export_folder(spark: SparkSession) -> str:
     """Where the jobs write their CSV exports: the session setting
     ``spark.fieldledger.exports``, by default a folder under the shared root.
@@ -127,6 +151,25 @@ def export_folder(spark: SparkSession) -> str:
     return spark.conf.get("spark.fieldledger.exports", None) or f"{shared_root(spark)}/fieldledger/exports"
 
 
+def total_bytes(df: DataFrame) -> DataFrame:
+    """One row with ``size``, the bytes of all rows: their texts, and eight for every column."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    return df.agg(F.coalesce(F.sum(sum(texts, F.lit(8 * len(df.columns))).cast("long")), F.lit(0)).alias("size"))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    return total_bytes(df).first()["size"]
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a scan to all cores if it has fewer tasks than that, as over a file with one row group.
+
+    A large table has more tasks than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
+
 def bounded_broadcast(df: DataFrame, size: int | None, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast ``df`` only when its measured size is within the bound.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.config import bounded_broadcast
 from fieldledger.functions.ids import content_id
 
 RAW_FIELDS = ("Report_Date", "Sender_Phone_Number", "Service_Date", "Patient_Name",
@@ -37,6 +38,16 @@ def normalize_reports(raw: DataFrame) -> DataFrame:
     return raw.select(*normalized_fields(F.col), *extra)
 
 
+def first_received(recent: DataFrame, earlier: DataFrame, recent_bytes: int | None = None) -> DataFrame:
+    """Of ``recent`` unique reports, those without a copy among ``earlier`` ones.
+
+    The earlier reports are first reduced to the recent ids, which fit a
+    broadcast when few, so the long history is read but not shuffled.
+    """
+    ids = bounded_broadcast(recent.select("_id"), recent_bytes)
+    return recent.join(earlier.select("_id").join(ids, "_id", "left_semi").distinct(), "_id", "left_anti")
+
+
 def dedupe_reports(reports: DataFrame) -> DataFrame:
     """One row per content id: the earliest received copy.
 

@@ -7,16 +7,15 @@ dates are re-derived from the original typed text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldledger.config import UNKNOWN_EVENT_TIME, ntz
+from fieldledger.config import UNKNOWN_EVENT_TIME, bounded_broadcast, ntz
 from fieldledger.functions.dates import at_midnight, day_first_date, strict_day_month_year
 from fieldledger.operators.cleaning import normalized_fields
-from fieldledger.schemas import RAW_REPORT
 
 CANDIDATE_COLUMNS = ("message_id", "event", "event_time", "record_id", "senderPhone", "timestamp", "ogServiceDate",
                      "patientName", "patientPhone", "code", "updates_code")
@@ -50,31 +49,32 @@ def legacy_event_candidates(legacy: DataFrame) -> DataFrame:
                          *RECORD_FIELDS, "e.updates_code")
 
 
-def absent_rows(candidates: DataFrame, existing: DataFrame, keys: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` fields of candidates whose key is not among ``existing`` rows, one row per key.
+def one_per_key(candidates: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` fields of one candidate per key as ``row``, the key's fields as ``new0``, ``new1``, ...
 
-    ``keys`` maps field paths of the candidates, dotted for nested fields, to
-    those of the existing rows. Values compare exactly, and nulls are equal.
+    ``keys`` are field paths, dotted for nested fields; nulls are equal.
     """
-    fields = [(f"__new{i}", new, f"__old{i}", old) for i, (new, old) in enumerate(keys.items())]
-    unique = candidates.groupBy(*[F.col(path).alias(name) for name, path, _, _ in fields]).agg(
+    return candidates.groupBy(*[F.col(path).alias(f"new{i}") for i, path in enumerate(keys)]).agg(
         F.min(F.struct(*keep)).alias("row"))
-    known = existing.select(*[F.col(path).alias(name) for _, _, name, path in fields])
-    same = [F.col(new).eqNullSafe(F.col(old)) for new, _, old, _ in fields]
-    return unique.join(known, same, "left_anti").select("row.*")
 
 
-def new_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
-    """Candidates whose key (event_time, event, record id) is not in the log, one row per key."""
-    return absent_rows(candidates, log, {"event_time": "event_time", "event": "event", "record_id": "record._id"},
-                       [c for c in candidates.columns if c != "message_id"])
+def absent_rows(unique: DataFrame, existing: DataFrame, keys: Sequence[str], key_bytes: int | None = None) -> DataFrame:
+    """The rows of ``one_per_key`` whose key no ``existing`` row has in its fields ``keys``. Values compare exactly.
+
+    A long table is first reduced to the rows that have a wanted key. With
+    few candidates, as their measured ``key_bytes`` tell, these keys are
+    broadcast, so the table is read in place and hardly any of it is shuffled.
+    """
+    wanted = unique.select(*[f"new{i}" for i in range(len(keys))])
+    known = existing.select(*[F.col(path).alias(f"old{i}") for i, path in enumerate(keys)])
+    same = [F.col(f"new{i}").eqNullSafe(F.col(f"old{i}")) for i in range(len(keys))]
+    met = known.join(bounded_broadcast(wanted, key_bytes), same, "left_semi").distinct()
+    return unique.join(met, same, "left_anti").select("row.*")
 
 
-def new_reports(legacy: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Original entries of legacy messages that the raw history lacks. A key
-    field's last name is its column in the history."""
-    return absent_rows(legacy, history, {path: path.split(".")[-1] for path in key},
-                       [f"originalEntry.{c}" for c in RAW_REPORT.names])
+# The key of an event among the candidates and in the log.
+CANDIDATE_KEY = ("event_time", "event", "record_id")
+EVENT_KEY = ("event_time", "event", "record._id")
 
 
 def code_corrections(events: DataFrame) -> DataFrame:

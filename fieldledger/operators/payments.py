@@ -22,6 +22,7 @@ from fieldledger.functions.dates import at_midnight, months_completed, with_pay_
 from fieldledger.functions.payouts import tiered_payment
 
 PAYOUT_COLUMNS = ("number", "payment", "reports", "payment_due")
+PAYOUT_ORDER = ("payment_due", "number")
 
 
 def is_late(timestamp: Column, service_date: Column, days: int = LATE_DAYS) -> Column:
@@ -95,10 +96,25 @@ def capped_counts(enriched: DataFrame, as_of: dt.datetime = AS_OF, cap: int = RE
     return count_per_period(assign_pay_period(filter_payable(enriched), as_of), cap)
 
 
-def worker_payouts(counts: DataFrame, rates: Mapping[int, int] = WORKER_RATES, base: int = BASE_PAYMENT) -> DataFrame:
-    paid = counts.where(F.col("counted") > 0)
-    return paid.select(F.col("paymentPhone").alias("number"),
-                       tiered_payment(F.col("counted"), F.col("treat"), rates, base).alias("payment"),
+def arm_bonus(rates: Mapping[int, int] = WORKER_RATES) -> Column:
+    """The bonus rule in force: capped reports times the rate of the worker's arm."""
+    return tiered_payment(F.col("counted"), F.col("treat"), rates, 0)
+
+
+def with_bonus(counts: DataFrame, rule: Column) -> DataFrame:
+    """Adds ``bonus``, a whole amount that ``rule`` gives from the columns of each row; null where it gives null.
+
+    A rule is an expression over any of the columns, so it runs where the
+    rows are and a table of any size can be priced by it. A rule that gives
+    fractions is rounded down.
+    """
+    return counts.withColumn("bonus", F.floor(rule).cast("long"))
+
+
+def worker_payouts(counts: DataFrame, rule: Column | None = None, base: int = BASE_PAYMENT) -> DataFrame:
+    """Base amount plus bonus, if any, of every worker and period with a counted report."""
+    paid = with_bonus(counts.where(F.col("counted") > 0), arm_bonus() if rule is None else rule)
+    return paid.select(F.col("paymentPhone").alias("number"), (F.lit(base).cast("long") + F.coalesce("bonus", F.lit(0))).alias("payment"),
                        "reports", "payment_due")
 
 
@@ -134,7 +150,7 @@ def supervisor_breakdown(counts: DataFrame, rates: Mapping[int, int] = SUPERVISO
 
 
 def sort_payouts(payouts: DataFrame) -> DataFrame:
-    return payouts.orderBy("payment_due", "number")
+    return payouts.orderBy(*PAYOUT_ORDER)
 
 
 def both_payouts(workers: DataFrame, supervisors: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import (AS_OF, CALL_LOOKBACK_DAYS, CALL_TARGET, as_datetime, prepare_session,
+from fieldledger.config import (AS_OF, CALL_LOOKBACK_DAYS, CALL_TARGET, PRACTICE_DISTRICT, as_datetime, prepare_session,
                                 run_folder)
 from fieldledger.functions.payload import to_queue_payload
 from fieldledger.operators import calls
-from fieldledger.plans.reports import enriched_reports, stored_reports
+from fieldledger.plans.reports import current_reports, recent_reports
 from fieldledger.sinks.files import materialize
-from fieldledger.sinks.queues import log_queue_sizes, write_district_queues
+from fieldledger.sinks.queues import log_queue_sizes, read_district_queues, write_district_queues
 from fieldledger.sources.tables import read_table, scan_call_queues
 
 PICK_COLUMNS = ("_id", "paymentPhone", "chw_district", "serviceDate", "position")
@@ -23,7 +23,13 @@ PRACTICE_COLUMNS = ("_id", "paymentPhone", "workerName", "training_date", "chw_d
 def call_counts(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                 lookback_days: int = CALL_LOOKBACK_DAYS) -> DataFrame:
     when = as_datetime(as_of, AS_OF)
-    return calls.call_counts(calls.filter_callable(enriched_reports(spark, root), when, lookback_days))
+    return calls.call_counts(calls.filter_callable(callable_since(spark, root, when, lookback_days), when, lookback_days))
+
+
+def callable_since(spark: SparkSession, root: str, as_of: dt.datetime, lookback_days: int) -> DataFrame:
+    """The enriched reports that may still be callable. No visit is dated after its report arrived, so a report
+    that was first received before the lookback is too old to call."""
+    return recent_reports(spark, root, as_of - dt.timedelta(days=lookback_days))
 
 
 def call_quotas(spark: SparkSession, root: str, as_of: dt.datetime | None = None, target: float = CALL_TARGET,
@@ -42,7 +48,8 @@ def queue_batch(enriched: DataFrame, as_of: dt.datetime, target: float, lookback
 
 def call_queue_batch(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                      target: float = CALL_TARGET, lookback_days: int = CALL_LOOKBACK_DAYS) -> DataFrame:
-    return queue_batch(enriched_reports(spark, root), as_of_value(as_of), target, lookback_days)
+    when = as_of_value(as_of)
+    return queue_batch(callable_since(spark, root, when, lookback_days), when, target, lookback_days)
 
 
 def as_of_value(as_of) -> dt.datetime:
@@ -60,12 +67,13 @@ def practice_call_queue(spark: SparkSession, root: str, queue_table: str | None
     reports; the other queues of ``queue_table`` keep their entries."""
     prepare_session(spark)
     work = run_folder(spark, "practice_queue")
-    return load_practice_queue(enriched_reports(spark, root), queue_table or queue_table_from(spark, root, work), work)
+    return load_practice_queue(current_reports(spark, root), queue_table or queue_table_from(spark, root, work), work)
 
 
 def load_practice_queue(enriched: DataFrame, table: str, work: str) -> DataFrame:
     practice = materialize(practice_batch(enriched), f"{work}/practice")
-    write_district_queues(practice, table)
+    named = practice.sparkSession.range(1).select(F.lit(PRACTICE_DISTRICT).alias("chw_district"))
+    write_district_queues(practice, table, replaced=named)
     log_queue_sizes(practice)
     return practice.select(*PRACTICE_COLUMNS)
 
@@ -80,8 +88,8 @@ def queue_table_from(spark: SparkSession, root: str, work: str) -> str:
 
 def call_queue_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                    target: float = CALL_TARGET, lookback_days: int = CALL_LOOKBACK_DAYS,
-                   queue_table: str | None = None, enriched_table: str | None = None) -> DataFrame:
-    """The scheduled call-queue run, from ``enriched_table`` if it was written before.
+                   queue_table: str | None = None) -> DataFrame:
+    """The scheduled call-queue run.
 
     Picks recent uncalled reports per worker up to the quota, replaces the
     queue of each district among the picks, then replaces the practice queue
@@ -91,11 +99,10 @@ def call_queue_job(spark: SparkSession, root: str, as_of: dt.datetime | None = N
     prepare_session(spark)
     work = run_folder(spark, "call_queues")
     table = queue_table or queue_table_from(spark, root, work)
-    enriched = stored_reports(spark, root, enriched_table)
-    batch = materialize(queue_batch(enriched, as_of_value(as_of), target, lookback_days), f"{work}/batch")
+    batch = materialize(call_queue_batch(spark, root, as_of, target, lookback_days), f"{work}/batch")
     write_district_queues(batch, table)
     log_queue_sizes(batch)
-    load_practice_queue(enriched, table, work)
+    load_practice_queue(current_reports(spark, root), table, work)
     return batch.select(*PICK_COLUMNS)
 
 
@@ -107,8 +114,7 @@ def replace_district_queues(spark: SparkSession, root: str, as_of: dt.datetime |
     table = queue_table_from(spark, root, work)
     batch = materialize(call_queue_batch(spark, root, as_of, target, lookback_days), f"{work}/batch")
     write_district_queues(batch, table)
-    # With a declared schema, district names that look like numbers stay texts.
-    state = spark.read.schema("position long, _id string, payload string, chw_district string").parquet(table)
+    state = read_district_queues(spark, table)
     new_districts = batch.select("chw_district").distinct()
     marked = state.join(new_districts.withColumn("__new", F.lit(True)), "chw_district", "left")
     return marked.select("chw_district", "position", "_id", "payload",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import prepare_session, run_folder
+from fieldledger.config import measured_bytes, prepare_session, run_folder
 from fieldledger.operators import cleaning, migration
 from fieldledger.schemas import CALL_EVENT, RAW_REPORT
 from fieldledger.sinks.files import materialize
@@ -16,6 +16,15 @@ from fieldledger.sources.tables import scan_call_events, scan_legacy_messages, s
 
 log = logging.getLogger(__name__)
 
+
+def absent(candidates: DataFrame, keys: Sequence[str], keep: Sequence[str], existing: DataFrame,
+           existing_keys: Sequence[str], folder: str) -> DataFrame:
+    """One candidate per key that ``existing`` lacks, written to ``folder``: what an insert adds."""
+    unique = materialize(migration.one_per_key(candidates, keys, keep), f"{folder}/candidates")
+    size = measured_bytes(unique.drop("row"))
+    return materialize(migration.absent_rows(unique, existing, existing_keys, size), f"{folder}/staged")
+
+
 NEW_EVENT_COLUMNS = ("event", "event_time", "record_id", "senderPhone", "timestamp", "ogServiceDate",
                      "patientName", "patientPhone", "code", "updates_code")
 ENTRY_FIELDS = tuple(f"originalEntry.{c}" for c in RAW_REPORT.names)
@@ -40,7 +49,7 @@ def migrate_events_job(spark: SparkSession, root: str, log_table: str | None = N
     event_log = scan_call_events(spark, root) if log_table is None else spark.read.schema(CALL_EVENT).parquet(log_table)
     candidates = migration.legacy_event_candidates(scan_legacy_messages(spark, root))
     submitted = candidates.count()
-    staged = materialize(migration.new_events(candidates, event_log), f"{work}/staged")
+    staged = absent(candidates, migration.CANDIDATE_KEY, NEW_EVENT_COLUMNS, event_log, migration.EVENT_KEY, work)
     migration.as_log_rows(staged).write.mode("append").parquet(log_table or f"{work}/call_events")
     log.info("event migration: %s candidates submitted", submitted)
     return staged.select(*NEW_EVENT_COLUMNS)
@@ -60,7 +69,8 @@ def import_legacy_reports_job(spark: SparkSession, root: str, history_table: str
     history = scan_raw_reports(spark, root) if history_table is None else \
         spark.read.schema(RAW_REPORT).parquet(history_table)
     legacy = scan_legacy_messages(spark, root)
-    staged = materialize(migration.new_reports(legacy, history, key), f"{work}/staged")
+    # A key field's last name is its column in the history.
+    staged = absent(legacy, key, ENTRY_FIELDS, history, [path.split(".")[-1] for path in key], work)
     staged.write.mode("append").parquet(history_table or f"{work}/rawmessages")
     log.info("report import: %s messages submitted", legacy.count())
     return staged

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import AS_OF, PREVIOUS_RUN, as_datetime, export_folder, prepare_session, run_folder
+from fieldledger.config import AS_OF, PREVIOUS_RUN, as_datetime, export_folder, run_folder
 from fieldledger.operators import enrichment, payments
-from fieldledger.plans.reports import enriched_reports, enrichment_inputs
+from fieldledger.plans.reports import current_reports, enriched_reports, enrichment_inputs
 from fieldledger.sinks.files import export_csv, materialize
 
+
 def report_pay_periods(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Each payable report with its worker's completed pay period due date."""
     payable = payments.filter_payable(enriched_reports(spark, root))
@@ -34,15 +35,15 @@ def worker_period_counts(spark: SparkSession, root: str, as_of: dt.datetime | No
 
 
 def exported(payouts: DataFrame, key: str, when: dt.datetime) -> DataFrame:
-    """Store payouts sorted by due date and number, and export them as CSV.
+    """Store payouts and export them as CSV, by due date and number.
 
     The export is stamped with ``when``, so a rerun replaces what a stopped
     run for the same time left of it.
     """
     spark = payouts.sparkSession
-    stored = materialize(payments.sort_payouts(payouts), f"{run_folder(spark, 'payments')}/{key}")
-    export_csv(stored, export_folder(spark), key, when)
-    return stored
+    stored = materialize(payouts, f"{run_folder(spark, 'payments')}/{key}")
+    export_csv(stored, export_folder(spark), key, when, payments.PAYOUT_ORDER)
+    return payments.sort_payouts(stored)
 
 
 def worker_payouts(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -62,20 +63,23 @@ def supervisor_payout_breakdown(spark: SparkSession, root: str, as_of: dt.dateti
     return payments.supervisor_breakdown(worker_period_counts(spark, root, as_of))
 
 
-def payments_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                 enriched_table: str | None = None) -> DataFrame:
+def with_bonus(spark: SparkSession, root: str, rule: Column | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """Each worker period's bonus under the caller's ``rule``, an expression over the columns of
+    ``worker_period_counts``; without one, under the rule in force."""
+    return payments.with_bonus(worker_period_counts(spark, root, as_of), payments.arm_bonus() if rule is None else rule)
+
+
+def payments_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The scheduled payment run.
 
-    Counts reports per period once, from ``enriched_table`` if the enriched
-    reports were written before; writes the worker and supervisor CSV exports
-    sorted by due date and number, each into a folder stamped with ``as_of``
+    Counts reports per period once, from the stored enriched table if the
+    session names one; writes the worker and supervisor CSV exports sorted by
+    due date and number, each into a folder stamped with ``as_of``
     (overwriting any partial output of an earlier attempt), logs row counts,
     and returns both payouts with a ``payee`` column.
     """
-    prepare_session(spark)
     when = as_of_value(as_of)
-    enriched = enriched_reports(spark, root) if enriched_table is None else spark.read.parquet(enriched_table)
-    counts = materialize(payments.capped_counts(enriched, when), f"{run_folder(spark, 'payments')}/period_counts")
+    counts = materialize(payments.capped_counts(current_reports(spark, root), when), f"{run_folder(spark, 'payments')}/period_counts")
     return payments.both_payouts(exported(payments.worker_payouts(counts), "workers", when),
                                  exported(payments.supervisor_payouts(counts), "supers", when))
 
@@ -93,7 +97,7 @@ def payout_settlement_job(spark: SparkSession, root: str, as_of: dt.datetime | N
                   for t in (now, then))
     balances = payments.compare_payouts(paid, owed, "paid", "owed", "balance").where(F.col("balance") != 0)
     stored = materialize(balances, f"{run_folder(spark, 'settlement')}/balances")
-    export_csv(stored.orderBy("payee", "payment_due", "number"), export_folder(spark), "settlement", now)
+    export_csv(stored, export_folder(spark), "settlement", now, ("payee", "payment_due", "number"))
     return stored
 
 

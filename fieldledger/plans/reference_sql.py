@@ -157,6 +157,8 @@ FROM enriched WHERE paymentPhone NOT IN (SELECT reporting_number FROM troster) G
 ENRICHED_REPORTS_SQL = ENRICHED_CTE + "SELECT * EXCLUDE (status) FROM enriched"
 REPORT_PAY_PERIODS_SQL = ENRICHED_CTE + "SELECT _id, paymentPhone, serviceDate, training_date, payment_due FROM periods"
 WORKER_PERIOD_COUNTS_SQL = ENRICHED_CTE + "SELECT * FROM period_counts"
+PERIOD_BONUSES_SQL = ENRICHED_CTE + """
+SELECT *, counted * CASE treat WHEN 2 THEN 2000 WHEN 3 THEN 1000 ELSE 0 END AS bonus FROM period_counts"""
 WORKER_PAYOUTS_SQL = ENRICHED_CTE + "SELECT * FROM worker_pay"
 SUPERVISOR_PAYOUTS_SQL = ENRICHED_CTE + "SELECT * FROM super_pay"
 ALL_PAYOUTS_SQL = ENRICHED_CTE + """

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import EVENT_NAMES, ntz, prepare_session, run_folder
+from fieldledger.config import (EVENT_NAMES, bounded_broadcast, enriched_table, history_folder, measured_bytes, ntz,
+                                prepare_session, run_folder, spread)
 from fieldledger.functions.dates import with_day_first_date
 from fieldledger.operators import cleaning, enrichment
 from fieldledger.sinks.files import materialize
-from fieldledger.sources import snapshots
+from fieldledger.sources import history, snapshots
 from fieldledger.sources.tables import scan_call_events, scan_raw_reports
 
 
@@ -104,9 +105,23 @@ def enriched_reports(spark: SparkSession, root: str, keep_status: bool = False,
     """The enriched report table; ``keep_status`` adds the date-repair status,
     ``known_before`` leaves out messages and files that arrived later."""
     inp = enrichment_inputs(spark, root, known_before)
-    normalized = with_day_first_date(cleaning.normalize_reports(inp.raw), "ogServiceDate", enrichment.TYPED_DATE)
-    unique = cleaning.dedupe_reports(normalized)
-    return enrichment.enrich_reports(unique, inp.roster, inp.end_dates, inp.crosswalk, inp.events,
+    kept = history_folder(spark)
+    if kept is None:
+        return _enriched(inp, cleaning.dedupe_reports(_with_typed_date(inp.raw)), keep_status=keep_status)
+    unique = history.unique_reports(spark, kept)
+    if known_before is not None:
+        unique = unique.where(F.col("timestamp") < ntz(known_before))
+    return _enriched(inp, unique, flags=history.call_flags(spark, kept), keep_status=keep_status)
+
+
+def _with_typed_date(raw: DataFrame) -> DataFrame:
+    # Parsing hand-typed dates is most of the work, so all cores take part in it.
+    dealt = spread(raw, "Report_Date", "Patient_Phone_Number")
+    return with_day_first_date(cleaning.normalize_reports(dealt), "ogServiceDate", enrichment.TYPED_DATE)
+
+
+def _enriched(inp: EnrichmentInputs, unique: DataFrame, flags: DataFrame | None = None, keep_status: bool = False) -> DataFrame:
+    return enrichment.enrich_reports(unique, inp.roster, inp.end_dates, inp.crosswalk, inp.events, flags=flags,
                                      roster_bytes=inp.roster_bytes, end_bytes=inp.end_bytes,
                                      crosswalk_bytes=inp.crosswalk_bytes, keep_status=keep_status)
 
@@ -114,16 +129,51 @@ def enriched_reports(spark: SparkSession, root: str, keep_status: bool = False,
 def enrich_reports(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Write the enriched report table and return it as stored.
 
-    The payment, call-queue and survey jobs take the folder ``table`` and
-    start from it, so one scheduled run enriches once for all three.
+    With ``spark.fieldledger.enriched`` set to the folder ``table``, the
+    payment, call-queue and survey jobs start from it, so one scheduled run
+    enriches once for all three.
     """
     prepare_session(spark)
     return materialize(enriched_reports(spark, root), table or f"{run_folder(spark, 'enriched')}/reports")
 
 
-def stored_reports(spark: SparkSession, root: str, table: str | None) -> DataFrame:
-    """The enriched table a job starts from: ``table`` if it was written before, else a new one."""
-    return enrich_reports(spark, root) if table is None else spark.read.parquet(table)
+def current_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched reports a job starts from: the stored table if the session names one."""
+    table = enriched_table(prepare_session(spark))
+    return enriched_reports(spark, root) if table is None else spark.read.parquet(table)
+
+
+def recent_reports(spark: SparkSession, root: str, since: dt.datetime) -> DataFrame:
+    """The enriched reports first received after ``since``, without enriching the others.
+
+    Of older messages only the content ids are computed, and only those seen
+    again since are kept, to tell re-sends from new reports. Of the event log
+    only events of the recent reports are aggregated.
+    """
+    if enriched_table(spark) or history_folder(spark):
+        return current_reports(spark, root).where(F.col("timestamp") > ntz(since))
+    inp = enrichment_inputs(spark, root)
+    recent = materialize(cleaning.dedupe_reports(_with_typed_date(inp.raw.where(F.col("Report_Date") > ntz(since)))),
+                         f"{run_folder(spark, 'recent')}/reports")
+    size = measured_bytes(recent.select("_id"))
+    earlier = cleaning.normalize_reports(inp.raw.where(F.col("Report_Date") <= ntz(since)))
+    ids = bounded_broadcast(recent.select("_id"), size)
+    events = inp.events.join(ids, inp.events["record._id"] == ids["_id"], "left_semi")
+    return _enriched(inp, cleaning.first_received(recent, earlier, size), flags=enrichment.event_flags(events))
+
+
+def store_history(spark: SparkSession, root: str, folder: str) -> None:
+    """Add all stored messages and events to the history by content id at ``folder``."""
+    prepare_session(spark)
+    history.add_messages(spark, folder, scan_raw_reports(spark, root))
+    history.add_events(spark, folder, scan_call_events(spark, root))
+
+
+def enrich_stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched reports from a history kept by content id, which is joined without a shuffle."""
+    folder = f"{run_folder(spark, 'history')}"
+    store_history(spark, root, folder)
+    return _enriched(enrichment_inputs(spark, root), history.unique_reports(spark, folder), flags=history.call_flags(spark, folder))
 
 
 def repair_service_date(spark: SparkSession, root: str) -> DataFrame:

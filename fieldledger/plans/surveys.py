@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.config import AS_OF, SURVEY_FORM, SURVEY_REPORT_WEEKS, SURVEY_START, as_datetime, \
-    export_folder, prepare_session, run_folder
+    export_folder, prepare_session, run_folder, survey_folder
 from fieldledger.operators import payments, surveys
 from fieldledger.operators.enrichment import ENRICHED_COLUMNS
-from fieldledger.plans.reports import enrich_reports, enriched_reports, stored_reports
+from fieldledger.plans.reports import current_reports, enrich_reports, enriched_reports
 from fieldledger.sinks.files import export_csv, materialize
 from fieldledger.sources.survey_fetch import Fetch, fetch_since, numbered_pages
+from fieldledger.sources.survey_landing import current_pages, land_pages, newest_pages
 from fieldledger.sources.tables import scan_survey_pages
 
 RECONCILE_COLUMNS = ("_id", "senderPhone", "paymentPhone", "patientName", "patientPhone", "code", "serviceDate",
@@ -23,13 +24,13 @@ RECONCILE_COLUMNS = ("_id", "senderPhone", "paymentPhone", "patientName", "patie
 def ingest_survey_pages(spark: SparkSession, root: str, form: str = SURVEY_FORM,
                         as_of: dt.datetime | None = None) -> DataFrame:
     prepare_session(spark)
-    return surveys.ingest_pages(scan_survey_pages(spark, root), form, as_datetime(as_of, AS_OF))
+    return surveys.ingest_pages(current_pages(spark, root), form, as_datetime(as_of, AS_OF))
 
 
 def failed_survey_pages(spark: SparkSession, root: str, form: str = SURVEY_FORM,
                         as_of: dt.datetime | None = None) -> DataFrame:
     prepare_session(spark)
-    return surveys.failed_pages(scan_survey_pages(spark, root), form, as_datetime(as_of, AS_OF))
+    return surveys.failed_pages(current_pages(spark, root), form, as_datetime(as_of, AS_OF))
 
 
 def clean_survey(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -64,8 +65,7 @@ EXPORT_COLUMNS = tuple(c if c != "called" else "called_app" for c in ENRICHED_CO
 
 
 def survey_report_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                      weeks: int = SURVEY_REPORT_WEEKS, enriched_table: str | None = None,
-                      fetch: Fetch | None = None) -> DataFrame:
+                      weeks: int = SURVEY_REPORT_WEEKS, fetch: Fetch | None = None) -> DataFrame:
     """The daily survey report: reports lined up with survey answers in two
     passes, written as a CSV export stamped with ``as_of``; failed pages are
     kept aside. With ``fetch`` the survey is fetched first, else the pages
@@ -74,12 +74,14 @@ def survey_report_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     work = run_folder(spark, "survey_report")
     when = as_datetime(as_of, AS_OF)
     if fetch is None:
-        pages = scan_survey_pages(spark, root)
+        pages = current_pages(spark, root)
     else:
-        pages = materialize(fetch_since(spark, fetch, SURVEY_START, when), f"{work}/pages")
+        landing = survey_folder(spark) or f"{work}/survey_pages"
+        land_pages(fetch_since(spark, fetch, SURVEY_START, when), landing)
+        pages = newest_pages(spark, landing)
     surveys.failed_pages(pages, SURVEY_FORM, when).write.mode("overwrite").parquet(f"{work}/failed_pages")
     clean = materialize(surveys.clean_survey(surveys.ingest_pages(pages, SURVEY_FORM, when)), f"{work}/surveys")
-    reports = surveys.filter_recent(stored_reports(spark, root, enriched_table), when, weeks)
+    reports = surveys.filter_recent(current_reports(spark, root), when, weeks)
     rows = materialize(reconciled(reports, clean).select(*EXPORT_COLUMNS), f"{work}/matched")
     export_csv(rows, export_folder(spark), "report", when)
     return rows
@@ -109,7 +111,7 @@ def survey_window_coverage(spark: SparkSession, root: str, start: dt.datetime =
     """Every weekly window since ``start``: pages fetched, failed, responses."""
     prepare_session(spark)
     when = as_datetime(as_of, AS_OF)
-    pages = surveys.parse_pages(scan_survey_pages(spark, root).where(F.col("form_id") == form))
+    pages = surveys.parse_pages(current_pages(spark, root).where(F.col("form_id") == form))
     windows = surveys.weekly_windows(spark, start, when)
     per_window = pages.groupBy(F.col("window_since").alias("since")).agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("reason").isNotNull()).alias("failed"))
@@ -130,16 +132,17 @@ def survey_fetch_job(spark: SparkSession, root: str, form: str = SURVEY_FORM, st
 
     ``fetch`` answers for one form and window; without it the pages stored in
     ``survey_pages`` answer again. Pages are added to the folder ``landing``,
-    bodies included and in the layout of ``survey_pages``; a request that
-    breaks off leaves one more page with the error as its body. Returns one
-    row per landed page with its number within the window.
+    by default the session's, bodies included and in the layout of
+    ``survey_pages``; a request that breaks off leaves one more page with the
+    error as its body. Survey queries then read each window's newest whole
+    fetch. Returns one row per landed page with its number within the window.
     """
     prepare_session(spark)
     windows = surveys.weekly_windows(spark, start, as_datetime(as_of, AS_OF))
     pages = surveys.replayed_pages(scan_survey_pages(spark, root), windows, form) if fetch is None \
         else numbered_pages(windows, fetch, form)
     staged = materialize(pages, f"{run_folder(spark, 'survey_fetch')}/pages")
-    staged.drop("page").write.mode("append").parquet(landing or f"{run_folder(spark, 'survey_landing')}/survey_pages")
+    land_pages(staged, landing or survey_folder(spark) or f"{run_folder(spark, 'survey_landing')}/survey_pages")
     return surveys.landed_pages(staged)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +22,21 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def export_csv(df: DataFrame, folder: str, key: str, when: dt.datetime | None = None) -> str:
+def export_csv(df: DataFrame, folder: str, key: str, when: dt.datetime | None = None,
+               order_by: Sequence[str] = ()) -> str:
     """Write a CSV export with a header into ``<folder>/<key>-<date>_<HHMM>``.
 
+    With ``order_by`` the files, read one after another by name, are in that
+    order: the sort is the last step before the write, so that each task holds
+    one range of the rows. A stored table read back has no order to rely on.
+
     Overwrite mode replaces any partial output of an interrupted run with
     the same stamp. The jobs export tables they have already materialized,
     so counting the rows for the log re-reads stored rows only.
     """
     stamp = (when or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%d_%H%M")
     path = f"{folder}/{key}-{stamp}"
-    df.write.mode("overwrite").option("header", True).csv(path)
+    in_order = df.orderBy(*order_by) if order_by else df
+    in_order.write.mode("overwrite").option("header", True).csv(path)
     log.info("export %s: %s rows to %s", key, df.count(), path)
     return path

@@ -2,9 +2,10 @@
 table, and jobs use only the newest file.
 
 The newest file is chosen by upload time, then by name; file names alone do
-not sort in upload order. Choosing it is a single aggregate whose one-row
-result is the only value the driver reads, and the filter on the chosen name
-is pushed into the Parquet scan.
+not sort in upload order. Choosing it reads just these two columns. The filter
+on them is pushed into the Parquet scan, so of the other columns only the
+newest file's are read. ``add_snapshot`` keeps a table partitioned by upload:
+there the choice reads no rows at all and older uploads are never opened.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import ntz
+from fieldledger.config import ntz, total_bytes
 from fieldledger.functions.dates import date_and_clock, short_year_date
 from fieldledger.functions.phones import digits_text
 from fieldledger.sources.tables import read_table
@@ -48,7 +49,7 @@ def latest_snapshot_files(spark: SparkSession, root: str, names=SNAPSHOT_TABLES)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows of the newest file of one stacked table; ``size`` bounds their bytes."""
+    """Rows of the newest file of one stacked table, and their bytes."""
 
     rows: DataFrame
     file_name: str | None
@@ -56,31 +57,34 @@ class Snapshot:
     size: int
 
 
-def _text_bytes(stacked: DataFrame) -> Column:
-    """Bytes of a row: its texts, and eight for every column."""
-    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in stacked.dtypes if kind == "string"]
-    return sum(texts, F.lit(8 * len(stacked.columns)))
+def add_snapshot(rows: DataFrame, table: str) -> None:
+    """Add uploaded rows to the stacked table at ``table``, in a folder for each upload.
+
+    Adding an upload again replaces it. A spreadsheet is small, so each upload is one file.
+    """
+    (rows.repartition("uploaded_at", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("uploaded_at", "file_name").parquet(table))
 
 
 def newest_snapshots(spark: SparkSession, root: str, names=SNAPSHOT_TABLES,
                      before: dt.datetime | None = None) -> dict[str, Snapshot]:
     """Newest file of several stacked tables, among those uploaded ``before`` a time if given.
 
-    One single-stage aggregate per table finds the greatest (uploaded_at,
-    file_name) and measures the stacked rows; that size bounds the newest
-    file's and so decides whether the dimension may be broadcast.
+    One job finds the greatest (uploaded_at, file_name) of all tables; another
+    measures the chosen files, whose size decides whether a dimension may be
+    broadcast.
     """
     tables = {name: read_table(spark, root, name) for name in names}
     if before is not None:
         tables = {name: t.where(F.col("uploaded_at") < ntz(before)) for name, t in tables.items()}
-    choices = [t.agg(F.max(F.struct("uploaded_at", "file_name")).alias("newest"), F.sum(_text_bytes(t)).alias("size"))
-               .select(F.lit(name).alias("source"), "newest.*", "size") for name, t in tables.items()]
-    out = {}
-    for r in reduce(DataFrame.unionByName, choices).collect():
-        stacked = tables[r["source"]]
-        rows = stacked.limit(0) if r["file_name"] is None else stacked.where(F.col("file_name") == r["file_name"])
-        out[r["source"]] = Snapshot(rows, r["file_name"], r["uploaded_at"], r["size"] or 0)
-    return out
+    choices = [t.agg(F.max(F.struct("uploaded_at", "file_name")).alias("newest"))
+               .select(F.lit(name).alias("source"), "newest.*") for name, t in tables.items()]
+    newest = {r["source"]: r for r in reduce(DataFrame.unionByName, choices).collect()}
+    rows = {name: t.where(F.col("file_name") == newest[name]["file_name"]) if newest[name]["file_name"] is not None else t.limit(0)
+            for name, t in tables.items()}
+    sizes = reduce(DataFrame.unionByName, [total_bytes(r).withColumn("source", F.lit(name)) for name, r in rows.items()])
+    size = {r["source"]: r["size"] for r in sizes.collect()}
+    return {name: Snapshot(rows[name], newest[name]["file_name"], newest[name]["uploaded_at"], size[name]) for name in tables}
 
 
 def newest_snapshot(spark: SparkSession, root: str, name: str) -> Snapshot:

@@ -17,7 +17,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    # Columns that are folders of a partitioned table come last when read.
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name)).select(*TABLES[name].names)
 
 
 def scan_raw_reports(spark: SparkSession, root: str) -> DataFrame:

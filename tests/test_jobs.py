@@ -1,14 +1,19 @@
 """Job-level behaviour: reruns, exports, plans."""
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fieldledger.operators import cleaning, migration as migration_ops
 from fieldledger.plans import calls, migration, payments, reports, surveys
 from fieldledger.schemas import CALL_EVENT
+from fieldledger.sinks.queues import read_district_queues, write_district_queues
+from fieldledger.sources import history, snapshots, survey_landing
 from fieldledger.sources.tables import scan_call_events, scan_legacy_messages, scan_raw_reports
 from sql_compare import data_dir
 
@@ -23,38 +28,41 @@ def test_event_migration_rerun_inserts_nothing(spark, scratch):
     assert spark.read.schema(CALL_EVENT).parquet(log).count() == scan_call_events(spark, root).count() + first
 
 
+@contextmanager
+def setting(spark, key, value):
+    usual = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if usual is None else spark.conf.set(key, usual)
+
+
 def test_payments_job_writes_sorted_exports(spark, scratch):
-    root = data_dir("sf0.001")
-    spark.conf.set("spark.fieldledger.exports", scratch)
+    root = data_dir("sf0.01")
     # Output of a run that was stopped, made up for this test.
     left_over = os.path.join(scratch, "workers-2026-03-01_0000")
     os.makedirs(left_over)
     with open(os.path.join(left_over, "part-0.csv"), "w") as f:
         f.write("number,payment,reports,payment_due\nx,1,1,2025-01-01\n")
-    out = payments.payments_job(spark, root)
-    spark.conf.unset("spark.fieldledger.exports")
-    workers = glob.glob(os.path.join(scratch, "workers-*"))
-    assert len(workers) == 1
-    exported = spark.read.option("header", True).csv(workers[0])
-    assert exported.columns == ["number", "payment", "reports", "payment_due"]
-    assert exported.count() == out.where(F.col("payee") == "worker").count()
-    rows = [(r.payment_due, r.number) for r in exported.collect()]
-    assert rows == sorted(rows)
-
-
-def test_call_queue_counts_are_fixed_and_queues_replaced(spark, scratch):
+    with (setting(spark, "spark.fieldledger.exports", scratch), setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200b"),
+          setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "100b")):
+        out = payments.payments_job(spark, root).collect()
+    for key, payee in (("workers", "worker"), ("supers", "supervisor")):
+        folder, = glob.glob(os.path.join(scratch, f"{key}-*"))
+        files = [pd.read_csv(f, dtype=str) for f in sorted(glob.glob(f"{folder}/*.csv"))]
+        assert sum(len(f) > 0 for f in files) > 1
+        exported = pd.concat(files)
+        assert list(exported.columns) == ["number", "payment", "reports", "payment_due"]
+        rows = list(zip(exported.payment_due, exported.number))
+        assert rows == sorted(rows) and len(rows) == sum(r.payee == payee for r in out)
+
+
+def test_new_entries_replace_whole_queues(spark):
     root = data_dir("sf0.001")
-    quotas = calls.call_quotas(spark, root)
-    picks = calls.call_queue_picks(spark, root)
-    per_worker = dict(picks.groupBy("paymentPhone").count().collect())
-    enriched = reports.enrich_reports(spark, root)
-    for q in quotas.collect():
-        if q.needed <= 0:
-            assert q.paymentPhone not in per_worker
     state = calls.replace_district_queues(spark, root)
     mixed = state.groupBy("chw_district").agg(F.countDistinct("source").alias("n")).where("n > 1")
-    assert mixed.count() == 0
-    assert enriched.count() > 0
+    assert mixed.count() == 0 and {r.source for r in state.collect()} == {"new", "kept"}
 
 
 def test_results_do_not_depend_on_partitioning(spark):
@@ -90,22 +98,25 @@ def test_jobs_start_from_a_stored_enriched_table(spark, scratch):
     root = data_dir("sf0.001")
     table = os.path.join(scratch, "enriched")
     reports.enrich_reports(spark, root, table=table)
-    stored = payments.payments_job(spark, root, enriched_table=table)
-    assert sorted(stored.collect()) == sorted(payments.payments_job(spark, root).collect())
-    assert calls.call_queue_job(spark, root, enriched_table=table).count() == calls.call_queue_picks(spark, root).count()
-    assert surveys.survey_report_job(spark, root, enriched_table=table).count() == \
-        surveys.reconcile_survey(spark, root).count()
+    runs = lambda: [sorted(payments.payments_job(spark, root).collect()), sorted(calls.call_queue_job(spark, root).collect()),
+                    surveys.survey_report_job(spark, root).count()]
+    fresh = runs()
+    with setting(spark, "spark.fieldledger.enriched", table):
+        assert runs() == fresh
 
 
 def test_practice_queue_is_replaced_and_others_stay(spark, scratch):
     root = data_dir("sf0.001")
     table = calls.queue_table_from(spark, root, scratch)
-    others = lambda: sorted(spark.read.parquet(table).where("chw_district != 'Test'").select("payload").collect())
+    others = lambda: sorted(read_district_queues(spark, table).where("chw_district != 'Test'").select("payload").collect())
     before = others()
     picked = calls.practice_call_queue(spark, root, queue_table=table)
-    queue = spark.read.parquet(table).where("chw_district = 'Test'")
+    queue = lambda: read_district_queues(spark, table).where("chw_district = 'Test'")
     assert others() == before
-    assert sorted(r._id for r in queue.collect()) == sorted(r._id for r in picked.collect())
+    assert sorted(r._id for r in queue().collect()) == sorted(r._id for r in picked.collect())
+    # Without training reports the practice queue ends up empty.
+    calls.load_practice_queue(reports.enriched_reports(spark, root).where("not training"), table, f"{scratch}/none")
+    assert queue().isEmpty() and others() == before
 
 
 def test_each_worker_gets_exactly_the_needed_picks(spark):
@@ -145,3 +156,73 @@ def test_legacy_reports_are_imported_once(spark, scratch):
     assert migration.import_legacy_reports_job(spark, root, history_table=history).count() == 0
     by_phone = migration.import_legacy_reports_job(spark, root, key=["originalEntry.Patient_Phone_Number"])
     assert by_phone.groupBy("Patient_Phone_Number").count().where("count > 1").count() == 0
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_queue_keeps_its_name_and_can_be_emptied(spark, scratch):
+    rows = lambda *names: spark.createDataFrame([(i, f"{n}{i}", "{}", dt.datetime(2026, 1, 1), n) for n in names for i in range(2)],
+                                                "position long, _id string, payload string, queued_at timestamp_ntz, chw_district string")
+    table = f"{scratch}/queues"
+    write_district_queues(rows("", "12", "North"), table)
+    write_district_queues(rows("12").where("position = 1"), table, replaced=rows("North", "South"))
+    left = sorted((r.chw_district, r.position) for r in read_district_queues(spark, table).collect())
+    assert left == [("", 0), ("", 1), ("12", 1)]
+
+
+def test_recent_reports_are_those_of_the_whole_history(spark):
+    root, since = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), dt.datetime(2025, 6, 1)
+    recent = sorted(reports.recent_reports(spark, root, since).collect(), key=str)
+    whole = reports.enriched_reports(spark, root).where(F.col("timestamp") > F.lit(since).cast("timestamp_ntz"))
+    assert recent and recent == sorted(whole.collect(), key=str)
+
+
+def test_the_kept_history_is_joined_without_a_shuffle(spark, scratch):
+    root, folder = data_dir("sf0.001"), f"{scratch}/history"
+    raw, events = scan_raw_reports(spark, root), scan_call_events(spark, root)
+    late = F.col("Report_Date") > F.lit("2025-08-01").cast("timestamp_ntz")
+    # Batches may come in any order, and twice.
+    for batch in (raw.where(late), raw.where(~late), raw.where(late)):
+        history.add_messages(spark, folder, batch)
+    history.add_events(spark, folder, events)
+    expected = sorted(reports.enriched_reports(spark, root).collect(), key=str)
+    with setting(spark, "spark.fieldledger.history", folder):
+        joined = history.unique_reports(spark, folder).join(history.call_flags(spark, folder), "_id", "left")
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+            assert "Exchange" not in plan_of(joined.select("*"))
+        assert sorted(reports.enriched_reports(spark, root).collect(), key=str) == expected
+
+
+def test_an_insert_reads_the_log_in_place(spark):
+    root = data_dir("sf0.001")
+    candidates = migration_ops.legacy_event_candidates(scan_legacy_messages(spark, root))
+    unique = migration_ops.one_per_key(candidates, migration_ops.CANDIDATE_KEY, ["event"])
+    absent = migration_ops.absent_rows(unique, scan_call_events(spark, root), migration_ops.EVENT_KEY, key_bytes=1000)
+    semi = [line for line in plan_of(absent).splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_only_the_newest_upload_is_opened(spark, scratch):
+    stacked = spark.read.parquet(f"{data_dir('sf0.001')}/number_changes.parquet")
+    snapshots.add_snapshot(stacked, f"{scratch}/number_changes.parquet")
+    snapshots.add_snapshot(stacked, f"{scratch}/number_changes.parquet")
+    one, other = (snapshots.newest_snapshot(spark, folder, "number_changes") for folder in (data_dir("sf0.001"), scratch))
+    assert (one.file_name, one.uploaded_at, one.size) == (other.file_name, other.uploaded_at, other.size)
+    assert sorted(one.rows.collect(), key=str) == sorted(other.rows.collect(), key=str)
+    assert other.rows.select(F.input_file_name()).distinct().count() == 1
+    assert "PartitionFilters: [isnotnull(file_name" in plan_of(other.rows)
+
+
+def test_each_window_is_read_from_its_newest_whole_fetch(spark, scratch):
+    # Made-up pages: the second fetch of the first window broke off, the third window never had a whole one.
+    first, second, third = (dt.datetime(2025, 2, d) for d in (3, 10, 17))
+    page = lambda i, since, status, body: (i, "f", since, since + dt.timedelta(7), dt.datetime(2026, 1, 1), status, body)
+    runs = [[page(1, first, 200, "a"), page(2, second, 200, "b"), page(3, third, 502, "c")],
+            [page(4, first, 200, "d"), page(5, first, 0, "e"), page(6, second, 200, "f"), page(7, second, 200, "g"), page(8, third, 0, "h")]]
+    for rows in runs:
+        survey_landing.land_pages(spark.createDataFrame(rows, survey_landing.SURVEY_PAGE), f"{scratch}/pages")
+    pages = survey_landing.newest_pages(spark, f"{scratch}/pages")
+    assert sorted(r.body for r in pages.collect()) == ["a", "c", "f", "g", "h"]
+    assert pages.schema == survey_landing.SURVEY_PAGE

@@ -22,9 +22,11 @@ CASES = [
     (reports.apply_event_flags, reference_sql.REPORT_CALL_FLAGS_SQL),
     (reports.unknown_sender_reports, reference_sql.UNKNOWN_SENDERS_SQL),
     (reports.enrich_reports, reference_sql.ENRICHED_REPORTS_SQL),
+    (reports.enrich_stored_history, reference_sql.ENRICHED_REPORTS_SQL),
     (payments.report_pay_periods, reference_sql.REPORT_PAY_PERIODS_SQL),
     (payments.pay_calendar, reference_sql.PAY_CALENDAR_SQL),
     (payments.worker_period_counts, reference_sql.WORKER_PERIOD_COUNTS_SQL),
+    (payments.with_bonus, reference_sql.PERIOD_BONUSES_SQL),
     (payments.worker_payouts, reference_sql.WORKER_PAYOUTS_SQL),
     (payments.supervisor_payouts, reference_sql.SUPERVISOR_PAYOUTS_SQL),
     (payments.payments_job, reference_sql.ALL_PAYOUTS_SQL),
