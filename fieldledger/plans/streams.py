@@ -10,42 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldledger.config import prepare_session, run_folder
-from fieldledger.operators import surveys
-from fieldledger.operators.enrichment import ENRICHED_COLUMNS
 from fieldledger.streaming import jobs
 
 
-def _state(spark: SparkSession, name: str) -> str:
-    prepare_session(spark)
-    return run_folder(spark, name)
+def _kept(spark: SparkSession, root: str, kept: jobs.KeptTable, name: str) -> DataFrame:
+    state = run_folder(prepare_session(spark), name)
+    jobs.keep_current(spark, root, kept, state)
+    return jobs.current(spark, kept, state)
 
 
 def stream_dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.stream_dedupe_reports(spark, root, _state(spark, "stream_dedupe")).read()
+    return _kept(spark, root, jobs.UNIQUE_REPORTS, "stream_dedupe")
 
 
 def stream_daily_volume(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.stream_daily_volume(spark, root, _state(spark, "stream_volume")).read()
+    return _kept(spark, root, jobs.DAILY_VOLUME, "stream_volume")
 
 
 def stream_event_flags(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.stream_event_flags(spark, root, _state(spark, "stream_flags")).read()
+    return _kept(spark, root, jobs.EVENT_FLAGS, "stream_flags")
 
 
 def stream_worker_month_counts(spark: SparkSession, root: str) -> DataFrame:
-    ids = jobs.stream_worker_month_counts(spark, root, _state(spark, "stream_sender_month")).read()
-    return jobs.worker_month_board(ids)
+    return jobs.worker_month_board(_kept(spark, root, jobs.SENDER_MONTHS, "stream_sender_month"))
 
 
 def stream_call_event_counts(spark: SparkSession, root: str) -> DataFrame:
-    ids = jobs.stream_call_event_counts(spark, root, _state(spark, "stream_hourly_events")).read()
-    return jobs.hourly_event_board(ids)
+    return jobs.hourly_event_board(_kept(spark, root, jobs.HOURLY_EVENTS, "stream_hourly_events"))
 
 
 def stream_survey_responses(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.stream_survey_responses(spark, root, _state(spark, "stream_surveys")).read().select(
-        *surveys.RESPONSE_COLUMNS)
+    state = run_folder(prepare_session(spark), "stream_surveys")
+    jobs.keep_survey_responses(spark, root, state)
+    return jobs.current(spark, jobs.SURVEY_RESPONSES, state)
 
 
 def stream_enrich_reports(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.stream_enrich_reports(spark, root, _state(spark, "stream_enrich")).read().select(*ENRICHED_COLUMNS)
+    state = run_folder(prepare_session(spark), "stream_enrich")
+    jobs.keep_enriched_reports(spark, root, state)
+    return jobs.enriched_now(spark, state)

@@ -1,17 +1,18 @@
 """Streaming jobs that keep derived tables current as rows arrive.
 
 Sources are file streams over the stored tables, read with their declared
-schemas. Each micro-batch adds its own aggregated rows to a ``MergedTable``;
-reading merges them with the same aggregation as the batch query, so the
-table equals the batch result over the whole input regardless of arrival
-order and batch sizes. With ``once`` a job processes what is available and
-stops; otherwise it keeps running.
+schemas. Each micro-batch reduces its own rows and overwrites one folder named
+by its id, so a batch that is replayed after a failure leaves the same files.
+The table is the reduction of all folders, by the same aggregation as the batch
+query, and so equals the batch result whatever the order of arrival. With
+``once`` a job processes what is available and stops; otherwise it keeps running.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,19 @@ from fieldledger.functions.dates import month_start, with_day_first_date
 from fieldledger.operators import cleaning, enrichment, surveys, volume
 from fieldledger.schemas import CALL_EVENT, RAW_REPORT, TABLES
 from fieldledger.sources import snapshots
-from fieldledger.streaming.merged import MergedTable
 
 FAR_FUTURE = dt.datetime(9999, 12, 31)
 
 
+@dataclass(frozen=True)
+class KeptTable:
+    """``reduce`` turns a batch of ``source`` into rows of the table, ``merge`` the rows of all batches into the table."""
+
+    source: str
+    reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+
 def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over ``<root>/<name>.parquet``, a file or a folder of files."""
     reader = spark.readStream.schema(TABLES[name])
@@ -41,31 +50,24 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], state: str, on
         query.awaitTermination()
 
 
-def _maintain(spark: SparkSession, root: str, name: str, state: str, delta: Callable[[DataFrame], DataFrame],
-              merge: Callable[[DataFrame], DataFrame], once: bool, files_per_batch: int | None) -> MergedTable:
-    """Keep ``<state>/table`` current: the merge of every batch's ``delta``."""
-    table = MergedTable(spark, f"{state}/table", merge)
-    _run(stream_source(spark, root, name, files_per_batch), lambda batch, i: table.write(delta(batch), i), state, once)
-    return table
+def _write(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
-def _summed(keys: list[str], value: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+def keep_current(spark: SparkSession, root: str, kept: KeptTable, state: str, once: bool = True,
+                 files_per_batch: int | None = None) -> None:
+    """Run the stream that adds to ``<state>/table``."""
+    _run(stream_source(spark, root, kept.source, files_per_batch),
+         lambda batch, i: _write(kept.reduce(batch), f"{state}/table", i), state, once)
 
 
-def stream_dedupe_reports(spark: SparkSession, root: str, state: str, once: bool = True,
-                          files_per_batch: int | None = None) -> MergedTable:
-    """Unique reports: the earliest copy of each id wins, also when it arrives after a later copy."""
-    return _maintain(spark, root, "rawmessages", state,
-                     lambda batch: cleaning.dedupe_reports(cleaning.normalize_reports(batch)),
-                     cleaning.dedupe_reports, once, files_per_batch)
+def current(spark: SparkSession, kept: KeptTable, state: str) -> DataFrame:
+    """The table as of the batches written so far."""
+    return kept.merge(spark.read.parquet(f"{state}/table").drop("batch"))
 
 
-def stream_daily_volume(spark: SparkSession, root: str, state: str, once: bool = True,
-                        files_per_batch: int | None = None) -> MergedTable:
-    """Messages per day of arrival."""
-    return _maintain(spark, root, "rawmessages", state, volume.daily_counts, _summed(["day"], "messages"), once,
-                     files_per_batch)
+def _summed(keys: list[str], value: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
 def event_flag_rows(events: DataFrame) -> DataFrame:
@@ -80,12 +82,6 @@ def merge_event_flags(flags: DataFrame) -> DataFrame:
                                     F.max("last_event_time").alias("last_event_time"))
 
 
-def stream_event_flags(spark: SparkSession, root: str, state: str, once: bool = True,
-                       files_per_batch: int | None = None) -> MergedTable:
-    """Call flags per report, from the event log."""
-    return _maintain(spark, root, "call_events", state, event_flag_rows, merge_event_flags, once, files_per_batch)
-
-
 def sender_month_ids(raw: DataFrame) -> DataFrame:
     return cleaning.normalize_reports(raw).groupBy(
         "senderPhone", month_start(F.to_date("timestamp")).alias("month"), "_id").agg(
@@ -97,14 +93,6 @@ def worker_month_board(ids: DataFrame) -> DataFrame:
                                                    F.count(F.lit(1)).alias("reports"))
 
 
-def stream_worker_month_counts(spark: SparkSession, root: str, state: str, once: bool = True,
-                               files_per_batch: int | None = None) -> MergedTable:
-    """One row per (sender, month, id) with its message count; ``worker_month_board``
-    reads exact distinct counts from it."""
-    return _maintain(spark, root, "rawmessages", state, sender_month_ids,
-                     _summed(["senderPhone", "month", "_id"], "messages"), once, files_per_batch)
-
-
 def hourly_event_ids(events: DataFrame) -> DataFrame:
     known = events.where(F.col("event_time") != ntz(UNKNOWN_EVENT_TIME))
     return known.groupBy(F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("hour"), "event",
@@ -116,27 +104,28 @@ def hourly_event_board(ids: DataFrame) -> DataFrame:
                                             F.count("_id").alias("reports"))
 
 
-def stream_call_event_counts(spark: SparkSession, root: str, state: str, once: bool = True,
-                             files_per_batch: int | None = None) -> MergedTable:
-    """One row per (hour, event, report id) with its event count, read through ``hourly_event_board``."""
-    return _maintain(spark, root, "call_events", state, hourly_event_ids, _summed(["hour", "event", "_id"], "events"),
-                     once, files_per_batch)
-
+# The earliest copy of each report wins, also when it arrives after a later copy.
+UNIQUE_REPORTS = KeptTable("rawmessages", lambda raw: cleaning.dedupe_reports(cleaning.normalize_reports(raw)),
+                           cleaning.dedupe_reports)
+DAILY_VOLUME = KeptTable("rawmessages", volume.daily_counts, _summed(["day"], "messages"))
+EVENT_FLAGS = KeptTable("call_events", event_flag_rows, merge_event_flags)
+# One row per (sender, month, id) with its messages; ``worker_month_board`` reads exact distinct counts from it.
+SENDER_MONTHS = KeptTable("rawmessages", sender_month_ids, _summed(["senderPhone", "month", "_id"], "messages"))
+# One row per (hour, event, report id) with its events, read through ``hourly_event_board``.
+HOURLY_EVENTS = KeptTable("call_events", hourly_event_ids, _summed(["hour", "event", "_id"], "events"))
+SURVEY_RESPONSES = KeptTable("survey_pages", lambda pages: surveys.ingest_pages(pages, SURVEY_FORM, FAR_FUTURE),
+                             lambda rows: surveys.distinct_responses(rows).select(*surveys.RESPONSE_COLUMNS))
 
-def stream_survey_responses(spark: SparkSession, root: str, state: str, form: str = SURVEY_FORM, once: bool = True,
-                            files_per_batch: int | None = None) -> MergedTable:
-    """Distinct responses of usable pages; pages that cannot be used are
-    written to ``<state>/quarantine/batch=<id>`` with their reason."""
-    table = MergedTable(spark, f"{state}/table",
-                        lambda rows: surveys.distinct_responses(rows).select(*surveys.RESPONSE_COLUMNS))
 
+def keep_survey_responses(spark: SparkSession, root: str, state: str, once: bool = True,
+                          files_per_batch: int | None = None) -> None:
+    """Keep ``SURVEY_RESPONSES`` current; pages that cannot be used go to
+    ``<state>/quarantine``, with their reason."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        surveys.failed_pages(batch, form, FAR_FUTURE).write.mode("overwrite").parquet(
-            f"{state}/quarantine/batch={batch_id:012d}")
-        table.write(surveys.ingest_pages(batch, form, FAR_FUTURE), batch_id)
+        _write(surveys.failed_pages(batch, SURVEY_FORM, FAR_FUTURE), f"{state}/quarantine", batch_id)
+        _write(SURVEY_RESPONSES.reduce(batch), f"{state}/table", batch_id)
 
     _run(stream_source(spark, root, "survey_pages", files_per_batch), run, state, once)
-    return table
 
 
 def _tagged(raw: DataFrame, events: DataFrame) -> DataFrame:
@@ -148,52 +137,47 @@ def _tagged(raw: DataFrame, events: DataFrame) -> DataFrame:
     return raw_side.unionByName(ev_side)
 
 
-def latest_enrichment(rows: DataFrame) -> DataFrame:
-    """Per report, the row of the newest batch that enriched it."""
+def enriched_now(spark: SparkSession, state: str) -> DataFrame:
+    """The enriched table: per report, the row of the newest batch that enriched it."""
     newest = F.max_by(F.struct(*enrichment.ENRICHED_COLUMNS), "batch").alias("r")
-    return rows.groupBy("_id").agg(newest, F.max("batch").alias("batch")).select("r.*", "batch")
+    return spark.read.parquet(f"{state}/table").groupBy("_id").agg(newest).select("r.*")
 
 
-def stream_enrich_reports(spark: SparkSession, root: str, state: str, once: bool = True,
-                          files_per_batch: int | None = None) -> MergedTable:
-    """The enriched report table kept current as reports and events arrive.
+def keep_enriched_reports(spark: SparkSession, root: str, state: str, once: bool = True,
+                          files_per_batch: int | None = None) -> None:
+    """Keep the enriched report table current as reports and events arrive.
 
-    Each batch adds its raw messages to the unique-report table and its
-    events to the flags (also of reports not seen yet), then enriches only
-    the ids it touched. When a newer snapshot file has been uploaded, also
+    Each batch adds its messages to the unique reports and its events to the
+    flags (also of reports not seen yet), then merges and enriches only the
+    reports it touched. When a newer snapshot file has been uploaded, also
     under an old name, every report is enriched again.
     """
-    unique_t = MergedTable(spark, f"{state}/unique_reports", cleaning.dedupe_reports)
-    flags_t = MergedTable(spark, f"{state}/event_flags", merge_event_flags)
-    enriched_t = MergedTable(spark, f"{state}/table", latest_enrichment)
+    reports, flags, files_used = f"{state}/unique_reports", f"{state}/event_flags", f"{state}/files_used"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         raw = batch.where(F.col("kind") == "raw").select("raw.*")
         events = batch.where(F.col("kind") == "event").select("ev.*")
-        unique_t.write(cleaning.dedupe_reports(with_day_first_date(
-            cleaning.normalize_reports(raw), "ogServiceDate", enrichment.TYPED_DATE)), batch_id)
-        flags_t.write(event_flag_rows(events), batch_id)
-        todo = unique_t.read(batch_id)
+        _write(cleaning.dedupe_reports(with_day_first_date(
+            cleaning.normalize_reports(raw), "ogServiceDate", enrichment.TYPED_DATE)), reports, batch_id)
+        _write(event_flag_rows(events), flags, batch_id)
         snaps = snapshots.newest_snapshots(spark, root)
         files = "|".join(f"{name}={s.file_name}@{s.uploaded_at}" for name, s in sorted(snaps.items()))
-        if _files_used(spark, state, enriched_t, batch_id) == files:
-            touched = [spark.read.parquet(t.delta_folder(batch_id)).select("_id") for t in (unique_t, flags_t)]
-            todo = todo.join(touched[0].unionByName(touched[1]).distinct(), "_id", "left_semi")
+        touched = spark.read.parquet(f"{reports}/batch={batch_id}").select("_id").unionByName(
+            spark.read.parquet(f"{flags}/batch={batch_id}").select("_id"))
+
+        def so_far(table: str) -> DataFrame:
+            rows = spark.read.parquet(table).where(F.col("batch") <= batch_id).drop("batch")
+            return rows.join(touched, "_id", "left_semi") if same_files else rows
+
+        before = spark.read.text(files_used).where(F.col("batch") < batch_id) if batch_id else None
+        same_files = before is not None and before.orderBy(F.desc("batch")).first()[0] == files
         roster, ends, changes = snaps["chw_roster"], snaps["end_dates"], snaps["number_changes"]
         rows = enrichment.enrich_reports(
-            todo, snapshots.roster_columns(roster.rows), snapshots.end_date_columns(ends.rows),
-            snapshots.crosswalk_columns(changes.rows), None, flags=flags_t.read(batch_id),
-            roster_bytes=roster.size, end_bytes=ends.size, crosswalk_bytes=changes.size)
-        spark.createDataFrame([(files,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{state}/files_used/batch={batch_id:012d}")
-        enriched_t.write(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+            cleaning.dedupe_reports(so_far(reports)), snapshots.roster_columns(roster.rows),
+            snapshots.end_date_columns(ends.rows), snapshots.crosswalk_columns(changes.rows), None,
+            flags=merge_event_flags(so_far(flags)), roster_bytes=roster.size, end_bytes=ends.size, crosswalk_bytes=changes.size)
+        spark.range(1).select(F.lit(files)).write.mode("overwrite").text(f"{files_used}/batch={batch_id}")
+        _write(rows, f"{state}/table", batch_id)
 
     _run(_tagged(stream_source(spark, root, "rawmessages", files_per_batch),
                  stream_source(spark, root, "call_events", files_per_batch)), run, state, once)
-    return enriched_t
-
-
-def _files_used(spark: SparkSession, state: str, table: MergedTable, batch_id: int) -> str | None:
-    """The snapshot files that the batch before ``batch_id`` was enriched with."""
-    earlier = [b for b in table.batches() if b < batch_id]
-    return spark.read.text(f"{state}/files_used/batch={earlier[-1]:012d}").first()[0] if earlier else None

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fieldledger.plans import reference_sql, reports, surveys
 from fieldledger.schemas import CALL_EVENT, RAW_REPORT, TABLES
 from fieldledger.streaming import jobs
-from fieldledger.streaming.merged import MergedTable
 from sql_compare import data_dir, mismatch
 
 
@@ -25,39 +24,33 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("table,stream,view,batch_sql", [
-    ("rawmessages", jobs.stream_dedupe_reports, None, reference_sql.UNIQUE_REPORTS_SQL),
-    ("rawmessages", jobs.stream_daily_volume, None, reference_sql.NONZERO_DAILY_VOLUME_SQL),
-    ("rawmessages", jobs.stream_worker_month_counts, jobs.worker_month_board, reference_sql.SENDER_MONTHS_SQL),
-    ("call_events", jobs.stream_event_flags, None, reference_sql.EVENT_FLAGS_SQL),
-    ("call_events", jobs.stream_call_event_counts, jobs.hourly_event_board, reference_sql.HOURLY_EVENTS_SQL),
+def _batches(state):
+    return len([f for f in os.listdir(f"{state}/table") if f.startswith("batch=")])
+
+
+@pytest.mark.parametrize("kept,view,batch_sql", [
+    (jobs.UNIQUE_REPORTS, None, reference_sql.UNIQUE_REPORTS_SQL),
+    (jobs.DAILY_VOLUME, None, reference_sql.NONZERO_DAILY_VOLUME_SQL),
+    (jobs.SENDER_MONTHS, jobs.worker_month_board, reference_sql.SENDER_MONTHS_SQL),
+    (jobs.EVENT_FLAGS, None, reference_sql.EVENT_FLAGS_SQL),
+    (jobs.HOURLY_EVENTS, jobs.hourly_event_board, reference_sql.HOURLY_EVENTS_SQL),
 ], ids=["reports", "volume", "months", "flags", "hours"])
-def test_one_file_per_batch_equals_the_batch_result(spark, scratch, table, stream, view, batch_sql):
-    src = data_dir("sf0.001")
-    _split(spark, src, scratch, table, TABLES[table], 4)
-    kept = stream(spark, scratch, os.path.join(scratch, "state"), files_per_batch=1)
-    assert len(kept.batches()) >= 3
-    rows = kept.read() if view is None else view(kept.read())
-    assert mismatch(rows, src, batch_sql) is None
+def test_one_file_per_batch_equals_the_batch_result(spark, scratch, kept, view, batch_sql):
+    src, state = data_dir("sf0.001"), os.path.join(scratch, "state")
+    _split(spark, src, scratch, kept.source, TABLES[kept.source], 4)
+    jobs.keep_current(spark, scratch, kept, state, files_per_batch=1)
+    assert _batches(state) >= 3
+    rows = jobs.current(spark, kept, state)
+    assert mismatch(rows if view is None else view(rows), src, batch_sql) is None
 
 
 def test_survey_stream_keeps_each_response_once(spark, scratch):
-    src = data_dir("sf0.001")
+    src, state = data_dir("sf0.001"), os.path.join(scratch, "state")
     _split(spark, src, scratch, "survey_pages", TABLES["survey_pages"], 4)
-    kept = jobs.stream_survey_responses(spark, scratch, os.path.join(scratch, "state"), files_per_batch=1)
-    assert len(kept.batches()) >= 3
+    jobs.keep_survey_responses(spark, scratch, state, files_per_batch=1)
+    assert _batches(state) >= 3
     # The stream also takes weeks after the time that the batch queries stop at.
-    assert _same(kept.read(), surveys.ingest_survey_pages(spark, src, as_of=jobs.FAR_FUTURE))
-
-
-def test_compaction_and_replayed_batches_change_nothing(spark, scratch):
-    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
-    table = MergedTable(spark, scratch, total, compact_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
-        table.write(spark.createDataFrame([("a", 1), (f"b{batch_id}", 1)], "k string, n long"), batch_id)
-    assert dict(table.read().collect()) == {"a": 7, **{f"b{i}": 1 for i in range(7)}}
-    assert dict(table.read(5).collect())["a"] == 6
-    assert len(table.batches()) < 7
+    assert _same(jobs.current(spark, jobs.SURVEY_RESPONSES, state), surveys.ingest_survey_pages(spark, src, as_of=jobs.FAR_FUTURE))
 
 
 def test_stream_enrichment_with_events_first_and_restart(spark, scratch):
@@ -68,13 +61,13 @@ def test_stream_enrichment_with_events_first_and_restart(spark, scratch):
     _split(spark, src, root, "call_events", CALL_EVENT, 3)
     # A first run sees only events: their flags wait for reports.
     state = os.path.join(scratch, "enrich")
-    jobs.stream_enrich_reports(spark, root, state)
+    jobs.keep_enriched_reports(spark, root, state)
     _split(spark, src, root + "_raw", "rawmessages", RAW_REPORT, 3)
     for f in os.listdir(f"{root}_raw/rawmessages.parquet"):
         if f.endswith(".parquet"):
             os.makedirs(f"{root}/rawmessages.parquet", exist_ok=True)
             os.link(f"{root}_raw/rawmessages.parquet/{f}", f"{root}/rawmessages.parquet/{f}")
     # The restart resumes from the checkpoint and reads only the new files.
-    table = jobs.stream_enrich_reports(spark, root, state, files_per_batch=1)
-    assert len(table.batches()) >= 3
-    assert _same(table.read().drop("batch"), reports.enrich_reports(spark, src))
+    jobs.keep_enriched_reports(spark, root, state, files_per_batch=1)
+    assert _batches(state) >= 4
+    assert _same(jobs.enriched_now(spark, state), reports.enrich_reports(spark, src))
