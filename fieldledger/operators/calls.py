@@ -13,13 +13,16 @@ nor a whole district is ever ranked inside one task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.config import (AS_OF, CALL_LOOKBACK_DAYS, CALL_TARGET, PRACTICE_DISTRICT, PRACTICE_SAMPLE,
-                                PRACTICE_TRAINING_DATE, PRACTICE_WORKER_NAME, SAMPLE_SEED, day, ntz)
+                                PRACTICE_TRAINING_DATE, PRACTICE_WORKER_NAME, SAMPLE_SEED, bounded_broadcast, day, ntz)
 from fieldledger.functions.dates import at_midnight
+from fieldledger.functions.ids import content_id
 from fieldledger.functions.ranking import rank_within, seeded_order
 
 
@@ -110,6 +113,34 @@ def replace_queues(current: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+def payload_text(payload: Column, field: str) -> tuple[Column, Column]:
+    """A text field of a JSON object, and whether the object holds it as a text or null."""
+    value = F.try_variant_get(payload, f"$.{field}", "variant")
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "STRING", F.try_variant_get(payload, f"$.{field}", "string")), F.coalesce(kind.isin("STRING", "VOID"), F.lit(False))
+
+
+def with_report_id(entries: DataFrame) -> DataFrame:
+    """Adds ``_id``, the content id of the queued report by its JSON ``payload``; null if the payload lacks one of its parts."""
+    parsed = entries.withColumn("__json", F.try_parse_json("payload"))
+    fields = {name: payload_text(F.col("__json"), name) for name in ("ogServiceDate", "patientName", "patientPhone", "code")}
+    date, name, phone, code = (text for text, _ in fields.values())
+    whole = reduce(and_, [there for _, there in fields.values()])
+    return parsed.withColumn("_id", F.when(whole, content_id(date, F.upper(name), phone, F.upper(code)))).drop("__json")
+
+
+def settled_entries(entries: DataFrame, events: DataFrame, size: int | None = None) -> DataFrame:
+    """Queued entries, with their ``_id``, whose report was called or refused since, and whether it was ``refused``.
+
+    The practice queue is left alone. Of the event log only events of queued reports are aggregated.
+    """
+    waiting = entries.where((F.col("chw_district") != PRACTICE_DISTRICT) & F.col("_id").isNotNull())
+    ids = bounded_broadcast(waiting.select("_id"), size)
+    settling = events.where(F.col("event").isin("called", "noConsent")).select("event", F.col("record._id").alias("_id"))
+    outcome = settling.join(ids, "_id", "left_semi").groupBy("_id").agg(F.bool_or(F.col("event") == "noConsent").alias("refused"))
+    return waiting.join(outcome, "_id")
+
+
 def queue_outcomes(snapshots: DataFrame) -> DataFrame:
     """Per queue, what became of its entries between copies of all queues.
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fieldledger.config import UNKNOWN_EVENT_TIME, bounded_broadcast, ntz
 from fieldledger.functions.dates import at_midnight, day_first_date, strict_day_month_year
 from fieldledger.operators.cleaning import normalized_fields
+from fieldledger.schemas import CALL_EVENT
 
 CANDIDATE_COLUMNS = ("message_id", "event", "event_time", "record_id", "senderPhone", "timestamp", "ogServiceDate",
                      "patientName", "patientPhone", "code", "updates_code")
@@ -86,10 +87,12 @@ def code_corrections(events: DataFrame) -> DataFrame:
 
 
 def as_log_rows(events: DataFrame) -> DataFrame:
-    """Flat event rows in the nested layout of the event log."""
+    """Flat event rows in the nested layout of the event log. Rows without a column ``updates_code`` update nothing."""
     record = F.struct(F.col("record_id").alias("_id"), *[F.col(c) for c in RECORD_FIELDS])
-    updates = F.when(F.col("updates_code").isNotNull() | (F.col("event") == "called"),
-                     F.struct(F.col("updates_code").alias("code")))
+    updates = F.lit(None).cast(CALL_EVENT["updates"].dataType)
+    if "updates_code" in events.columns:
+        updates = F.when(F.col("updates_code").isNotNull() | (F.col("event") == "called"),
+                         F.struct(F.col("updates_code").alias("code")))
     return events.select("event", "event_time", record.alias("record"), updates.alias("updates"))
 
 

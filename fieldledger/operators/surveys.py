@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.config import AS_OF, CARE_QUESTION, SURVEY_FORM, day, ntz
+from fieldledger.config import AS_OF, CARE_QUESTION, SURVEY_FORM, UNKNOWN_EVENT_TIME, day, ntz
 from fieldledger.functions.dates import visit_date
 from fieldledger.schemas import SURVEY_BODY, SURVEY_HIDDEN_FIELDS, SURVEY_PAGE
 
@@ -148,6 +148,22 @@ def orphans(reports: DataFrame, surveys: DataFrame) -> DataFrame:
     return surveys.join(keys, cond, "left_anti")
 
 
+def survey_only_calls(matched: DataFrame, responses: DataFrame) -> DataFrame:
+    """A ``called`` event for every report that an answered survey matches with its date although the log has no call.
+
+    The call took place when the earliest of its answers was submitted, or at
+    the unknown time if none says. Answers without the visit date may belong
+    to another visit and prove nothing.
+    """
+    calls = matched.where((F.col("match_pass") == 1) & ~F.col("called_app"))
+    submitted = responses.select("token", "submitted_at")
+    record = ("senderPhone", "timestamp", "ogServiceDate", "patientName", "patientPhone", "code")
+    per_report = calls.join(submitted, "token", "left").groupBy("_id").agg(
+        F.min("submitted_at").alias("event_time"), F.min(F.struct(*record)).alias("r"))
+    return per_report.select(F.lit("called").alias("event"), F.coalesce("event_time", ntz(UNKNOWN_EVENT_TIME)).alias("event_time"),
+                             F.col("_id").alias("record_id"), "r.*")
+
+
 # Names of the four key pairs as shown to staff.
 PAIR_NAMES = ("worker", "phone", "name", "code")
 

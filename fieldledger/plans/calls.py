@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import (AS_OF, CALL_LOOKBACK_DAYS, CALL_TARGET, PRACTICE_DISTRICT, as_datetime, prepare_session,
-                                run_folder)
+from fieldledger.config import (AS_OF, CALL_LOOKBACK_DAYS, CALL_TARGET, PRACTICE_DISTRICT, as_datetime, measured_bytes,
+                                prepare_session, run_folder)
 from fieldledger.functions.payload import to_queue_payload
 from fieldledger.operators import calls
 from fieldledger.plans.reports import current_reports, recent_reports
 from fieldledger.sinks.files import materialize
 from fieldledger.sinks.queues import log_queue_sizes, read_district_queues, write_district_queues
-from fieldledger.sources.tables import read_table, scan_call_queues
+from fieldledger.sources.tables import read_table, scan_call_events, scan_call_queues
+
+log = logging.getLogger(__name__)
 
 PICK_COLUMNS = ("_id", "paymentPhone", "chw_district", "serviceDate", "position")
 PRACTICE_COLUMNS = ("_id", "paymentPhone", "workerName", "training_date", "chw_district", "position")
@@ -121,6 +124,27 @@ def replace_district_queues(spark: SparkSession, root: str, as_of: dt.datetime |
                          F.when(F.col("__new"), F.lit("new")).otherwise(F.lit("kept")).alias("source"))
 
 
+def queue_cleanup_job(spark: SparkSession, root: str, queue_table: str | None = None) -> DataFrame:
+    """Take reports that were called or refused since out of the waiting queues.
+
+    Only queues with such entries are written again, without them; one that
+    loses all its entries ends up empty. Without ``queue_table`` this happens
+    in a copy of the stored queues. Returns the removed entries.
+    """
+    work = run_folder(prepare_session(spark), "queue_cleanup")
+    table = queue_table or queue_table_from(spark, root, work)
+    entries = materialize(calls.with_report_id(read_district_queues(spark, table)), f"{work}/entries")
+    place = ["chw_district", "position", "queued_at"]
+    settled = materialize(calls.settled_entries(entries, scan_call_events(spark, root), measured_bytes(entries.select("_id")))
+                          .select(*place, "_id", "refused"), f"{work}/settled")
+    touched = settled.select("chw_district").distinct()
+    left = entries.join(touched, "chw_district", "left_semi").join(settled, place, "left_anti")
+    write_district_queues(left, table, replaced=touched)
+    for row in settled.groupBy("chw_district").count().collect():
+        log.info("removed %s entries from queue %s", row["count"], row["chw_district"])
+    return settled
+
+
 def queue_sizes(spark: SparkSession, root: str, as_of: dt.datetime | None = None, target: float = CALL_TARGET,
                 lookback_days: int = CALL_LOOKBACK_DAYS) -> DataFrame:
     return calls.queue_sizes(call_queue_batch(spark, root, as_of, target, lookback_days))

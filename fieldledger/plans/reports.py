@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.config import (EVENT_NAMES, bounded_broadcast, enriched_table, history_folder, measured_bytes, ntz,
+from fieldledger.config import (EVENT_NAMES, bounded_broadcast, enriched_table, export_folder, history_folder, measured_bytes, ntz,
                                 prepare_session, run_folder, spread)
 from fieldledger.functions.dates import with_day_first_date
+from fieldledger.functions.pseudonyms import keyed_stand_in
 from fieldledger.operators import cleaning, enrichment
-from fieldledger.sinks.files import materialize
+from fieldledger.sinks.files import export_csv, materialize
 from fieldledger.sources import history, snapshots
 from fieldledger.sources.tables import scan_call_events, scan_raw_reports
 
@@ -106,12 +107,17 @@ def enriched_reports(spark: SparkSession, root: str, keep_status: bool = False,
     ``known_before`` leaves out messages and files that arrived later."""
     inp = enrichment_inputs(spark, root, known_before)
     kept = history_folder(spark)
+    flags = None if kept is None else history.call_flags(spark, kept)
+    return enriched_from(inp, unique_reports(spark, inp, known_before), flags=flags, keep_status=keep_status)
+
+
+def unique_reports(spark: SparkSession, inp: EnrichmentInputs, known_before: dt.datetime | None = None) -> DataFrame:
+    """Every report once with its typed date parsed, from the history by content id if the session names one."""
+    kept = history_folder(spark)
     if kept is None:
-        return _enriched(inp, cleaning.dedupe_reports(_with_typed_date(inp.raw)), keep_status=keep_status)
+        return cleaning.dedupe_reports(_with_typed_date(inp.raw))
     unique = history.unique_reports(spark, kept)
-    if known_before is not None:
-        unique = unique.where(F.col("timestamp") < ntz(known_before))
-    return _enriched(inp, unique, flags=history.call_flags(spark, kept), keep_status=keep_status)
+    return unique if known_before is None else unique.where(F.col("timestamp") < ntz(known_before))
 
 
 def _with_typed_date(raw: DataFrame) -> DataFrame:
@@ -120,7 +126,8 @@ def _with_typed_date(raw: DataFrame) -> DataFrame:
     return with_day_first_date(cleaning.normalize_reports(dealt), "ogServiceDate", enrichment.TYPED_DATE)
 
 
-def _enriched(inp: EnrichmentInputs, unique: DataFrame, flags: DataFrame | None = None, keep_status: bool = False) -> DataFrame:
+def enriched_from(inp: EnrichmentInputs, unique: DataFrame, flags: DataFrame | None = None, keep_status: bool = False) -> DataFrame:
+    """Unique reports enriched with the given inputs, with call flags from ``flags`` or else from the inputs' events."""
     return enrichment.enrich_reports(unique, inp.roster, inp.end_dates, inp.crosswalk, inp.events, flags=flags,
                                      roster_bytes=inp.roster_bytes, end_bytes=inp.end_bytes,
                                      crosswalk_bytes=inp.crosswalk_bytes, keep_status=keep_status)
@@ -159,7 +166,7 @@ def recent_reports(spark: SparkSession, root: str, since: dt.datetime) -> DataFr
     earlier = cleaning.normalize_reports(inp.raw.where(F.col("Report_Date") <= ntz(since)))
     ids = bounded_broadcast(recent.select("_id"), size)
     events = inp.events.join(ids, inp.events["record._id"] == ids["_id"], "left_semi")
-    return _enriched(inp, cleaning.first_received(recent, earlier, size), flags=enrichment.event_flags(events))
+    return enriched_from(inp, cleaning.first_received(recent, earlier, size), flags=enrichment.event_flags(events))
 
 
 def store_history(spark: SparkSession, root: str, folder: str) -> None:
@@ -169,11 +176,31 @@ def store_history(spark: SparkSession, root: str, folder: str) -> None:
     history.add_events(spark, folder, scan_call_events(spark, root))
 
 
+def research_export_job(spark: SparkSession, root: str, secret: str = "change-me") -> DataFrame:
+    """The reports for researchers, without names and phone numbers, exported as ``research``.
+
+    Equal numbers get equal stand-ins, which depend on ``secret``, so visits of
+    one patient or worker can be linked but not traced back. A code that is
+    not a single letter may be typed text that names someone, and is left out.
+    """
+    reports = current_reports(spark, root)
+    stand_in = lambda column: keyed_stand_in(column, secret)
+    phone = F.when(F.col("patientPhone") != "", F.col("patientPhone"))
+    rows = reports.select(
+        stand_in(F.col("_id")).alias("report_id"), stand_in(F.col("paymentPhone")).alias("worker_id"),
+        stand_in(F.col("phone_ps").cast("string")).alias("supervisor_id"), stand_in(phone).alias("patient_id"),
+        F.when(F.col("code").rlike(r"^[A-Z]\z"), F.col("code")).alias("code"), "treat", "chw_district", "training_date", "serviceDate",
+        F.to_date("timestamp").alias("reported_on"), "training", "invalid", *EVENT_NAMES)
+    stored = materialize(rows, f"{run_folder(spark, 'research')}/reports")
+    export_csv(stored, export_folder(spark), "research")
+    return stored
+
+
 def enrich_stored_history(spark: SparkSession, root: str) -> DataFrame:
     """The enriched reports from a history kept by content id, which is joined without a shuffle."""
     folder = f"{run_folder(spark, 'history')}"
     store_history(spark, root, folder)
-    return _enriched(enrichment_inputs(spark, root), history.unique_reports(spark, folder), flags=history.call_flags(spark, folder))
+    return enriched_from(enrichment_inputs(spark, root), history.unique_reports(spark, folder), flags=history.call_flags(spark, folder))
 
 
 def repair_service_date(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,16 @@ from fieldledger.config import AS_OF, SURVEY_FORM, SURVEY_REPORT_WEEKS, SURVEY_S
     export_folder, prepare_session, run_folder, survey_folder
 from fieldledger.operators import payments, surveys
 from fieldledger.operators.enrichment import ENRICHED_COLUMNS
+from fieldledger.operators.migration import as_log_rows
+from fieldledger.plans.migration import absent
 from fieldledger.plans.reports import current_reports, enrich_reports, enriched_reports
+from fieldledger.schemas import CALL_EVENT
 from fieldledger.sinks.files import export_csv, materialize
 from fieldledger.sources.survey_fetch import Fetch, fetch_since, numbered_pages
 from fieldledger.sources.survey_landing import current_pages, land_pages, newest_pages
-from fieldledger.sources.tables import scan_survey_pages
+from fieldledger.sources.tables import scan_call_events, scan_survey_pages
+
+log = logging.getLogger(__name__)
 
 RECONCILE_COLUMNS = ("_id", "senderPhone", "paymentPhone", "patientName", "patientPhone", "code", "serviceDate",
                      "called_app", "called_typeform", "provided_care", "visitdate", "match_pass")
@@ -168,3 +174,21 @@ def survey_orphan_suggestions(spark: SparkSession, root: str, as_of: dt.datetime
     reports = surveys.filter_recent(enrich_reports(spark, root), when, weeks)
     clean = surveys.clean_survey(ingest_survey_pages(spark, root, as_of=when))
     return surveys.suggest_reports(materialize(surveys.orphans(reports, clean), f"{work}/orphans"), reports)
+
+
+def survey_calls_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None, log_table: str | None = None) -> DataFrame:
+    """Enter calls that only the survey knows of in the event log, so that those patients are not called again.
+
+    ``log_table`` is the event-log folder to append to; without one the new
+    rows go to a folder of this run. Reports that already have a called event
+    there are skipped, so a rerun inserts nothing. Returns the inserted rows.
+    """
+    when, work = as_datetime(as_of, AS_OF), run_folder(prepare_session(spark), "survey_calls")
+    responses = materialize(ingest_survey_pages(spark, root, as_of=when), f"{work}/responses")
+    reports = surveys.filter_recent(current_reports(spark, root), when, SURVEY_REPORT_WEEKS)
+    calls = surveys.survey_only_calls(reconciled(reports, surveys.clean_survey(responses)), responses)
+    event_log = scan_call_events(spark, root) if log_table is None else spark.read.schema(CALL_EVENT).parquet(log_table)
+    staged = absent(calls, ("event", "record_id"), calls.columns, event_log, ("event", "record._id"), work)
+    as_log_rows(staged).write.mode("append").parquet(log_table or f"{work}/call_events")
+    log.info("survey calls: %s events added", staged.count())
+    return staged
