@@ -240,17 +240,21 @@ def _crowded_links(spark: SparkSession, texts: DataFrame, turned: DataFrame, joi
             .groupBy(*run, "low", "high").applyInArrow(_linked(percent), "a long, b long"))
 
 
-def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                          among: DataFrame | None = None) -> DataFrame:
     """Group documents linked by similar shingle sets: docs (doc_id, text) -> (doc_id, n_shingles, component_id).
 
     Two documents are linked when their sets of ``shingle_words``-word shingles overlap in at least ``percent`` percent
     of their union. component_id is the smallest doc_id reachable over links. Null and empty texts have no shingles and
     stay alone, a text of fewer words is one shingle, exact copies share a group, an empty table gives an empty result.
     doc_id must be a unique long; rows with a null doc_id stay alone, with a null component_id. Other columns are ignored.
+    With ``among``, only documents whose doc_id it has take part; texts are not moved for that, only their signatures.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(spark, texts.mapInArrow(
-        _signed(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, signature binary"), "signatures")
+    signed = texts.mapInArrow(_signed(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+    if among is not None:
+        signed = signed.join(among.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "left_semi")
+    signed = stored(spark, signed, "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     heads = stored(spark, signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                    .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "sets")
