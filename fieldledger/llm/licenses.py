@@ -94,8 +94,25 @@ NOTICES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
         "permit persons to whom the Software is furnished to do so",
     ],
+    "Unlicense": ["This is [free and unencumbered software] released into the public domain."],
 }
 
+#: Names by which short notices call a license.
+SHORT_NAMES = {
+    "MIT": ["MIT"], "ISC": ["ISC"], "0BSD": ["0BSD"], "Unlicense": ["Unlicense"], "CC0-1.0": ["CC0 1.0"],
+    "BSD-2-Clause": ["BSD 2-Clause"], "BSD-3-Clause": ["BSD 3-Clause"], "BSD-4-Clause": ["BSD 4-Clause"],
+    "Apache-2.0": ["Apache 2.0", "Apache License 2.0", "Apache License, Version 2.0"], "MPL-2.0": ["MPL 2.0", "Mozilla Public License 2.0"],
+    "GPL-2.0": ["GPL 2.0", "GPLv2"], "GPL-3.0": ["GPL 3.0", "GPLv3"], "AGPL-3.0": ["AGPL 3.0", "AGPLv3"],
+    "LGPL-2.1": ["LGPL 2.1", "LGPLv2.1"], "LGPL-3.0": ["LGPL 3.0", "LGPLv3"],
+}
+#: Short notices; every word must match.
+SHORT_NOTICES = ("SPDX-License-Identifier: {}", "License: {}", "{} licensed", "licensed under {}", "licensed under the {}", "under the {} license")
+CREATIVE_COMMONS = [(kind, version) for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")]
+for _license, _names in SHORT_NAMES.items():
+    NOTICES[_license] += [f"[{notice.format(name)}]" for name in _names for notice in SHORT_NOTICES]
+for _kind, _version in CREATIVE_COMMONS:
+    NOTICES.setdefault(f"CC-{_kind}-{_version}", []).append(f"[CC {_kind} {_version}]")
+
 
 def _in_order(places: list[int]) -> list[int]:
     """Indexes of a longest increasing subsequence."""
@@ -174,9 +191,12 @@ def _scanned(notices: dict[str, list[str]], least_coverage: float):
         hashes, at = word_hashes(*text_bytes(pa.array(texts)), NOT_WORDS)
         patterns = [(name, hashes[a:b].tolist(), distinct(hashes[a:b]), _keys(text)) for name, text, a, b in zip(names, texts, at, at[1:])]
 
-        def scan(words: np.ndarray) -> list[dict]:
+        def scan(words: np.ndarray, known: np.ndarray) -> list[dict]:
             found: dict = {}
+            present = set(words[known].tolist())
             for name, notice, vocabulary, keys in patterns:
+                if not all(notice[j] in present for a, b in keys for j in range(a, b)):
+                    continue
                 least = max(1, int(np.ceil(least_coverage * len(notice))))
                 if len(words) < least:
                     continue
@@ -202,8 +222,8 @@ def _scanned(notices: dict[str, list[str]], least_coverage: float):
             for first, last in text_runs(offsets):
                 cut = offsets[first:last + 1]
                 words, at_word = word_hashes(data[cut[0]:cut[-1]], cut - cut[0], NOT_WORDS)
-                near = np.r_[0, np.cumsum(np.isin(words, every))]
-                rows += [scan(words[a:b]) if near[b] > near[a] else [] for a, b in zip(at_word, at_word[1:])]
+                known = np.isin(words, every)
+                rows += [scan(words[a:b], known[a:b]) if known[a:b].any() else [] for a, b in zip(at_word, at_word[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "notices"])
     return run
 

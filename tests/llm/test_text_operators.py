@@ -148,8 +148,11 @@ def test_license_notices_are_found_whole_and_changed(spark):
 @pytest.mark.parametrize("text, license", [
     ("Released under the BSD License", None), ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
     ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
-    ("Licensed under CC BY-ND 4.0.", None), ("Licensed under CC BY-NC-ND 4.0.", None), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
-    ("Licensed under the Apache License, Version 1.1.", None), ("It is licensed under the GNU General Public License, version 2.", "GPL-2.0")])
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Licensed under the Apache License 2.0", "Apache-2.0"), ("This project is MIT licensed.", "MIT"), ("License: MIT", "MIT"),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"), ("Photo: CC BY-SA 3.0", "CC-BY-SA-3.0"), ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("a license from MIT", None),
+    ("SPDX-License-Identifier: GPL-1.0", None), ("Licensed under the Apache License, Version 1.1.", None), ("It is licensed under the GNU General Public License, version 2.", "GPL-2.0")])
 def test_license_names_variants_and_versions_must_match(text, license):
     batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
     found = next(_scanned(NOTICES, LEAST_COVERAGE)(iter([batch])))["notices"][0].as_py()
