@@ -1,12 +1,13 @@
-"""Language-model scores of whole texts by a weighted backoff automaton over word pairs.
+"""Language-model scores of whole texts by a weighted backoff automaton over n-grams of up to ORDER words.
 
-States are the words seen in training and one root. The arc from state h over word w has the smoothed weight
-(c(hw) + m P(w)) / (c(h) + m), where c counts training text, m is ``prior`` and P(w) is the root's own smoothed word
-weight. A word that never followed h has no arc: the failure arc, of weight m / (c(h) + m), leads to the root, whose arc
-for the word is taken instead. Each text is read once from left to right, the state being the word before.
+States are the word sequences of up to ORDER - 1 words seen in training, the empty one being the root. The arc from state h
+over word w has the smoothed weight (c(hw) + m P(w | h')) / (c(h) + m), where c counts training text, m is the prior of that
+length and h' is h without its first word. A word that never followed h has no arc: the failure arc, of weight m / (c(h) + m),
+leads to h', and so on word by word down to the root, which has a smoothed arc for any word. Each text is read once from left
+to right, the state being the longest known sequence before the word.
 
 The automaton grows with the corpus, so no task holds all of it. Texts are dealt into blocks by doc_id. A block asks for
-the counts of its own distinct words and pairs, and each share of the hash space adds up the training counts of all
+the counts of its own distinct n-grams, and each share of the hash space adds up the training counts of all
 blocks and answers each block, so frequent words cost one number per block. A block then holds the part of the automaton
 that its own texts can reach.
 """
@@ -23,11 +24,15 @@ from pyspark.sql import functions as F
 from fieldledger.llm.words import distinct, mix, text_bytes, text_runs, word_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)
-#: Weight of the word distribution in every state, in words of training text.
-PRIOR = 1000.0
+ORDER = 3
+#: Weight of the next shorter history in states of one word, two words and so on, in words of training text.
+PRIORS = (1000.0, 10.0)
+#: Longer n-grams have hashes of 48 bits, which halves what blocks exchange: of a trillion distinct ones, one in 300 shares its
+#: count with another.
+GRAM_SHIFT = np.uint64(16)
 
-_COUNTS = "share long, block long, words long, pairs long, keys binary, counts binary"
-_TOTALS = "block long, share long, words long, tokens long, vocabulary long, totals binary"
+_COUNTS = "share long, block long, sizes array<long>, keys binary, counts binary"
+_TOTALS = "block long, share long, sizes array<long>, tokens long, vocabulary long, totals binary"
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,47 +47,59 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.r_[0, np.cumsum(np.concatenate(lengths))]
 
 
-def _pairs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The hash of each token with the one before it; a text's first token, which has none before it, gives 0."""
-    pairs = np.zeros(len(tokens), np.uint64)
-    pairs[1:] = mix(tokens[:-1] * np.uint64(3) + tokens[1:])
-    pairs[offsets[:-1]] = 0
-    return pairs
+def _grams(tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """For each length up to ORDER, the hash of the token with those before it, 0 where its text has too few before it."""
+    found, gram = [tokens], tokens
+    for n in range(2, ORDER + 1):
+        longer = np.zeros(len(tokens), np.uint64)
+        longer[1:] = mix(gram[:-1] * np.uint64(2 * n - 1) + tokens[1:])
+        for k in range(n - 1):
+            early = offsets[:-1] + k
+            longer[early[early < offsets[1:]]] = 0
+        gram = longer
+        found.append(gram >> GRAM_SHIFT)
+    return found
 
 
-def _share_ends(keys: np.ndarray, shares: int) -> np.ndarray:
+def _share_ends(keys: np.ndarray, shares: int, bits: int) -> np.ndarray:
     """Where each of the equal shares of the hash space ends among sorted keys."""
-    return np.r_[0, np.searchsorted(keys, [np.uint64(2**64 * k // shares) for k in range(1, shares)]), len(keys)]
+    return np.r_[0, np.searchsorted(keys, [np.uint64(2**bits * k // shares) for k in range(1, shares)]), len(keys)]
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as the byte planes of their differences, of which the upper ones are mostly 0 and compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """The byte planes of 64-bit numbers, of which the upper ones are mostly 0 and compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _parts(column: pa.ChunkedArray, sizes: list[list[int]], width: int) -> list[list[bytes]]:
+    """The bytes of each order in each row, ``width`` for every gram."""
+    return [[data[width * a:width * b] for a, b in zip(ends, ends[1:])]
+            for data, ends in zip((v.as_py() for v in column), (np.r_[0, np.cumsum(n)].tolist() for n in sizes))]
 
 
 def _asked(shares: int):
     def run(table: pa.Table) -> pa.Table:
         tokens, offsets = _tokens(table["text"])
         training = np.repeat(~table["held_out"].to_numpy(), np.diff(offsets))
-        found = []
-        for of in (tokens, _pairs(tokens, offsets)):
+        sizes, all_keys, all_counts = [], [[] for _ in range(shares)], [[] for _ in range(shares)]
+        for n, of in enumerate(_grams(tokens, offsets)):
             keys = distinct(of)
             counts = np.zeros(len(keys), np.uint32)
             seen = np.sort(of[training])
             edges = np.flatnonzero(np.r_[True, seen[1:] != seen[:-1]][:len(seen)])
             counts[np.searchsorted(keys, seen[edges])] = np.diff(np.r_[edges, len(seen)])
-            found.append((keys, counts, _share_ends(keys, shares)))
-        (words, word_counts, w), (pairs, pair_counts, p) = found
-        block = table["block"][0].as_py()
+            ends = _share_ends(keys, shares, 64 - int(GRAM_SHIFT) if n else 64)
+            sizes.append(np.diff(ends))
+            for k, (i, j) in enumerate(zip(ends, ends[1:])):
+                all_keys[k].append(_packed(np.diff(keys[i:j], prepend=np.uint64(0))))
+                all_counts[k].append(counts[i:j].tobytes())
         return pa.table({
-            "share": np.arange(shares), "block": np.full(shares, block), "words": np.diff(w), "pairs": np.diff(p),
-            "keys": pa.array([_packed(words[w[k]:w[k + 1]]) + _packed(pairs[p[k]:p[k + 1]]) for k in range(shares)], pa.binary()),
-            "counts": pa.array([np.r_[word_counts[w[k]:w[k + 1]], pair_counts[p[k]:p[k + 1]]].tobytes() for k in range(shares)], pa.binary())})
+            "share": np.arange(shares), "block": np.full(shares, table["block"][0].as_py()), "sizes": pa.array(np.stack(sizes, axis=1).tolist(), pa.list_(pa.int64())),
+            "keys": pa.array(map(b"".join, all_keys), pa.binary()), "counts": pa.array(map(b"".join, all_counts), pa.binary())})
     return run
 
 
@@ -96,42 +113,46 @@ def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.nd
 
 
 def _answered(table: pa.Table) -> pa.Table:
-    words = table["words"].to_pylist()
-    keys = [k.as_py() for k in table["keys"]]
-    counts = [np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]]
-    of_words, vocabulary = _added([_unpacked(k[:8 * n]) for k, n in zip(keys, words)], [c[:n] for c, n in zip(counts, words)])
-    of_pairs, _ = _added([_unpacked(k[8 * n:]) for k, n in zip(keys, words)], [c[n:] for c, n in zip(counts, words)])
-    n = table.num_rows
+    sizes = table["sizes"].to_pylist()
+    keys, counts = _parts(table["keys"], sizes, 8), _parts(table["counts"], sizes, 4)
+    answers = [b""] * table.num_rows
+    for n in range(ORDER):
+        of_blocks, totals = _added([np.cumsum(_unpacked(k[n]), dtype=np.uint64) for k in keys], [np.frombuffer(c[n], np.uint32) for c in counts])
+        answers = [a + _packed(t) for a, t in zip(answers, of_blocks)]
+        if n == 0:
+            tokens, vocabulary = totals.sum(), (totals > 0).sum()
     return pa.table({
-        "block": table["block"], "share": table["share"], "words": table["words"],
-        "tokens": np.full(n, vocabulary.sum()), "vocabulary": np.full(n, (vocabulary > 0).sum()),
-        "totals": pa.array([np.concatenate(x).tobytes() for x in zip(of_words, of_pairs)], pa.binary())})
+        "block": table["block"], "share": table["share"], "sizes": table["sizes"], "tokens": np.full(len(sizes), tokens),
+        "vocabulary": np.full(len(sizes), vocabulary), "totals": pa.array(answers, pa.binary())})
 
 
-def _scored(prior: float):
+def _scored(priors: tuple[float, ...]):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("share")
-        split = [(np.frombuffer(t.as_py(), np.int64), n) for t, n in zip(answers["totals"], answers["words"].to_pylist())]
+        totals = _parts(answers["totals"], answers["sizes"].to_pylist(), 8)
         tokens, offsets = _tokens(table["text"])
-        pairs = _pairs(tokens, offsets)
-        word_totals = np.concatenate([t[:n] for t, n in split])
-        pair_totals = np.concatenate([t[n:] for t, n in split])
-        c = word_totals[np.searchsorted(distinct(tokens), tokens)]
-        c_pair = pair_totals[np.searchsorted(distinct(pairs), pairs)].astype(float)
         n, v = answers["tokens"].to_numpy().sum(), answers["vocabulary"].to_numpy().sum()
-        root = (c + 0.1) / (n + 0.1 * (v + 1))
-        state = np.r_[0, c[:-1]].astype(float)
-        state[offsets[:-1]] = c_pair[offsets[:-1]] = 0
-        weight = (c_pair + prior * root) / (state + prior)
         add = lambda x: np.add.reduceat(x, offsets[:-1])
+        for order, of in enumerate(_grams(tokens, offsets)):
+            count = np.concatenate([_unpacked(t[order]) for t in totals])[np.searchsorted(distinct(of), of)].astype(float)
+            if order == 0:
+                known, root = add((count > 0).astype(np.int64)), (count + 0.1) / (n + 0.1 * (v + 1))
+                weight = root
+            else:
+                count[of == 0] = 0
+                # The state is the history before the token; without one, or if it was never met, the shorter one decides.
+                state = np.r_[0, history[:-1]]
+                state[offsets[:-1]] = 0
+                weight = (count + priors[order - 1] * weight) / (state + priors[order - 1])
+            history = count
         return pa.table({
-            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": np.diff(offsets),
-            "n_known": add((c > 0).astype(np.int64)), "train_tokens": np.full(table.num_rows, n),
-            "base_score": add(np.log10(root)), "score": add(np.log10(weight))})
+            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": np.diff(offsets), "n_known": known,
+            "train_tokens": np.full(table.num_rows, n), "base_score": add(np.log10(root)), "score": add(np.log10(weight))})
     return run
 
 
-def language_model_scores(docs: DataFrame, held_out, blocks: int | None = None, prior: float = PRIOR) -> DataFrame:
+def language_model_scores(docs: DataFrame, held_out, blocks: int | None = None, shares: int | None = None,
+                          priors: tuple[float, ...] = PRIORS) -> DataFrame:
     """Log10 probabilities of all texts under a model of those not held out.
 
     docs (doc_id, text) -> (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), one row per input row.
@@ -139,13 +160,14 @@ def language_model_scores(docs: DataFrame, held_out, blocks: int | None = None,
     alone. A null or empty text is its end token; a null ``held_out`` counts as held out; repeated rows count as often as
     they occur; an empty table gives an empty result. Other columns are ignored. ``blocks`` sets how many parts the
     corpus is read in, by default the session's number of shuffle partitions; a task holds the texts of one block.
+    ``shares`` sets how many tasks add up counts, by default as many; fewer mean fewer and larger messages.
     """
     n = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text",
                         F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("block"))
-    counts = texts.groupBy("block").applyInArrow(_asked(n), _COUNTS)
+    counts = texts.groupBy("block").applyInArrow(_asked(shares or n), _COUNTS)
     totals = counts.groupBy("share").applyInArrow(_answered, _TOTALS)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _scored(prior), f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+        _scored(priors), f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                         "base_score double, score double")

@@ -13,7 +13,7 @@ from fieldledger.llm.decontamination import benchmark_hits
 from fieldledger.llm.licenses import LEAST_COVERAGE, NOTICES, TELLING, _scanned, _terms, align, license_notices
 from fieldledger.llm.line_dedup import drop_shared_lines
 from fieldledger.llm.near_duplicates import near_duplicate_groups
-from fieldledger.llm.scoring import PRIOR, language_model_scores
+from fieldledger.llm.scoring import PRIORS, language_model_scores
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 SCHEMA = "doc_id long, text string, dropped string, block long"
@@ -82,16 +82,18 @@ def test_an_original_joins_thousands_of_copies_unlike_each_other(spark):
 def test_scores_match_a_plain_model(docs, no_docs):
     tokens = {k: words(t) + [None] for k, t in TEXTS.items()}
     training = [t for k, t in tokens.items() if k % 5]
-    single, double = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
+    single, double, triple = (Counter(tuple(t[i:i + k]) for t in training for i in range(len(t) - k + 1)) for k in (1, 2, 3))
     n, v = sum(single.values()), len(single)
-    root = lambda w: (single[w] + 0.1) / (n + 0.1 * (v + 1))
-    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") % 5 == 0, blocks=4).collect()}
+    root = lambda w: (single[w,] + 0.1) / (n + 0.1 * (v + 1))
+    after_one = lambda h, w: (double[h, w] + PRIORS[0] * root(w)) / (single[h,] + PRIORS[0])
+    after_two = lambda g, h, w: (triple[g, h, w] + PRIORS[1] * after_one(h, w)) / (double[g, h] + PRIORS[1])
+    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") % 5 == 0, blocks=4, shares=3).collect()}
     assert set(got) == set(tokens)
     for k, t in tokens.items():
-        pairs = sum(log10((double[h, w] + PRIOR * root(w)) / (single[h] + PRIOR)) for h, w in zip(t, t[1:]))
-        assert got[k].score == pytest.approx(log10(root(t[0])) + pairs)
+        weights = [root(t[0]), *map(after_one, t[:1], t[1:]), *map(after_two, t, t[1:], t[2:])]
+        assert got[k].score == pytest.approx(sum(map(log10, weights)))
         assert got[k].base_score == pytest.approx(sum(log10(root(w)) for w in t))
-        assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(t), sum(single[w] > 0 for w in t), n)
+        assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(t), sum(single[w,] > 0 for w in t), n)
     assert language_model_scores(no_docs, F.lit(False)).count() == 0
 
 
