@@ -55,4 +55,4 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 10, least_documents: i
     text = F.when(F.col("dropped").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(kept)
     return whole.withColumn("lines", split).select(
         *[text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in other],
-        F.size("lines").cast("long").alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.size("lines").cast("long").alias("n_lines"), F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"))
