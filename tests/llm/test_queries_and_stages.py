@@ -1,4 +1,4 @@
-"""What the queries return, compared with plain Python, and the stages of the corpus pipeline on planted copies."""
+"""What the queries return, compared with plain Python, and the stages from documents to token ids on planted copies."""
 
 import hashlib
 import os
