@@ -155,18 +155,23 @@ def recent_reports(spark: SparkSession, root: str, since: dt.datetime) -> DataFr
 
     Of older messages only the content ids are computed, and only those seen
     again since are kept, to tell re-sends from new reports. Of the event log
-    only events of the recent reports are aggregated.
+    only events of the recent reports are aggregated. The result is written,
+    since counting, ranking and picking each read it.
     """
-    if enriched_table(spark) or history_folder(spark):
+    work = run_folder(spark, "recent")
+    if enriched_table(spark):
         return current_reports(spark, root).where(F.col("timestamp") > ntz(since))
+    if history_folder(spark):
+        return materialize(enriched_reports(spark, root).where(F.col("timestamp") > ntz(since)), f"{work}/enriched")
     inp = enrichment_inputs(spark, root)
     recent = materialize(cleaning.dedupe_reports(_with_typed_date(inp.raw.where(F.col("Report_Date") > ntz(since)))),
-                         f"{run_folder(spark, 'recent')}/reports")
+                         f"{work}/reports")
     size = measured_bytes(recent.select("_id"))
     earlier = cleaning.normalize_reports(inp.raw.where(F.col("Report_Date") <= ntz(since)))
     ids = bounded_broadcast(recent.select("_id"), size)
     events = inp.events.join(ids, inp.events["record._id"] == ids["_id"], "left_semi")
-    return enriched_from(inp, cleaning.first_received(recent, earlier, size), flags=enrichment.event_flags(events))
+    enriched = enriched_from(inp, cleaning.first_received(recent, earlier, size), flags=enrichment.event_flags(events))
+    return materialize(enriched, f"{work}/enriched")
 
 
 def store_history(spark: SparkSession, root: str, folder: str) -> None:
