@@ -9,8 +9,8 @@
    looks similar enough becomes a candidate.
 4. Each candidate is first checked against a hub, the smallest id seen around it. Pairs whose ends the hubs have not
    joined are then checked one by one, except those of step 5.
-5. Where a crowded run was cut into regions, similar rows may have been parted. There, all rows that share LEAST_DEPTH bytes and are not yet
-   in one group are compared by their full shingle sets, block by block, so crowded places are searched as well as others.
+5. Where a crowded run was cut into regions, similar rows may have been parted. There, all rows that share the least prefix and are
+   not yet in one group are compared by their full shingle sets, block by block, so crowded places are searched as well as others.
 """
 
 from __future__ import annotations
@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from fieldledger.llm.components import components, stored
 from fieldledger.llm.words import mix, shingle_sets
 
-ORDERS = 12
-STEP = 8
-WIDTH = ORDERS * STEP
-#: A region shares at least this many signature bytes; two documents of similarity 0.85 share them in at least one of
-#: the orders with a probability of 0.99999.
-LEAST_DEPTH = 3
+#: Hash functions of a signature.
+WIDTH = 96
+#: How many sorted orders there are if a region shares at least so many signature bytes. In each case, two documents of
+#: similarity 0.85 share them in at least one of the orders with a probability of 0.99999.
+ORDERS = {3: 12, 4: 16, 5: 24}
 REGION = 64
 #: Rows on either side that a row meets across the border of its region.
 BESIDE = 8
@@ -68,7 +67,15 @@ def _signed(shingle_words: int):
     return run
 
 
-def regions(shared: np.ndarray) -> np.ndarray:
+def least_depth(sets: int) -> int:
+    """How many bytes a region shares at least: so many that among ``sets`` unrelated sets a run has a few rows.
+
+    With a fixed depth, runs of unrelated rows would grow with the table, and their comparisons with its square.
+    """
+    return next((depth for depth in ORDERS if 256 ** depth * REGION // 8 >= sets), max(ORDERS))
+
+
+def regions(shared: np.ndarray, least_shared: int) -> np.ndarray:
     """A region number for each sorted row; ``shared[i]`` is the length of the prefix that rows i and i + 1 share.
 
     Rows that even a whole signature cannot part into runs of REGION rows get consecutive runs: their sets are equal but for
@@ -76,7 +83,7 @@ def regions(shared: np.ndarray) -> np.ndarray:
     """
     n = len(shared) + 1
     number = np.full(n, -1)
-    for depth in range(LEAST_DEPTH, WIDTH + 1):
+    for depth in range(least_shared, WIDTH + 1):
         run = np.r_[0, np.cumsum(shared < depth)]
         small = (np.bincount(run)[run] <= REGION) & (number < 0)
         number[small] = np.searchsorted(run, run[small])
@@ -87,13 +94,14 @@ def regions(shared: np.ndarray) -> np.ndarray:
     return number
 
 
-def candidates(signatures: np.ndarray, order: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def candidates(signatures: np.ndarray, order: np.ndarray, least: float,
+               least_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(left row, right row, region, whether cut from a crowded run) of rows in one region whose signatures agree in a
     share of at least ``least``."""
     same = signatures[1:] == signatures[:-1]
     shared = np.where(same.all(axis=1), WIDTH, same.argmin(axis=1))
     shared[order[1:] != order[:-1]] = 0
-    number = regions(shared)
+    number = regions(shared, least_shared)
     found = []
     alive = np.arange(len(number) - 1)
     for k in range(1, REGION):
@@ -107,17 +115,17 @@ def candidates(signatures: np.ndarray, order: np.ndarray, least: float) -> tuple
     prefix = np.full(len(number), WIDTH)
     for k in range(1, BESIDE + 1):
         prefix = np.minimum(prefix[:-1], shared[k - 1:])
-        beside = np.flatnonzero((prefix >= LEAST_DEPTH) & (number[:len(prefix)] != number[k:]))
+        beside = np.flatnonzero((prefix >= least_shared) & (number[:len(prefix)] != number[k:]))
         close = (signatures[beside] == signatures[beside + k]).mean(axis=1) >= least
         found.append((beside[close], beside[close] + k))
         if len(prefix) < 2:
             break
     left, right = (np.concatenate(x) for x in zip(*found))
-    run = np.r_[0, np.cumsum(shared < LEAST_DEPTH)]
+    run = np.r_[0, np.cumsum(shared < least_shared)]
     return left, right, number[left], np.bincount(run)[run[left]] > REGION
 
 
-def _proposed(similarity: float):
+def _proposed(similarity: float, least_shared: int):
     # Four standard deviations below the asked similarity, as the signature estimates it.
     least = similarity - 4 * sqrt(similarity * (1 - similarity) / WIDTH)
 
@@ -127,7 +135,7 @@ def _proposed(similarity: float):
             return
         ids, order = table["doc_id"].to_numpy(), table["turn"].to_numpy()
         signatures = np.frombuffer(b"".join(table["rotated"].to_pylist()), np.uint8).reshape(-1, WIDTH)
-        left, right, number, cut = candidates(signatures, order, least)
+        left, right, number, cut = candidates(signatures, order, least, least_shared)
         by = np.argsort(number, kind="stable")
         left, right, number, cut = left[by], right[by], number[by], cut[by]
         rows = []
@@ -210,14 +218,14 @@ def _linked(percent: int):
 
 
 def _crowded_links(spark: SparkSession, texts: DataFrame, turned: DataFrame, joined: DataFrame, shingle_words: int,
-                   percent: int) -> DataFrame:
+                   percent: int, depth: int) -> DataFrame:
     """Links (a, b) between groups that meet in a run too crowded to be one region.
 
     A run's largest group needs no comparison within itself. Its rows form blocks of their own, which meet only the
     blocks of the other rows.
     """
     run = ["turn", "prefix"]
-    rows = turned.select("doc_id", "turn", F.expr(f"substring(rotated, 1, {LEAST_DEPTH})").alias("prefix"))
+    rows = turned.select("doc_id", "turn", F.expr(f"substring(rotated, 1, {depth})").alias("prefix"))
     crowded = stored(spark, rows.groupBy(*run).count().where(F.col("count") > REGION).select(*run), "crowded")
     rows = stored(spark, rows.join(crowded, run).join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("component_id", F.coalesce("component_id", "doc_id")), "crowded-rows")
@@ -241,7 +249,7 @@ def _crowded_links(spark: SparkSession, texts: DataFrame, turned: DataFrame, joi
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                          among: DataFrame | None = None) -> DataFrame:
+                          among: DataFrame | None = None, depth: int | None = None) -> DataFrame:
     """Group documents linked by similar shingle sets: docs (doc_id, text) -> (doc_id, n_shingles, component_id).
 
     Two documents are linked when their sets of ``shingle_words``-word shingles overlap in at least ``percent`` percent
@@ -249,6 +257,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     stay alone, a text of fewer words is one shingle, exact copies share a group, an empty table gives an empty result.
     doc_id must be a unique long; rows with a null doc_id stay alone, with a null component_id. Other columns are ignored.
     With ``among``, only documents whose doc_id it has take part; texts are not moved for that, only their signatures.
+    ``depth`` (3 to 5) is the least prefix of a region in signature bytes, by default what suits the number of different sets.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = texts.mapInArrow(_signed(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
@@ -259,11 +268,13 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     heads = stored(spark, signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                    .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "sets")
 
-    turned = heads.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn")).select(
-        "doc_id", "turn", F.concat(F.expr(f"substring(signature, turn * {STEP} + 1, {WIDTH})"),
-                                   F.expr(f"substring(signature, 1, turn * {STEP})")).alias("rotated"))
+    depth = depth or least_depth(heads.count())
+    step = WIDTH // ORDERS[depth]
+    turned = heads.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS[depth] - 1))).alias("turn")).select(
+        "doc_id", "turn", F.concat(F.expr(f"substring(signature, turn * {step} + 1, {WIDTH})"),
+                                   F.expr(f"substring(signature, 1, turn * {step})")).alias("rotated"))
     pairs = stored(spark, turned.repartitionByRange("turn", "rotated").sortWithinPartitions("turn", "rotated")
-                   .mapInArrow(_proposed(percent / 100), "a array<long>, b array<long>, cut boolean"), "candidates")
+                   .mapInArrow(_proposed(percent / 100, depth), "a array<long>, b array<long>, cut boolean"), "candidates")
 
     # The hub of an id is the smallest id in its regions, then the hub of that hub.
     region = F.array_distinct(F.concat("a", "b"))
@@ -292,7 +303,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
         rest = rest.join(joined.select(F.col("id").alias(k), F.col("component_id").alias(f"of_{k}")), k, "left")
     rest = rest.where("coalesce(of_a, a) != coalesce(of_b, b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = stored(spark, near.union(confirm(rest)), "links")
-    near = near.union(_crowded_links(spark, texts, turned, components(spark, near), shingle_words, percent))
+    near = near.union(_crowded_links(spark, texts, turned, components(spark, near), shingle_words, percent, depth))
 
     groups = heads.drop("signature").join(components(spark, near).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("component_id", "doc_id").alias("component_id"))

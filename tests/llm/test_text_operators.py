@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldledger.llm.decontamination import benchmark_hits
 from fieldledger.llm.licenses import LEAST_COVERAGE, NOTICES, TELLING, _scanned, _terms, align, license_notices
 from fieldledger.llm.line_dedup import drop_shared_lines
-from fieldledger.llm.near_duplicates import near_duplicate_groups
+from fieldledger.llm.near_duplicates import least_depth, near_duplicate_groups, regions
 from fieldledger.llm.scoring import PRIORS, language_model_scores
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -59,10 +60,19 @@ def test_near_duplicates_match_all_pairs(spark, docs, no_docs):
     assert near_duplicate_groups(spark, no_docs).count() == 0
 
 
-def test_large_group_of_near_copies_is_one_group(spark):
+def test_regions_grow_deeper_with_the_table_and_in_crowded_places():
+    assert [least_depth(n) for n in (0, 10**8, 10**9, 10**11, 10**14)] == [3, 3, 4, 5, 5]
+    # 100 rows share 3 bytes; the first 50 of them share 4, and so do the others.
+    shared = np.r_[np.full(49, 4), 3, np.full(49, 4), 0, 3]
+    assert [len(set(regions(shared, 3)[part])) for part in (slice(0, 50), slice(50, 100), slice(0, 102))] == [1, 1, 3]
+    assert len(set(regions(shared, 4))) == 4
+
+
+@pytest.mark.parametrize("depth", [None, 5])
+def test_large_group_of_near_copies_is_one_group(spark, depth):
     base = some_words(0, 120).split()
     rows = [(i, " ".join(base[:i % 100] + [f"new{i}"] + base[i % 100 + 1:])) for i in range(400)]
-    got = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    got = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 85, depth=depth)
     assert {r.component_id for r in got.collect()} == {0}
 
 
