@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fieldledger.operators import models
@@ -26,6 +27,16 @@ def test_denial_model_learns_a_planted_signal(spark):
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
 
 
+def test_denial_model_scores_after_an_observation(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    df = spark.range(200).select(F.col("id").cast("string").alias("_id"), (F.col("id") % 2).cast("double").alias("label"),
+                                 *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(models.REPORT_FEATURES)])
+    model, auc = models.fit_denial_model(df)
+    assert auc > 0.9 and models.risk_scores(model, df).where("risk between 0 and 1").count() == 200
+
+
 def test_clusters_separate_two_profiles(spark):
     rows = [(f"a{i}", 10.0 + i % 3, 5.0, 0.0, 1.0, 0.0, 9.0) for i in range(20)]
     rows += [(f"b{i}", 500.0 + i % 3, 200.0, 0.5, 4.0, 0.0, 90.0) for i in range(20)]
