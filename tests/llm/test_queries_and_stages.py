@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldledger.llm import byte_pairs, queries, stages
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -99,11 +100,23 @@ def test_near_copies_keep_the_first(spark, folder):
 def test_stages_leave_one_whole_copy_and_no_empty_text(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     lines = stages.drop_repeated_lines(spark, docs, folder)
-    # Of the near copy only its changed line is left, and of the exact one nothing.
-    assert {r.doc_id: r.text for r in lines.where("doc_id in (11, 12)").collect()} == {11: "", 12: "one changed line"}
-    distinct = stages.keep_one_of_each_group(spark, lines, folder)
-    assert sorted(r.doc_id for r in distinct.collect()) == [10, 13, 14, 15, 16, 20]
-    clean = stages.drop_contaminated_documents(spark, distinct, folder)
+    # Of the near copy only its changed line is left, and of the exact one nothing, so it goes.
+    assert {r.doc_id: r.text for r in lines.where("doc_id in (11, 12)").collect()} == {12: "one changed line"}
+    distinct = stages.keep_one_of_each_group(spark, docs, folder)
+    assert {r.doc_id: r.text for r in distinct.collect()} == {k: DOCUMENTS[k] for k in (10, 13, 14, 15, 16, 20)}
+    clean = stages.drop_contaminated_documents(spark, stages.drop_repeated_lines(spark, distinct, folder), folder)
     assert clean.dtypes == docs.dtypes and clean.where("doc_id = 10").first().text == DOCUMENTS[10]
     encoded = stages.encode_documents(spark, clean, folder)
     assert sorted(r.doc_id for r in encoded.where(F.size("ids") > 0).collect()) == [10, 13, 14, 15] and encoded.count() == 4
+
+
+def test_a_line_outlives_the_near_copy_that_held_it_first(spark, tmp_path):
+    # Made-up documents: 2 is a near copy of 1 and the first to hold a line that 3 has too.
+    line = "this line is in no other text"
+    texts = {1: "\n".join(LONG), 2: "\n".join([*LONG, line]), 3: "\n".join([*prose(8, 20), line])}
+    spark.createDataFrame([(k, v, len(v)) for k, v in texts.items()], "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("near-duplicate removal", "line dedup"):
+            docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: texts[1], 3: texts[3]}
