@@ -226,3 +226,18 @@ def test_each_window_is_read_from_its_newest_whole_fetch(spark, scratch):
     pages = survey_landing.newest_pages(spark, f"{scratch}/pages")
     assert sorted(r.body for r in pages.collect()) == ["a", "c", "f", "g", "h"]
     assert pages.schema == survey_landing.SURVEY_PAGE
+
+
+def exported_rows(spark, folder, key):
+    """Rows of the one export named ``key``, whose files must be compressed."""
+    files = [f for f in glob.glob(f"{folder}/{key}-*/*") if not os.path.basename(f).startswith("_")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    return spark.read.option("header", True).csv(files)
+
+
+def test_research_export_is_compressed_and_whole(spark, scratch):
+    with setting(spark, "spark.fieldledger.exports", scratch):
+        rows = reports.research_export_job(spark, data_dir("sf0.001"))
+        exported = exported_rows(spark, scratch, "research")
+    assert exported.columns == rows.columns
+    assert sorted(r.report_id for r in exported.collect()) == sorted(r.report_id for r in rows.collect())
