@@ -89,7 +89,7 @@ def survey_report_job(spark: SparkSession, root: str, as_of: dt.datetime | None
     clean = materialize(surveys.clean_survey(surveys.ingest_pages(pages, SURVEY_FORM, when)), f"{work}/surveys")
     reports = surveys.filter_recent(current_reports(spark, root), when, weeks)
     rows = materialize(reconciled(reports, clean).select(*EXPORT_COLUMNS), f"{work}/matched")
-    export_csv(rows, export_folder(spark), "report", when)
+    export_csv(rows, export_folder(spark), "report", when, compression="gzip")
     return rows
 
 

@@ -241,3 +241,12 @@ def test_research_export_is_compressed_and_whole(spark, scratch):
         exported = exported_rows(spark, scratch, "research")
     assert exported.columns == rows.columns
     assert sorted(r.report_id for r in exported.collect()) == sorted(r.report_id for r in rows.collect())
+
+
+def test_survey_report_is_compressed_and_whole(spark, scratch):
+    with setting(spark, "spark.fieldledger.exports", scratch):
+        rows = surveys.survey_report_job(spark, data_dir("sf0.001"))
+        exported = exported_rows(spark, scratch, "report")
+    assert exported.columns == rows.columns
+    passes = lambda df: Counter(str(r.match_pass) for r in df.select("match_pass").collect())
+    assert passes(exported) == passes(rows)
