@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.config import AS_OF, CARE_QUESTION, SURVEY_FORM, UNKNOWN_EVENT_TIME, day, ntz
+from fieldledger.config import AS_OF, CARE_QUESTION, SURVEY_FORM, UNKNOWN_EVENT_TIME, bounded_broadcast, day, ntz
 from fieldledger.functions.dates import visit_date
 from fieldledger.schemas import SURVEY_BODY, SURVEY_HIDDEN_FIELDS, SURVEY_PAGE
 
@@ -140,6 +140,16 @@ def reconcile(reports: DataFrame, surveys: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
+def reports_with_answers(reports: DataFrame, surveys: DataFrame) -> DataFrame:
+    """The reports that can match a survey in either pass, so that only they are shuffled for matching.
+
+    Only 64-bit hashes of the four keys are sent around. Reports let through
+    by an equal hash of other keys find no match later.
+    """
+    keys = surveys.select(F.xxhash64(*SURVEY_KEYS).alias("__keys")).distinct()
+    return reports.join(bounded_broadcast(keys, 8 * surveys.count()), F.xxhash64(*REPORT_KEYS) == F.col("__keys"), "left_semi")
+
+
 def orphans(reports: DataFrame, surveys: DataFrame) -> DataFrame:
     """Surveys that match no report on the four keys without the date, which
     are exactly those matched in neither pass."""

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fieldledger.operators import models
+from fieldledger.operators import models, surveys
 
 
 def test_denial_model_learns_a_planted_signal(spark):
@@ -60,3 +60,21 @@ def test_forecast_tracks_weekly_pattern(spark):
     assert len(ahead) == 28
     err = sum(abs(ahead[d] - truth[d]) for d in ahead) / len(ahead)
     assert err < 10
+
+
+def test_features_of_some_reports_use_the_profiles_of_all(spark):
+    start = dt.datetime(2025, 3, 1, 12)
+    rows = [(str(i), f"w{i % 3}" if i % 7 else None, "d", start.date() - dt.timedelta(days=i % 5), start, f"p{i % 4}", 1, "accepted" if i % 2 else "future",
+             False, False, False) for i in range(40)]
+    enriched = spark.createDataFrame(rows, "_id string, paymentPhone string, chw_district string, serviceDate date, timestamp timestamp_ntz, "
+                                           "patientPhone string, treat int, date_status string, called boolean, noConsent boolean, training boolean")
+    some = F.col("_id").cast("int") < 9
+    got = models.report_features(enriched.where(some), models.worker_profiles(enriched), 100)
+    assert sorted(map(str, got.collect())) == sorted(map(str, models.report_features(enriched).where(some).collect()))
+
+
+def test_only_reports_with_an_answer_are_matched(spark):
+    keys = [("w1", "p1", "ANN", "A"), ("w1", "p1", "ANN", "B"), (None, "p2", "BEA", "A"), ("w2", "p2", "BEA", "A")]
+    reports = spark.createDataFrame(keys, ", ".join(f"{k} string" for k in surveys.REPORT_KEYS))
+    answers = spark.createDataFrame([keys[0], keys[0], keys[3], ("w9", "p9", "EVE", "C")], ", ".join(f"{k} string" for k in surveys.SURVEY_KEYS))
+    assert sorted(tuple(r) for r in surveys.reports_with_answers(reports, answers).collect()) == [keys[0], keys[3]]
