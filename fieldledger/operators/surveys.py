@@ -135,8 +135,9 @@ def reconcile(reports: DataFrame, surveys: DataFrame) -> DataFrame:
     s = survey_side(surveys)
     first = reports.join(s, _key_match(reports, s, True), "left")
     first = first.withColumn("match_pass", F.when(F.col("token").isNotNull(), 1).otherwise(0))
-    leftover = s.join(reports, _key_match(reports, s, True), "left_anti")
-    second = reports.join(leftover, _key_match(reports, leftover, False), "inner").withColumn("match_pass", F.lit(2))
+    near = reports_with_answers(reports, surveys)
+    leftover = s.join(near, _key_match(near, s, True), "left_anti")
+    second = near.join(leftover, _key_match(near, leftover, False), "inner").withColumn("match_pass", F.lit(2))
     return first.unionByName(second)
 
 
